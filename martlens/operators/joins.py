@@ -1,0 +1,22 @@
+"""Join helpers with an explicit, checked broadcast decision."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only when its row count, measured on the data
+# at hand, is at most this many rows (roughly tens of megabytes for the few
+# narrow columns the fact joins select). Larger sides take a shuffle join, and
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    Counting is cheap on the materialized dimension tables this is used with
+    (Parquet footers); the decision is made on the measured size, never assumed.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,7 +1,453 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) that recomputes queries independently of the Spark code.
 
-Each statement reads the raw tables under their own names and recomputes a
-query independently of the Spark code, as a check of it.
+Each statement reads the raw tables under their own names (``raw_orders``,
+``raw_order_items``, ...). Rounding "half away from zero" is done in integer
+arithmetic on cents and counts, so the reference does not depend on how an
+engine rounds a binary double. Only queries whose every output column is
+fixed by the data get a statement here (no open surrogate keys).
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from ..sources.raw import RAW_SCHEMAS
+from ..sources.staging import NULL_TOKENS
+
+
+def _clean(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return (f"CASE WHEN {col} IN ({tokens}) THEN NULL "
+            f"ELSE translate({col}, chr(9) || chr(13) || chr(10), '   ') END")
+
+
+def _staged(table: str) -> str:
+    cols = []
+    for part in RAW_SCHEMAS[table].split(", "):
+        name, typ = part.split(" ", 1)
+        cols.append(f"{_clean(name)} AS {name}" if typ == "string" else name)
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+def rdiv(num: str, den: str, places: int) -> str:
+    """Exact num / den rounded half away from zero to ``places`` (NULL when den is 0 or NULL)."""
+    s = 10 ** places
+    n, d = f"CAST(({num}) AS HUGEINT)", f"CAST(({den}) AS HUGEINT)"
+    return (f"(CASE WHEN {d} = 0 THEN NULL ELSE "
+            f"CAST(sign({n}) * ((2 * abs({n}) * {s} + {d}) // (2 * {d})) AS DOUBLE) / {s} END)")
+
+
+def cents(expr: str) -> str:
+    return f"CAST(round(({expr}) * 100) AS HUGEINT)"
+
+
+def days(a: str, b: str) -> str:
+    return f"CAST(trunc((epoch({b}) - epoch({a})) / 86400.0) AS INTEGER)"
+
+
+def _ts(col: str) -> str:
+    return f"strptime({col}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _key(ts: str) -> str:
+    return f"(year({ts}) * 10000 + month({ts}) * 100 + day({ts}))"
+
+
+STAGED = ",\n".join(f"s_{t[4:]} AS ({_staged(t)})" for t in RAW_SCHEMAS)
+
+# Staged tables, cleaned dimensions, order lifecycle, latest review and the
+# sales items (order-item fact joined to its customer, product and seller).
+SALES_ITEMS_SQL = f"""
+{STAGED},
+dc AS (SELECT row_number() OVER () AS customer_key, customer_id, customer_unique_id,
+              customer_zip_code_prefix AS customer_zip_code,
+              lower(trim(customer_city, ' ')) AS customer_city,
+              upper(trim(customer_state, ' ')) AS customer_state FROM s_customers),
+dp AS (SELECT p.product_id,
+              CASE WHEN p.product_category_name IS NULL THEN NULL
+                   ELSE coalesce(t.product_category_name_english, p.product_category_name) END
+                AS category_name_en
+       FROM s_products p LEFT JOIN s_category_translation t
+         ON p.product_category_name = t.product_category_name),
+ds AS (SELECT seller_id, lower(trim(seller_city, ' ')) AS seller_city,
+              upper(trim(seller_state, ' ')) AS seller_state FROM s_sellers),
+st AS (SELECT DISTINCT order_status FROM s_orders WHERE order_status IS NOT NULL),
+lc AS (SELECT order_id, customer_id, order_status,
+              {_ts('order_purchase_timestamp')} AS pt,
+              {_ts('order_delivered_customer_date')} AS dt,
+              {_ts('order_estimated_delivery_date')} AS et FROM s_orders),
+lr AS (SELECT order_id, review_score FROM (
+         SELECT order_id, review_score, row_number() OVER (PARTITION BY order_id
+           ORDER BY {_ts('review_creation_date')} DESC NULLS FIRST, review_id ASC NULLS LAST,
+                    review_score ASC NULLS LAST) AS rn
+         FROM s_reviews WHERE order_id IS NOT NULL) WHERE rn = 1),
+fi AS (SELECT i.order_id, i.order_item_id, i.price, i.freight_value AS shipping_cost,
+              i.price + i.freight_value AS total_order_value,
+              lc.pt AS purchase_timestamp, lc.dt AS delivered_timestamp,
+              {_key('lc.pt')} AS purchase_date_key,
+              {days('lc.pt', 'lc.dt')} AS delivery_days_actual,
+              {days('lc.pt', 'lc.et')} AS delivery_days_estimated,
+              {days('lc.et', 'lc.dt')} AS delivery_delay_days,
+              lc.dt > lc.et AS is_late_delivery,
+              lc.order_status AS order_status_raw, lr.review_score,
+              dc.customer_key, dc.customer_unique_id, dc.customer_zip_code, dc.customer_city,
+              dc.customer_state, dp.product_id, dp.category_name_en,
+              ds.seller_id, ds.seller_city, ds.seller_state
+       FROM s_order_items i
+       JOIN lc ON i.order_id = lc.order_id
+       JOIN dc ON lc.customer_id = dc.customer_id
+       JOIN dp ON i.product_id = dp.product_id
+       JOIN ds ON i.seller_id = ds.seller_id
+       JOIN st ON lc.order_status = st.order_status
+       LEFT JOIN lr ON lr.order_id = i.order_id),
+d AS (SELECT * FROM fi WHERE order_status_raw = 'delivered'),
+cal AS (SELECT CAST(strftime(x, '%Y%m%d') AS INTEGER) AS date_key, year(x) AS year,
+               quarter(x) AS quarter, month(x) AS month, strftime(x, '%B') AS month_name
+        FROM (SELECT unnest(range(DATE '2016-01-01', DATE '2020-01-01', INTERVAL 1 DAY)) AS x)),
+dd AS (SELECT d.*, cal.year, cal.quarter, cal.month, cal.month_name
+       FROM d JOIN cal ON d.purchase_date_key = cal.date_key),
+pay AS (SELECT p.order_id, p.payment_type, p.payment_installments, p.payment_value,
+               {_key(_ts('o.order_purchase_timestamp'))} AS purchase_date_key
+        FROM s_payments p JOIN s_orders o ON p.order_id = o.order_id
+        JOIN dc ON o.customer_id = dc.customer_id
+        WHERE p.payment_type IS NOT NULL)
+"""
+
+
+def _with(body: str) -> str:
+    return f"WITH {SALES_ITEMS_SQL}\n{body}"
+
+
+MONTHLY_SQL = """
+m AS (SELECT year, quarter, month, month_name,
+             count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS people,
+             sum(price) AS price_sum, sum(shipping_cost) AS ship_sum,
+             sum(total_order_value) AS value_sum, count(*) AS items,
+             sum(review_score) AS rev_sum, count(review_score) AS rev_n,
+             count(*) FILTER (WHERE is_late_delivery) AS late,
+             count(delivered_timestamp) AS arrived
+      FROM dd GROUP BY ALL)
+"""
+
+EXECUTIVE_SUMMARY_SQL = _with(f""", {MONTHLY_SQL}
+SELECT year, quarter, month, month_name, orders AS total_orders, people AS unique_customers,
+       CAST(price_sum AS DOUBLE) AS gross_revenue, CAST(ship_sum AS DOUBLE) AS total_shipping_cost,
+       CAST(value_sum AS DOUBLE) AS net_revenue,
+       {rdiv(cents('value_sum'), '100 * items', 2)} AS avg_order_value,
+       {rdiv('rev_sum', 'rev_n', 2)} AS avg_satisfaction_score,
+       late AS late_deliveries,
+       {rdiv('100 * (arrived - late)', 'arrived', 2)} AS on_time_delivery_rate,
+       {rdiv('100 * ' + cents('ship_sum'), cents('value_sum'), 2)} AS shipping_cost_ratio
+FROM m ORDER BY year, month""")
+
+MONTHLY_TRENDS_SQL = _with(f""", {MONTHLY_SQL}
+SELECT year, month, month_name, quarter, make_date(year, month, 1) AS month_date,
+       orders, people AS customers, CAST(price_sum AS DOUBLE) AS revenue,
+       CAST(ship_sum AS DOUBLE) AS shipping, CAST(value_sum AS DOUBLE) AS total_value,
+       {rdiv('rev_sum', 'rev_n', 2)} AS avg_review, late AS late_count, arrived AS delivered_count,
+       {rdiv('100 * (arrived - late)', 'arrived', 2)} AS otd_rate,
+       CAST(lag(price_sum) OVER (ORDER BY year, month) AS DOUBLE) AS prev_month_revenue,
+       lag(orders) OVER (ORDER BY year, month) AS prev_month_orders,
+       CAST(sum(price_sum) OVER (PARTITION BY year ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS ytd_revenue,
+       CAST(sum(orders) OVER (PARTITION BY year ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS ytd_orders
+FROM m ORDER BY year, month""")
+
+REVENUE_TRENDS_SQL = _with(f""", {MONTHLY_SQL},
+g AS (SELECT *, lag(value_sum, 1) OVER (ORDER BY year, month) AS prev,
+             lag(value_sum, 12) OVER (ORDER BY year, month) AS prev12,
+             sum(value_sum) OVER (PARTITION BY year ORDER BY month
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd FROM m)
+SELECT year, quarter, month, month_name, orders AS total_orders, people AS unique_customers,
+       CAST(price_sum AS DOUBLE) AS gross_revenue, CAST(ship_sum AS DOUBLE) AS total_shipping_cost,
+       CAST(value_sum AS DOUBLE) AS total_revenue,
+       {rdiv(cents('value_sum'), '100 * items', 2)} AS avg_order_value,
+       {rdiv('rev_sum', 'rev_n', 2)} AS avg_review_score,
+       CAST(prev AS DOUBLE) AS prev_month_revenue,
+       {rdiv('100 * (' + cents('value_sum') + ' - ' + cents('prev') + ')', cents('prev'), 2)} AS mom_growth_pct,
+       CAST(prev12 AS DOUBLE) AS same_month_prev_year_revenue,
+       {rdiv('100 * (' + cents('value_sum') + ' - ' + cents('prev12') + ')', cents('prev12'), 2)} AS yoy_growth_pct,
+       CAST(ytd AS DOUBLE) AS ytd_revenue
+FROM g ORDER BY year, month""")
+
+SALES_OVERVIEW_SQL = _with(f"""
+SELECT count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_key) AS total_customers,
+       CAST(sum(total_order_value) AS DOUBLE) AS gross_revenue,
+       {rdiv(cents('sum(total_order_value)'), '100 * count(*)', 2)} AS avg_order_value,
+       {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review_score,
+       {rdiv('sum(delivery_days_actual)', 'count(delivery_days_actual)', 1)} AS avg_delivery_days,
+       count(*) FILTER (WHERE is_late_delivery) AS late_deliveries
+FROM d""")
+
+YEARLY_SALES_SQL = _with(f"""
+SELECT year, count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS customers,
+       {rdiv(cents('sum(total_order_value)'), '100', 0)} AS revenue
+FROM dd GROUP BY year ORDER BY year""")
+
+MONTHLY_SALES_SQL = _with(f"""
+SELECT make_date(year, month, 1) AS month_date, year, month, count(DISTINCT order_id) AS orders,
+       {rdiv(cents('sum(total_order_value)'), '100', 0)} AS revenue,
+       {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review
+FROM dd GROUP BY year, month ORDER BY year, month""")
+
+QUARTERLY_SALES_SQL = _with(f"""
+SELECT year, quarter, {rdiv(cents('sum(total_order_value)'), '100', 0)} AS revenue,
+       count(DISTINCT order_id) AS orders
+FROM dd GROUP BY year, quarter ORDER BY year, quarter""")
+
+HEADLINE_KPIS_SQL = _with(f"""
+SELECT {rdiv(cents('sum(total_order_value)'), '100000000', 2)} AS revenue_m,
+       count(DISTINCT order_id) AS total_orders,
+       {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review,
+       {rdiv('100 * (count(delivered_timestamp) - count(*) FILTER (WHERE is_late_delivery))',
+             'count(delivered_timestamp)', 2)} AS otd_rate
+FROM d""")
+
+GEO_PERFORMANCE_SQL = _with(f""",
+geo AS (SELECT zip, lat, lng FROM (
+          SELECT geolocation_zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng,
+                 row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY
+                   geolocation_lat ASC NULLS LAST, geolocation_lng ASC NULLS LAST,
+                   geolocation_city ASC NULLS LAST, geolocation_state ASC NULLS LAST) AS rn
+          FROM s_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL) WHERE rn = 1)
+SELECT customer_state AS state, lat AS avg_latitude, lng AS avg_longitude,
+       count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_unique_id) AS unique_customers,
+       CAST(sum(total_order_value) AS DOUBLE) AS total_revenue,
+       {rdiv(cents('sum(total_order_value)'), '100 * count(*)', 2)} AS avg_order_value,
+       {rdiv('sum(delivery_days_actual)', 'count(delivery_days_actual)', 1)} AS avg_delivery_days,
+       {rdiv('100 * count(*) FILTER (WHERE is_late_delivery)', 'count(delivered_timestamp)', 2)} AS late_delivery_pct,
+       {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review_score,
+       {rdiv(cents('sum(shipping_cost)'), '100 * count(*)', 2)} AS avg_shipping_cost
+FROM d LEFT JOIN geo ON d.customer_zip_code = geo.zip
+GROUP BY customer_state, lat, lng""")
+
+LOGISTICS_PERFORMANCE_SQL = _with(f""",
+a AS (SELECT *, CASE WHEN price > 0 THEN
+        CAST(sign(shipping_cost) * ((2 * abs({cents('shipping_cost')}) * 100 * 10000000000 + {cents('price')})
+             // (2 * {cents('price')})) AS HUGEINT) END AS ratio_e10
+      FROM d WHERE delivered_timestamp IS NOT NULL)
+SELECT customer_state, count(*) AS total_deliveries,
+       {rdiv('sum(delivery_days_actual)', 'count(delivery_days_actual)', 1)} AS avg_delivery_days,
+       {rdiv('sum(delivery_days_estimated)', 'count(delivery_days_estimated)', 1)} AS avg_estimated_days,
+       count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
+       {rdiv('100 * count(*) FILTER (WHERE is_late_delivery)', 'count(*)', 2)} AS late_delivery_pct,
+       {rdiv('sum(delivery_delay_days) FILTER (WHERE is_late_delivery)',
+             'count(delivery_delay_days) FILTER (WHERE is_late_delivery)', 1)} AS avg_delay_days_when_late,
+       {rdiv(cents('sum(shipping_cost)'), '100 * count(*)', 2)} AS avg_shipping_cost,
+       {rdiv('sum(ratio_e10)', '10000000000 * count(ratio_e10)', 2)} AS shipping_cost_ratio_pct,
+       {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review_score
+FROM a GROUP BY customer_state""")
+
+COHORT_RETENTION_SQL = _with(f""",
+act AS (SELECT DISTINCT customer_unique_id, date_trunc('month', purchase_timestamp) AS am
+        FROM d WHERE purchase_timestamp IS NOT NULL),
+co AS (SELECT customer_unique_id, min(am) AS cm FROM act GROUP BY 1),
+c AS (SELECT CAST(co.cm AS DATE) AS cohort_month,
+             CAST(datediff('month', co.cm, act.am) AS INTEGER) AS month_number,
+             count(*) AS active_customers
+      FROM act JOIN co USING (customer_unique_id) GROUP BY 1, 2)
+SELECT cohort_month, month_number, active_customers,
+       max(active_customers) FILTER (WHERE month_number = 0) OVER (PARTITION BY cohort_month) AS cohort_size,
+       {rdiv('100 * active_customers',
+             'max(active_customers) FILTER (WHERE month_number = 0) OVER (PARTITION BY cohort_month)', 2)}
+         AS retention_rate_pct
+FROM c ORDER BY 1, 2""")
+
+MARKET_BASKET_SQL = _with(f""",
+b AS (SELECT DISTINCT order_id, category_name_en AS cat FROM d WHERE category_name_en IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS baskets FROM b),
+p AS (SELECT x.cat AS product_a, y.cat AS product_b, count(*) AS co_occurrence_count
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.cat < y.cat GROUP BY 1, 2)
+SELECT product_a, product_b, co_occurrence_count,
+       {rdiv('100 * co_occurrence_count', '(SELECT baskets FROM n)', 4)} AS support_pct
+FROM p WHERE co_occurrence_count >= 10""")
+
+PARETO_ANALYSIS_SQL = _with(f""",
+c AS (SELECT category_name_en AS category, count(DISTINCT order_id) AS total_orders,
+             sum(price) AS rev, sum(review_score) AS rs, count(review_score) AS rn
+      FROM d WHERE category_name_en IS NOT NULL GROUP BY 1),
+w AS (SELECT *, sum(rev) OVER () AS grand,
+             sum(rev) OVER (ORDER BY rev DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             row_number() OVER (ORDER BY rev DESC, category ASC) AS rank_position,
+             count(*) OVER () AS n FROM c)
+SELECT category, total_orders, CAST(rev AS DOUBLE) AS total_revenue,
+       {rdiv('rs', 'rn', 2)} AS avg_review_score, CAST(grand AS DOUBLE) AS grand_total_revenue,
+       CAST(cum AS DOUBLE) AS cumulative_revenue, CAST(rank_position AS INTEGER) AS rank_position,
+       n AS total_categories,
+       {rdiv('100 * ' + cents('rev'), cents('grand'), 2)} AS revenue_share_pct,
+       {rdiv('100 * ' + cents('cum'), cents('grand'), 2)} AS cumulative_revenue_pct,
+       {rdiv('100 * rank_position', 'n', 2)} AS category_percentile,
+       CASE WHEN {cents('cum')} * 100 <= {cents('grand')} * 80 THEN 'Star (Top 80%)'
+            ELSE 'Long Tail' END AS pareto_classification
+FROM w""")
+
+PAYMENT_ANALYSIS_SQL = _with(f""",
+pm AS (SELECT payment_type, cal.year, cal.month, payment_value, payment_installments
+       FROM pay JOIN cal ON pay.purchase_date_key = cal.date_key),
+g AS (SELECT payment_type, year, month, count(*) AS transaction_count, sum(payment_value) AS tot,
+             sum(payment_installments) AS inst, max(payment_installments) AS max_installments,
+             quantile_cont(CAST(payment_value AS DOUBLE), 0.5) AS med FROM pm GROUP BY 1, 2, 3)
+SELECT payment_type, year, month, transaction_count, CAST(tot AS DOUBLE) AS total_payment_value,
+       CAST(tot AS DOUBLE) / transaction_count AS avg_payment_value,
+       CAST(inst AS DOUBLE) / transaction_count AS avg_installments,
+       CAST(max_installments AS INTEGER) AS max_installments,
+       round(med, 3) AS median_payment_value,
+       {rdiv('100 * ' + cents('tot'), cents('sum(tot) OVER (PARTITION BY year, month)'), 2)} AS payment_share_pct
+FROM g""")
+
+PAYMENT_MIX_SQL = _with(f""",
+g AS (SELECT payment_type, count(DISTINCT order_id) AS transactions,
+             {rdiv(cents('sum(payment_value)'), '100', 0)} AS total_value,
+             {rdiv(cents('sum(payment_value)'), '100 * count(payment_value)', 2)} AS avg_value,
+             {rdiv('sum(payment_installments)', 'count(payment_installments)', 1)} AS avg_installments
+      FROM pay GROUP BY 1)
+SELECT payment_type, transactions, total_value,
+       {rdiv('100 * total_value', 'sum(total_value) OVER ()', 1)} AS value_share_pct,
+       avg_value, avg_installments FROM g""")
+
+INSTALLMENT_DISTRIBUTION_SQL = _with(f"""
+SELECT payment_installments, count(*) AS transactions,
+       {rdiv(cents('sum(payment_value)'), '100 * count(payment_value)', 2)} AS avg_value
+FROM pay WHERE payment_type = 'credit_card' AND payment_installments BETWEEN 1 AND 12
+GROUP BY 1 ORDER BY 1""")
+
+TOP_CATEGORIES_SQL = _with(f""",
+c AS (SELECT category_name_en AS category, count(DISTINCT order_id) AS orders,
+             {rdiv(cents('sum(price)'), '100', 0)} AS revenue,
+             {rdiv(cents('sum(price)'), '100 * count(price)', 2)} AS avg_price,
+             {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review
+      FROM d WHERE category_name_en IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, category) AS INTEGER) AS rank, category,
+       orders, revenue, avg_price, avg_review
+FROM c ORDER BY revenue DESC, category LIMIT 20""")
+
+PARETO_CURVE_SQL = _with(f""",
+c AS (SELECT category_name_en AS category, {rdiv(cents('sum(price)'), '100', 0)} AS revenue
+      FROM d WHERE category_name_en IS NOT NULL GROUP BY 1)
+SELECT category, revenue, CAST(row_number() OVER (ORDER BY revenue DESC, category) AS INTEGER) AS rank,
+       100.0 * sum(revenue) OVER (ORDER BY revenue DESC, category
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             / sum(revenue) OVER () AS cumulative_pct,
+       100.0 * row_number() OVER (ORDER BY revenue DESC, category) / count(*) OVER () AS rank_pct
+FROM c""")
+
+DELIVERY_SPEED_REVIEWS_SQL = _with(f""",
+b AS (SELECT CASE WHEN delivery_days_actual <= 5 THEN '0-5 days'
+                  WHEN delivery_days_actual <= 10 THEN '6-10 days'
+                  WHEN delivery_days_actual <= 20 THEN '11-20 days' ELSE '20+ days' END AS delivery_bucket,
+             delivery_days_actual AS dd, review_score FROM d WHERE delivery_days_actual IS NOT NULL)
+SELECT delivery_bucket, {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review,
+       count(*) AS orders, CAST(row_number() OVER (ORDER BY min(dd)) AS INTEGER) AS bucket_order
+FROM b GROUP BY delivery_bucket""")
+
+STATE_REVENUE_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY sum(total_order_value) DESC, customer_state ASC NULLS LAST)
+            AS INTEGER) AS rank,
+       customer_state, CAST(sum(total_order_value) AS DOUBLE) AS state_revenue
+FROM d GROUP BY customer_state
+ORDER BY sum(total_order_value) DESC, customer_state ASC NULLS LAST LIMIT 10""")
+
+LATEST_REVIEW_SQL = _with("SELECT order_id, review_score FROM lr")
+
+DIM_PAYMENT_TYPE_SQL = _with("""
+SELECT row_number() OVER (ORDER BY payment_type) AS payment_type_key, payment_type
+FROM (SELECT DISTINCT payment_type FROM s_payments WHERE payment_type IS NOT NULL)""")
+
+DIM_ORDER_STATUS_SQL = _with("""
+SELECT row_number() OVER (ORDER BY order_status) AS status_key, order_status FROM st""")
+
+CHECK_FOREIGN_KEYS_SQL = _with("""
+SELECT 'raw_order_items.order_id' AS child, 'raw_orders.order_id' AS parent,
+       count(*) AS orphan_rows, count(DISTINCT order_id) AS orphan_values
+FROM s_order_items WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM s_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'raw_order_items.product_id', 'raw_products.product_id', count(*), count(DISTINCT product_id)
+FROM s_order_items WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM s_products WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'raw_order_items.seller_id', 'raw_sellers.seller_id', count(*), count(DISTINCT seller_id)
+FROM s_order_items WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM s_sellers WHERE seller_id IS NOT NULL)
+UNION ALL
+SELECT 'raw_orders.customer_id', 'raw_customers.customer_id', count(*), count(DISTINCT customer_id)
+FROM s_orders WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM s_customers WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'raw_payments.order_id', 'raw_orders.order_id', count(*), count(DISTINCT order_id)
+FROM s_payments WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM s_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'raw_reviews.order_id', 'raw_orders.order_id', count(*), count(DISTINCT order_id)
+FROM s_reviews WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM s_orders WHERE order_id IS NOT NULL)""")
+
+RFM_SEGMENTATION_SQL = _with(f""",
+r AS (SELECT customer_unique_id, customer_city, customer_state,
+             max(purchase_timestamp) AS last_purchase_date, count(DISTINCT order_id) AS frequency,
+             sum(total_order_value) AS monetary, count(*) AS items,
+             count(DISTINCT category_name_en) AS distinct_categories
+      FROM d GROUP BY 1, 2, 3),
+s AS (SELECT *, {days('last_purchase_date', "TIMESTAMP '2018-10-01 00:00:00'")} AS recency_days FROM r),
+t AS (SELECT *,
+        ntile(5) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_unique_id ASC NULLS LAST,
+                       customer_city ASC NULLS LAST, customer_state ASC NULLS LAST) AS r_score,
+        ntile(5) OVER (ORDER BY frequency ASC NULLS LAST, customer_unique_id ASC NULLS LAST,
+                       customer_city ASC NULLS LAST, customer_state ASC NULLS LAST) AS f_score,
+        ntile(5) OVER (ORDER BY monetary ASC NULLS LAST, customer_unique_id ASC NULLS LAST,
+                       customer_city ASC NULLS LAST, customer_state ASC NULLS LAST) AS m_score
+      FROM s)
+SELECT customer_unique_id, customer_city, customer_state, last_purchase_date, frequency,
+       CAST(monetary AS DOUBLE) AS monetary, CAST(monetary AS DOUBLE) / items AS avg_order_value,
+       distinct_categories, recency_days, CAST(r_score AS INTEGER) AS r_score,
+       CAST(f_score AS INTEGER) AS f_score, CAST(m_score AS INTEGER) AS m_score,
+       CAST(r_score * 100 + f_score * 10 + m_score AS INTEGER) AS rfm_score,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score >= 4 THEN 'New Customers'
+            WHEN r_score = 3 AND f_score >= 3 THEN 'Potential Loyalists'
+            WHEN r_score = 3 THEN 'Promising'
+            WHEN r_score = 2 AND f_score >= 3 THEN 'At Risk'
+            WHEN r_score = 2 THEN 'About to Sleep'
+            WHEN r_score = 1 AND f_score >= 3 THEN 'Cannot Lose Them'
+            ELSE 'Hibernating' END AS customer_segment
+FROM t""")
+
+CUSTOMER_LTV_SQL = _with(f""",
+r AS (SELECT customer_unique_id, customer_state, count(DISTINCT order_id) AS total_orders,
+             sum(total_order_value) AS rev, count(*) AS items,
+             min(purchase_timestamp) AS first_purchase, max(purchase_timestamp) AS last_purchase
+      FROM d GROUP BY 1, 2),
+s AS (SELECT *, {days('first_purchase', 'last_purchase')} AS L FROM r)
+SELECT customer_unique_id, customer_state, total_orders, CAST(rev AS DOUBLE) AS total_revenue,
+       CAST(rev AS DOUBLE) / items AS avg_order_value, first_purchase, last_purchase,
+       L AS customer_lifespan_days,
+       CASE WHEN L > 0 THEN {rdiv('total_orders * 36525', '100 * L', 2)}
+            WHEN L = 0 THEN CAST(total_orders AS DOUBLE) END AS purchase_frequency_annual,
+       CASE WHEN L > 0 THEN {rdiv(cents('rev') + ' * total_orders * 36525 * 2', '10000 * items * L', 2)}
+            WHEN L = 0 THEN {rdiv(cents('rev'), '100 * items', 2)} END AS estimated_clv_2yr,
+       CAST(ntile(5) OVER (ORDER BY rev ASC NULLS LAST, customer_unique_id ASC NULLS LAST,
+                           customer_state ASC NULLS LAST) AS INTEGER) AS clv_tier
+FROM s""")
+
+ORACLE_SQL: dict[str, str] = {
+    "executive_summary": EXECUTIVE_SUMMARY_SQL,
+    "monthly_trends": MONTHLY_TRENDS_SQL,
+    "revenue_trends": REVENUE_TRENDS_SQL,
+    "sales_overview": SALES_OVERVIEW_SQL,
+    "yearly_sales": YEARLY_SALES_SQL,
+    "monthly_sales": MONTHLY_SALES_SQL,
+    "quarterly_sales": QUARTERLY_SALES_SQL,
+    "headline_kpis": HEADLINE_KPIS_SQL,
+    "geo_performance": GEO_PERFORMANCE_SQL,
+    "logistics_performance": LOGISTICS_PERFORMANCE_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "market_basket": MARKET_BASKET_SQL,
+    "pareto_analysis": PARETO_ANALYSIS_SQL,
+    "payment_analysis": PAYMENT_ANALYSIS_SQL,
+    "payment_mix": PAYMENT_MIX_SQL,
+    "installment_distribution": INSTALLMENT_DISTRIBUTION_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "pareto_curve": PARETO_CURVE_SQL,
+    "delivery_speed_reviews": DELIVERY_SPEED_REVIEWS_SQL,
+    "state_revenue": STATE_REVENUE_SQL,
+    "latest_review": LATEST_REVIEW_SQL,
+    "dim_payment_type": DIM_PAYMENT_TYPE_SQL,
+    "dim_order_status": DIM_ORDER_STATUS_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "rfm_segmentation": RFM_SEGMENTATION_SQL,
+    "customer_ltv": CUSTOMER_LTV_SQL,
+}

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from ..sources.sinks import write_table
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -44,8 +45,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     spark = df.sparkSession
     path = scratch_path(spark, "ranked")
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged.write.parquet(path)
-    fixed = spark.read.parquet(path)
+    fixed = write_table(tagged, path)
 
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = fixed.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))

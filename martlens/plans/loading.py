@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import (Rule, check_rules, null_profile, orphan_counts, table_profile,
                                  union_all)
 from ..sources.raw import RAW_TABLES
-from ..sources.sinks import full_refresh
+from ..sources.sinks import write_table
 from ..sources.staging import Staging, load_staging
 from . import warehouse as whm
 
@@ -125,8 +125,7 @@ def stage_raw_sources(spark: SparkSession, source_root: str, staging_root: str)
     parts = []
     for name, df in staging.tables.items():
         path = f"{staging_root.rstrip('/')}/{name}"
-        full_refresh(df, path)
-        written = spark.read.parquet(path)
+        written = write_table(df, path)
         parts.append(table_profile(written, name).drop("missing_columns")
                      .withColumn("status", F.lit("PASS")))
     return union_all(parts)
@@ -211,8 +210,7 @@ def build_warehouse(spark: SparkSession, source_root: str, builds_root: str,
     staging.require_complete()
     wh = whm.materialize_build(spark, staging, whm.new_build_path(builds_root), params)
     report_path = f"{wh.path}/_load_report"
-    warehouse_report(wh).coalesce(1).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
+    report = write_table(warehouse_report(wh).coalesce(1), report_path)
     violations = warehouse_rule_violations(wh).where(F.col("violations") > 0).collect()
     orphans = report.where(F.col("orphan_keys") > 0).collect()
     if violations or orphans:

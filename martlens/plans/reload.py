@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import union_all
-from ..sources.sinks import full_refresh
+from ..sources.sinks import write_table
 from . import customers, explore, loading, measures, operations, products, revenue
 from .warehouse import TABLES, Warehouse, open_published
 
@@ -116,8 +116,7 @@ def _export(spark: SparkSession, outputs: dict[str, Callable[[], DataFrame]], ro
     parts = []
     for name, build in outputs.items():
         path = f"{root.rstrip('/')}/{name}"
-        full_refresh(build(), path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        parts.append(write_table(build(), path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                      .select(F.lit(name).alias("output"), "row_count"))
     return union_all(parts)
 
@@ -129,13 +128,12 @@ def nightly_full_reload(spark: SparkSession, source_root: str, builds_root: str,
     view and measure under ``output_root``, replacing the previous outputs.
     Returns each output's row count (the staging profile and load report included)."""
     profile = loading.stage_raw_sources(spark, source_root, f"{output_root}/staging")
-    full_refresh(profile, f"{output_root}/outputs/stage_profile")
+    written_profile = write_table(profile, f"{output_root}/outputs/stage_profile")
     loading.build_warehouse(spark, source_root, builds_root)
     wh = open_published(spark, builds_root)
     publish_views(spark, wh)
     report = _export(spark, _all_outputs(wh), f"{output_root}/outputs")
-    stage = spark.read.parquet(f"{output_root}/outputs/stage_profile") \
-        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
+    stage = written_profile.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
         .select(F.lit("stage_profile").alias("output"), "row_count")
     return stage.unionByName(report)
 

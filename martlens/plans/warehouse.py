@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from ..sources.sinks import full_refresh, latest_published, mark_published
+from ..sources.sinks import full_refresh, latest_published, mark_published, write_table
 from ..sources.staging import Staging, load_staging
 from . import dimensions as dims
 from . import facts
@@ -27,6 +27,38 @@ FACTS = ("fact_orders", "fact_payments")
 TABLES = DIMENSIONS + FACTS
 PARTITION_COLUMN = "purchase_year"
 
+# Column types of the published tables, as written (facts carry their
+# partition column last).
+TABLE_SCHEMAS = {
+    "dim_date": ("date_key int, full_date date, year int, quarter int, month int, month_name string, "
+                 "day_of_month int, day_of_week int, day_name string, week_of_year int, "
+                 "is_weekend boolean, fiscal_year int, fiscal_quarter int"),
+    "dim_customer": ("customer_key bigint, customer_id string, customer_unique_id string, "
+                     "customer_zip_code string, customer_city string, customer_state string"),
+    "dim_product": ("product_key bigint, product_id string, category_name_pt string, "
+                    "category_name_en string, product_name_length int, product_description_length int, "
+                    "product_photos_qty int, product_weight_g decimal(10,2), "
+                    "product_length_cm decimal(10,2), product_height_cm decimal(10,2), "
+                    "product_width_cm decimal(10,2)"),
+    "dim_seller": ("seller_key bigint, seller_id string, seller_zip_code string, seller_city string, "
+                   "seller_state string"),
+    "dim_geography": ("geo_key bigint, zip_code_prefix string, latitude decimal(12,8), "
+                      "longitude decimal(12,8), city string, state string"),
+    "dim_payment_type": "payment_type_key bigint, payment_type string",
+    "dim_order_status": "status_key bigint, order_status string",
+    "fact_orders": ("order_item_key bigint, order_id string, order_item_id int, purchase_date_key int, "
+                    "delivery_date_key int, estimated_delivery_date_key int, customer_key bigint, "
+                    "product_key bigint, seller_key bigint, status_key bigint, price decimal(12,2), "
+                    "shipping_cost decimal(12,2), total_order_value decimal(12,2), "
+                    "purchase_timestamp timestamp_ntz, delivered_timestamp timestamp_ntz, "
+                    "estimated_delivery_date timestamp_ntz, delivery_days_actual int, "
+                    "delivery_days_estimated int, delivery_delay_days int, is_late_delivery boolean, "
+                    "review_score int, order_status_raw string, purchase_year int"),
+    "fact_payments": ("payment_key bigint, order_id string, purchase_date_key int, customer_key bigint, "
+                      "payment_type_key bigint, payment_sequential int, payment_installments int, "
+                      "payment_value decimal(12,2), purchase_year int"),
+}
+
 
 @dataclass
 class WarehouseParams:
@@ -56,9 +88,7 @@ class Warehouse:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
-    full_refresh(df, path, partition_by)
-    back = spark.read.parquet(path)
-    return back.select(df.columns) if partition_by else back
+    return write_table(df, path, partition_by)
 
 
 def materialize_build(spark: SparkSession, staging: Staging, path: str,
@@ -103,7 +133,8 @@ def materialize_build(spark: SparkSession, staging: Staging, path: str,
 
 def open_build(spark: SparkSession, path: str, params: WarehouseParams | None = None) -> Warehouse:
     """Open a written build folder."""
-    tables = {name: spark.read.parquet(f"{path}/{name}") for name in TABLES}
+    tables = {name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{path}/{name}")
+              for name in TABLES}
     tables["fact_orders"] = tables["fact_orders"].select(facts.FACT_ORDER_COLUMNS)
     tables["fact_payments"] = tables["fact_payments"].select(facts.FACT_PAYMENT_COLUMNS)
     return Warehouse(tables, path, params or WarehouseParams())
@@ -177,8 +208,7 @@ def sales_items(wh: Warehouse) -> DataFrame:
         return joined
     spark = joined.sparkSession
     path = f"{wh.path}/_sales_items"
-    full_refresh(joined, path)
-    wh.tables["_sales_items"] = spark.read.parquet(path)
+    wh.tables["_sales_items"] = write_table(joined, path)
     return wh.tables["_sales_items"]
 
 

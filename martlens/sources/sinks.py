@@ -20,6 +20,16 @@ def full_refresh(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it read back from the files.
+
+    The read uses the written schema, so an empty table (which leaves no data
+    files) reads back as an empty DataFrame instead of failing.
+    """
+    full_refresh(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -31,9 +31,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
 
 def read_log(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows of a changelog (with their batch id); empty when nothing was written yet."""
+    full = StructType(schema.fields).add(BATCH_COLUMN, "long")
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema.add(BATCH_COLUMN, "long"))
-    return spark.read.parquet(root)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(root)
 
 
 def stream_path(root: str, name: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,7 +55,11 @@ def raw_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger:
 
 
 def latest_batch_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest batch per key (one row per key when each batch holds one)."""
-    newest = log.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("_newest"))
-    joined = log.join(newest, keys)
-    return joined.where(F.col(BATCH_COLUMN) == F.col("_newest")).drop("_newest", BATCH_COLUMN)
+    """Rows of the newest batch per key (NULL keys form their own group).
+
+    Each key has at most one row per batch, so a key's group is bounded by
+    the number of batches that touched it.
+    """
+    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
+    return log.withColumn("_newest", newest) \
+        .where(F.col(BATCH_COLUMN) == F.col("_newest")).drop("_newest", BATCH_COLUMN)

@@ -67,9 +67,11 @@ def start_daily_sales(spark: SparkSession, source_root: str, orders: DataFrame,
         item_log = spark.read.schema(f"{ITEM_DDL}, {changelog.BATCH_COLUMN} long").parquet(item_root)
         # Dates this batch touched: at most one row per calendar day.
         touched = item_log.where(F.col(changelog.BATCH_COLUMN) == batch_id) \
-            .select("purchase_date").distinct()
-        # The semi-join on the partition column prunes the log to the touched dates.
-        affected = item_log.join(F.broadcast(touched), "purchase_date", "left_semi")
+            .select(F.col("purchase_date").alias("_day")).distinct()
+        # The semi-join on the partition column prunes the log to the touched dates
+        # (null-safe: items of orders without a purchase time form their own NULL day).
+        affected = item_log.join(F.broadcast(touched),
+                                 F.col("purchase_date").eqNullSafe(F.col("_day")), "left_semi")
         changelog.write_batch(daily_totals(affected), daily_root, batch_id)
 
     writer = (new_items.writeStream.outputMode("append").foreachBatch(apply)

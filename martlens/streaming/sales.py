@@ -63,7 +63,9 @@ def start_daily_sales(spark: SparkSession, source_root: str, orders: DataFrame,
         matched = batch.join(delivered, "order_id").select(
             "order_id", "order_item_id",
             (F.col("price") + F.col("freight_value")).alias("value"), "purchase_date")
-        changelog.write_batch(matched, item_root, batch_id, ("purchase_date",))
+        # One file per purchase date and batch; a micro-batch bounds what one task writes.
+        changelog.write_batch(matched.repartition("purchase_date"), item_root, batch_id,
+                              ("purchase_date",))
         item_log = spark.read.schema(f"{ITEM_DDL}, {changelog.BATCH_COLUMN} long").parquet(item_root)
         # Dates this batch touched: at most one row per calendar day.
         touched = item_log.where(F.col(changelog.BATCH_COLUMN) == batch_id) \

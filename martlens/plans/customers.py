@@ -93,10 +93,13 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
     return expr.otherwise(F.lit(FALLBACK_SEGMENT))
 
 
-def rfm_segmentation(wh: Warehouse, as_of: str = AS_OF, exact: bool = False) -> DataFrame:
-    """Recency, frequency and spend quintiles and one of nine segments per customer
-    (person, city, state) over delivered items."""
-    out = keep if exact else as_double
+def rfm_scores(wh: Warehouse, as_of: str = AS_OF) -> DataFrame:
+    """Per customer (person, city, state): the RFM measures in exact decimals and the
+    three quintile scores. Computed once per warehouse build and reused."""
+    return wh.derived(f"rfm_scores:{as_of}", lambda: _rfm_scores(wh, as_of))
+
+
+def _rfm_scores(wh: Warehouse, as_of: str) -> DataFrame:
     items = delivered_items(wh)
     base = _null_safe_join(customer_orders(items, RFM_GRAIN),
                            customer_categories(items, RFM_GRAIN), RFM_GRAIN, "left")
@@ -112,7 +115,14 @@ def rfm_segmentation(wh: Warehouse, as_of: str = AS_OF, exact: bool = False) ->
     ties = _tiebreak(RFM_GRAIN)
     scored = with_ntile(base, [F.col("recency_days").desc_nulls_first()] + ties, 5, "r_score")
     scored = with_ntile(scored, [F.col("frequency").asc_nulls_last()] + ties, 5, "f_score")
-    scored = with_ntile(scored, [F.col("monetary").asc_nulls_last()] + ties, 5, "m_score")
+    return with_ntile(scored, [F.col("monetary").asc_nulls_last()] + ties, 5, "m_score")
+
+
+def rfm_segmentation(wh: Warehouse, as_of: str = AS_OF, exact: bool = False) -> DataFrame:
+    """Recency, frequency and spend quintiles and one of nine segments per customer
+    (person, city, state) over delivered items."""
+    out = keep if exact else as_double
+    scored = rfm_scores(wh, as_of)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
         *RFM_GRAIN, "last_purchase_date", "frequency",

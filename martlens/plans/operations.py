@@ -49,6 +49,13 @@ def logistics_performance(wh: Warehouse) -> DataFrame:
 
 def seller_scorecard(wh: Warehouse, min_orders: int = MIN_SELLER_ORDERS,
                      weights: tuple[str, str, str] = SCORE_WEIGHTS) -> DataFrame:
+    """Seller scorecard, computed once per warehouse build and parameters and reused."""
+    return wh.derived(f"seller_scorecard:{min_orders}:{weights}",
+                      lambda: _seller_scorecard(wh, min_orders, weights))
+
+
+def _seller_scorecard(wh: Warehouse, min_orders: int,
+                      weights: tuple[str, str, str]) -> DataFrame:
     """Sellers with at least ``min_orders`` delivered orders, scored in quintiles on
     revenue, review and on-time delivery, with a weighted composite and a tier.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,49 +87,72 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from this build, computed once and then reused.
+
+        Used for results that are costly to compute and feed several
+        analyses (customer scores, seller scores); ``build`` must return a
+        DataFrame over files written in the shared folder, not a cache.
+        """
+        key = "_derived_" + name
+        if key not in self.tables:
+            self.tables[key] = build()
+        return self.tables[key]
+
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
     return write_table(df, path, partition_by)
 
 
 def materialize_build(spark: SparkSession, staging: Staging, path: str,
-                      params: WarehouseParams | None = None) -> Warehouse:
+                      params: WarehouseParams | None = None, parallelism: int = 4) -> Warehouse:
     """Build all nine tables into ``path`` and return them read back from Parquet.
 
     Dimensions are written first; the facts are built from the written
     dimensions, so their keys refer to exactly the rows that were published.
+    Tables that do not depend on each other are written by concurrent Spark
+    jobs (the seven dimensions, then the two facts), which keeps the cluster
+    busy when some of them are small.
     """
     params = params or WarehouseParams()
     staging.require_complete()
     s = staging
-    out: dict[str, DataFrame] = {}
-    out["dim_date"] = _write_and_read(spark, dims.dim_date(
-        spark, params.calendar_start, params.calendar_end, params.fiscal_start_month),
-        f"{path}/dim_date")
-    out["dim_customer"] = _write_and_read(spark, dims.dim_customer(s["raw_customers"]),
-                                          f"{path}/dim_customer")
-    out["dim_product"] = _write_and_read(spark, dims.dim_product(
-        s["raw_products"], s["raw_category_translation"]), f"{path}/dim_product")
-    out["dim_seller"] = _write_and_read(spark, dims.dim_seller(s["raw_sellers"]),
-                                        f"{path}/dim_seller")
-    out["dim_geography"] = _write_and_read(spark, dims.dim_geography(s["raw_geolocation"]),
-                                           f"{path}/dim_geography")
-    out["dim_payment_type"] = _write_and_read(spark, dims.dim_payment_type(s["raw_payments"]),
-                                              f"{path}/dim_payment_type")
-    out["dim_order_status"] = _write_and_read(spark, dims.dim_order_status(s["raw_orders"]),
-                                              f"{path}/dim_order_status")
-    fo = facts.fact_orders(s["raw_order_items"], s["raw_orders"], s["raw_reviews"],
-                           out["dim_customer"], out["dim_product"], out["dim_seller"],
-                           out["dim_order_status"])
-    out["fact_orders"] = _write_and_read(
-        spark, fo.withColumn(PARTITION_COLUMN, F.floor(F.col("purchase_date_key") / 10000).cast("int")),
-        f"{path}/fact_orders", [PARTITION_COLUMN]).select(facts.FACT_ORDER_COLUMNS)
-    fp = facts.fact_payments(s["raw_payments"], s["raw_orders"], out["dim_customer"],
-                             out["dim_payment_type"])
-    out["fact_payments"] = _write_and_read(
-        spark, fp.withColumn(PARTITION_COLUMN, F.floor(F.col("purchase_date_key") / 10000).cast("int")),
-        f"{path}/fact_payments", [PARTITION_COLUMN]).select(facts.FACT_PAYMENT_COLUMNS)
-    return Warehouse(out, path, params)
+    dimension_plans = {
+        "dim_date": lambda: dims.dim_date(spark, params.calendar_start, params.calendar_end,
+                                          params.fiscal_start_month),
+        "dim_customer": lambda: dims.dim_customer(s["raw_customers"]),
+        "dim_product": lambda: dims.dim_product(s["raw_products"], s["raw_category_translation"]),
+        "dim_seller": lambda: dims.dim_seller(s["raw_sellers"]),
+        "dim_geography": lambda: dims.dim_geography(s["raw_geolocation"]),
+        "dim_payment_type": lambda: dims.dim_payment_type(s["raw_payments"]),
+        "dim_order_status": lambda: dims.dim_order_status(s["raw_orders"]),
+    }
+    out: dict[str, DataFrame] = _write_all(spark, dimension_plans, path, parallelism)
+
+    def year_partitioned(df: DataFrame) -> DataFrame:
+        return df.withColumn(PARTITION_COLUMN, F.floor(F.col("purchase_date_key") / 10000).cast("int"))
+
+    fact_plans = {
+        "fact_orders": lambda: year_partitioned(facts.fact_orders(
+            s["raw_order_items"], s["raw_orders"], s["raw_reviews"], out["dim_customer"],
+            out["dim_product"], out["dim_seller"], out["dim_order_status"])),
+        "fact_payments": lambda: year_partitioned(facts.fact_payments(
+            s["raw_payments"], s["raw_orders"], out["dim_customer"], out["dim_payment_type"])),
+    }
+    written = _write_all(spark, fact_plans, path, parallelism, [PARTITION_COLUMN])
+    out["fact_orders"] = written["fact_orders"].select(facts.FACT_ORDER_COLUMNS)
+    out["fact_payments"] = written["fact_payments"].select(facts.FACT_PAYMENT_COLUMNS)
+    return Warehouse({name: out[name] for name in TABLES}, path, params)
+
+
+def _write_all(spark: SparkSession, plans: dict, path: str, parallelism: int,
+               partition_by=()) -> dict[str, DataFrame]:
+    """Build and write each named table, several Spark jobs at a time."""
+    def run(name):
+        return name, _write_and_read(spark, plans[name](), f"{path}/{name}", partition_by)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(run, plans))
 
 
 def open_build(spark: SparkSession, path: str, params: WarehouseParams | None = None) -> Warehouse:

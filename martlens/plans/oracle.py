@@ -127,7 +127,7 @@ m AS (SELECT year, quarter, month, month_name,
       FROM dd GROUP BY ALL)
 """
 
-EXECUTIVE_SUMMARY_SQL = _with(f""", {MONTHLY_SQL}
+EXECUTIVE_SUMMARY_BODY = f"""
 SELECT year, quarter, month, month_name, orders AS total_orders, people AS unique_customers,
        CAST(price_sum AS DOUBLE) AS gross_revenue, CAST(ship_sum AS DOUBLE) AS total_shipping_cost,
        CAST(value_sum AS DOUBLE) AS net_revenue,
@@ -136,9 +136,11 @@ SELECT year, quarter, month, month_name, orders AS total_orders, people AS uniqu
        late AS late_deliveries,
        {rdiv('100 * (arrived - late)', 'arrived', 2)} AS on_time_delivery_rate,
        {rdiv('100 * ' + cents('ship_sum'), cents('value_sum'), 2)} AS shipping_cost_ratio
-FROM m ORDER BY year, month""")
+FROM m"""
 
-MONTHLY_TRENDS_SQL = _with(f""", {MONTHLY_SQL}
+EXECUTIVE_SUMMARY_SQL = _with(f", {MONTHLY_SQL} {EXECUTIVE_SUMMARY_BODY} ORDER BY year, month")
+
+MONTHLY_TRENDS_BODY = f"""
 SELECT year, month, month_name, quarter, make_date(year, month, 1) AS month_date,
        orders, people AS customers, CAST(price_sum AS DOUBLE) AS revenue,
        CAST(ship_sum AS DOUBLE) AS shipping, CAST(value_sum AS DOUBLE) AS total_value,
@@ -150,10 +152,12 @@ SELECT year, month, month_name, quarter, make_date(year, month, 1) AS month_date
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS ytd_revenue,
        CAST(sum(orders) OVER (PARTITION BY year ORDER BY month
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS ytd_orders
-FROM m ORDER BY year, month""")
+FROM m"""
+
+MONTHLY_TRENDS_SQL = _with(f", {MONTHLY_SQL} {MONTHLY_TRENDS_BODY} ORDER BY year, month")
 
-REVENUE_TRENDS_SQL = _with(f""", {MONTHLY_SQL},
-g AS (SELECT *, lag(value_sum, 1) OVER (ORDER BY year, month) AS prev,
+REVENUE_TRENDS_BODY = f"""
+WITH g AS (SELECT *, lag(value_sum, 1) OVER (ORDER BY year, month) AS prev,
              lag(value_sum, 12) OVER (ORDER BY year, month) AS prev12,
              sum(value_sum) OVER (PARTITION BY year ORDER BY month
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd FROM m)
@@ -167,7 +171,9 @@ SELECT year, quarter, month, month_name, orders AS total_orders, people AS uniqu
        CAST(prev12 AS DOUBLE) AS same_month_prev_year_revenue,
        {rdiv('100 * (' + cents('value_sum') + ' - ' + cents('prev12') + ')', cents('prev12'), 2)} AS yoy_growth_pct,
        CAST(ytd AS DOUBLE) AS ytd_revenue
-FROM g ORDER BY year, month""")
+FROM g"""
+
+REVENUE_TRENDS_SQL = _with(f", {MONTHLY_SQL}, rt AS ({REVENUE_TRENDS_BODY}) SELECT * FROM rt ORDER BY year, month")
 
 SALES_OVERVIEW_SQL = _with(f"""
 SELECT count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_key) AS total_customers,
@@ -202,13 +208,15 @@ SELECT {rdiv(cents('sum(total_order_value)'), '100000000', 2)} AS revenue_m,
              'count(delivered_timestamp)', 2)} AS otd_rate
 FROM d""")
 
-GEO_PERFORMANCE_SQL = _with(f""",
+GEO_CTE = f"""
 geo AS (SELECT zip, lat, lng FROM (
           SELECT geolocation_zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng,
                  row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY
                    geolocation_lat ASC NULLS LAST, geolocation_lng ASC NULLS LAST,
                    geolocation_city ASC NULLS LAST, geolocation_state ASC NULLS LAST) AS rn
-          FROM s_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL) WHERE rn = 1)
+          FROM s_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL) WHERE rn = 1)"""
+
+GEO_PERFORMANCE_BODY = f"""
 SELECT customer_state AS state, lat AS avg_latitude, lng AS avg_longitude,
        count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_unique_id) AS unique_customers,
        CAST(sum(total_order_value) AS DOUBLE) AS total_revenue,
@@ -218,7 +226,9 @@ SELECT customer_state AS state, lat AS avg_latitude, lng AS avg_longitude,
        {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review_score,
        {rdiv(cents('sum(shipping_cost)'), '100 * count(*)', 2)} AS avg_shipping_cost
 FROM d LEFT JOIN geo ON d.customer_zip_code = geo.zip
-GROUP BY customer_state, lat, lng""")
+GROUP BY customer_state, lat, lng"""
+
+GEO_PERFORMANCE_SQL = _with(f", {GEO_CTE} {GEO_PERFORMANCE_BODY}")
 
 LOGISTICS_PERFORMANCE_SQL = _with(f""",
 a AS (SELECT *, CASE WHEN price > 0 THEN
@@ -375,7 +385,7 @@ UNION ALL
 SELECT 'raw_reviews.order_id', 'raw_orders.order_id', count(*), count(DISTINCT order_id)
 FROM s_reviews WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM s_orders WHERE order_id IS NOT NULL)""")
 
-RFM_SEGMENTATION_SQL = _with(f""",
+RFM_CTES = f"""
 r AS (SELECT customer_unique_id, customer_city, customer_state,
              max(purchase_timestamp) AS last_purchase_date, count(DISTINCT order_id) AS frequency,
              sum(total_order_value) AS monetary, count(*) AS items,
@@ -389,7 +399,9 @@ t AS (SELECT *,
                        customer_city ASC NULLS LAST, customer_state ASC NULLS LAST) AS f_score,
         ntile(5) OVER (ORDER BY monetary ASC NULLS LAST, customer_unique_id ASC NULLS LAST,
                        customer_city ASC NULLS LAST, customer_state ASC NULLS LAST) AS m_score
-      FROM s)
+      FROM s)"""
+
+RFM_BODY = """
 SELECT customer_unique_id, customer_city, customer_state, last_purchase_date, frequency,
        CAST(monetary AS DOUBLE) AS monetary, CAST(monetary AS DOUBLE) / items AS avg_order_value,
        distinct_categories, recency_days, CAST(r_score AS INTEGER) AS r_score,
@@ -404,7 +416,9 @@ SELECT customer_unique_id, customer_city, customer_state, last_purchase_date, fr
             WHEN r_score = 2 THEN 'About to Sleep'
             WHEN r_score = 1 AND f_score >= 3 THEN 'Cannot Lose Them'
             ELSE 'Hibernating' END AS customer_segment
-FROM t""")
+FROM t"""
+
+RFM_SEGMENTATION_SQL = _with(f", {RFM_CTES} {RFM_BODY}")
 
 CUSTOMER_LTV_SQL = _with(f""",
 r AS (SELECT customer_unique_id, customer_state, count(DISTINCT order_id) AS total_orders,
@@ -423,6 +437,250 @@ SELECT customer_unique_id, customer_state, total_orders, CAST(rev AS DOUBLE) AS
                            customer_state ASC NULLS LAST) AS INTEGER) AS clv_tier
 FROM s""")
 
+SEGMENTS_CTES = f""", {RFM_CTES}, rfm AS ({RFM_BODY}),
+seg AS (SELECT *,
+          CASE WHEN customer_segment IN ('Champions', 'Loyal Customers') THEN 'High Value'
+               WHEN customer_segment IN ('Potential Loyalists', 'New Customers', 'Promising') THEN 'Growth'
+               WHEN customer_segment IN ('At Risk', 'About to Sleep', 'Cannot Lose Them') THEN 'At Risk'
+               ELSE 'Low Priority' END AS segment_group,
+          CASE WHEN customer_segment IN ('Champions', 'Loyal Customers') THEN 'Reward & Retain'
+               WHEN customer_segment = 'New Customers' THEN 'Onboarding Campaign'
+               WHEN customer_segment = 'Potential Loyalists' THEN 'Upsell & Cross-sell'
+               WHEN customer_segment IN ('At Risk', 'About to Sleep') THEN 'Win-back Campaign'
+               WHEN customer_segment = 'Cannot Lose Them' THEN 'Urgent Retention'
+               WHEN customer_segment = 'Hibernating' THEN 'Re-engagement Email'
+               ELSE 'General Marketing' END AS recommended_action
+        FROM rfm)
+"""
+
+CUSTOMER_SEGMENTS_SQL = _with(SEGMENTS_CTES + """
+SELECT customer_unique_id, customer_city, customer_state, recency_days, frequency, monetary,
+       avg_order_value, distinct_categories, r_score, f_score, m_score, rfm_score, customer_segment,
+       segment_group, recommended_action FROM seg""")
+
+SEGMENT_PROFILE_SQL = _with(SEGMENTS_CTES + f"""
+SELECT segment_group, customer_segment, count(*) AS customers,
+       {rdiv('sum(' + cents('monetary') + ')', '100 * count(monetary)', 2)} AS avg_monetary,
+       {rdiv('sum(recency_days)', 'count(recency_days)', 0)} AS avg_recency_days,
+       {rdiv('sum(frequency)', 'count(frequency)', 1)} AS avg_frequency
+FROM seg GROUP BY 1, 2""")
+
+SEGMENT_GROUP_SUMMARY_SQL = _with(SEGMENTS_CTES + f"""
+SELECT segment_group, count(*) AS customers,
+       {rdiv('100 * count(*)', 'sum(count(*)) OVER ()', 1)} AS customer_share_pct,
+       {rdiv('sum(' + cents('monetary') + ')', '100', 0)} AS total_revenue,
+       {rdiv('sum(' + cents('monetary') + ')', '100 * count(monetary)', 2)} AS avg_clv
+FROM seg GROUP BY 1""")
+
+RFM_POINTS_SQL = _with(SEGMENTS_CTES + """
+SELECT customer_unique_id, customer_city, customer_state, recency_days, frequency, monetary,
+       segment_group, rfm_score FROM seg WHERE monetary < 5000""")
+
+SEGMENT_COUNTS_SQL = _with(SEGMENTS_CTES + """
+SELECT count(*) FILTER (WHERE segment_group = 'High Value') AS high_value_count,
+       count(*) FILTER (WHERE segment_group = 'At Risk') AS at_risk_count,
+       count(*) FILTER (WHERE segment_group = 'Growth') AS growth_count,
+       count(*) FILTER (WHERE segment_group = 'Low Priority') AS low_priority_count FROM seg""")
+
+SEGMENT_DETAILS_SQL = _with(SEGMENTS_CTES + """
+SELECT segment_group, customer_segment, recommended_action, count(*) AS customers,
+       100.0 * count(*) / sum(count(*)) OVER () AS customer_share_pct,
+       sum(monetary) AS total_monetary, avg(monetary) AS avg_monetary
+FROM seg GROUP BY 1, 2, 3""")
+
+ES_CTES = f", {MONTHLY_SQL}, es AS ({EXECUTIVE_SUMMARY_BODY})"
+
+EXECUTIVE_MEASURES_SQL = _with(ES_CTES + """
+SELECT sum(net_revenue) AS total_revenue, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(unique_customers) AS BIGINT) AS unique_customers,
+       avg(avg_satisfaction_score) AS avg_review_score, avg(on_time_delivery_rate) AS otd_rate_overall,
+       CASE WHEN coalesce(sum(total_orders), 0) = 0 THEN 0
+            ELSE sum(net_revenue) / sum(total_orders) END AS avg_order_value FROM es""")
+
+SLICED_MEASURES_SQL = _with(ES_CTES + """
+SELECT year, sum(net_revenue) AS total_revenue, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(unique_customers) AS BIGINT) AS unique_customers,
+       avg(avg_satisfaction_score) AS avg_review_score, avg(on_time_delivery_rate) AS otd_rate_overall,
+       CASE WHEN coalesce(sum(total_orders), 0) = 0 THEN 0
+            ELSE sum(net_revenue) / sum(total_orders) END AS avg_order_value
+FROM es GROUP BY year""")
+
+REVENUE_BY_QUARTER_SQL = _with(ES_CTES + """
+SELECT year, quarter, sum(net_revenue) AS net_revenue FROM es GROUP BY 1, 2""")
+
+ORDERS_VS_SATISFACTION_SQL = _with(ES_CTES + """
+SELECT month, month_name, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       avg(avg_satisfaction_score) AS avg_satisfaction_score FROM es GROUP BY 1, 2""")
+
+MT_CTES = f", {MONTHLY_SQL}, mt AS ({MONTHLY_TRENDS_BODY})"
+
+REVENUE_MOM_SQL = _with(MT_CTES + """
+SELECT CASE WHEN coalesce(sum(prev_month_revenue), 0) = 0 THEN 0
+            ELSE (sum(revenue) - sum(prev_month_revenue)) / sum(prev_month_revenue) END AS revenue_mom
+FROM mt""")
+
+YTD_REVENUE_SQL = _with(MT_CTES + "SELECT month, sum(ytd_revenue) AS ytd_revenue FROM mt GROUP BY 1")
+
+BEST_MONTH_REVENUE_SQL = _with(MT_CTES + "SELECT max(revenue) AS best_month_revenue FROM mt")
+
+REVENUE_VS_YTD_SQL = _with(MT_CTES + "SELECT month_date, revenue, ytd_revenue FROM mt")
+
+LATEST_MOM_GROWTH_SQL = _with(f", {MONTHLY_SQL}, rt AS ({REVENUE_TRENDS_BODY})" + """
+SELECT year, month, mom_growth_pct, mom_growth_pct >= 0 AS is_non_negative
+FROM rt ORDER BY year DESC, month DESC LIMIT 1""")
+
+GEO_CTES = f", {GEO_CTE}, gp AS ({GEO_PERFORMANCE_BODY})"
+
+GEO_MEASURES_SQL = _with(GEO_CTES + """
+SELECT avg(avg_delivery_days) AS avg_delivery_days, avg(late_delivery_pct) AS avg_late_delivery_pct,
+       100 - avg(late_delivery_pct) AS otd_rate_geo FROM gp""")
+
+STATE_PERFORMANCE_SQL = _with(GEO_CTES + """
+SELECT state, sum(total_revenue) AS total_revenue, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       avg(avg_delivery_days) AS avg_delivery_days, avg(late_delivery_pct) AS late_delivery_pct,
+       avg(avg_review_score) AS avg_review_score FROM gp GROUP BY state""")
+
+TOP_GEOGRAPHIES_SQL = _with(GEO_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, state ASC NULLS LAST,
+              avg_latitude ASC NULLS LAST, avg_longitude ASC NULLS LAST) AS INTEGER) AS rank,
+       state, avg_latitude, avg_longitude, total_orders, total_revenue, avg_delivery_days,
+       late_delivery_pct, avg_review_score
+FROM gp ORDER BY rank LIMIT 15""")
+
+LATE_RATE_BANDS_SQL = _with(GEO_CTES + """
+SELECT state, avg_latitude, avg_longitude, late_delivery_pct,
+       CASE WHEN late_delivery_pct > 10 THEN 'high' WHEN late_delivery_pct > 5 THEN 'medium'
+            ELSE 'low' END AS late_band FROM gp""")
+
+QUARTER_YEAR_PIVOT_SQL = _with(f""",
+q AS (SELECT year, quarter, {rdiv(cents('sum(total_order_value)'), '100', 0)} AS revenue
+      FROM dd GROUP BY year, quarter)
+SELECT quarter, max(revenue) FILTER (WHERE year = 2016) AS "2016",
+       max(revenue) FILTER (WHERE year = 2017) AS "2017",
+       max(revenue) FILTER (WHERE year = 2018) AS "2018"
+FROM q WHERE year IN (2016, 2017, 2018) GROUP BY quarter""")
+
+PARETO_CUTOFF_SQL = _with(f""",
+c AS (SELECT category_name_en AS category, {rdiv(cents('sum(price)'), '100', 0)} AS revenue
+      FROM d WHERE category_name_en IS NOT NULL GROUP BY 1),
+w AS (SELECT sum(revenue) OVER (ORDER BY revenue DESC, category
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(revenue) OVER () AS total FROM c)
+SELECT count(*) FILTER (WHERE cum * 100 <= total * 80) AS categories_in_cut, count(*) AS total_categories,
+       coalesce({rdiv('100 * count(*) FILTER (WHERE cum * 100 <= total * 80)', 'count(*)', 1)}, 0)
+         AS share_pct FROM w""")
+
+SELLER_SCORECARD_SQL = _with(f""",
+g AS (SELECT seller_id, seller_city, seller_state, count(DISTINCT order_id) AS total_orders,
+             count(DISTINCT customer_unique_id) AS unique_customers, sum(total_order_value) AS rev,
+             count(*) AS items, {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review_score,
+             count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
+             {rdiv('sum(delivery_days_actual)', 'count(delivery_days_actual)', 1)} AS avg_delivery_days,
+             count(DISTINCT category_name_en) AS categories_sold
+      FROM d GROUP BY 1, 2, 3 HAVING count(DISTINCT order_id) >= 5),
+t AS (SELECT *,
+        ntile(5) OVER (ORDER BY rev ASC, seller_id ASC) AS revenue_score,
+        ntile(5) OVER (ORDER BY avg_review_score ASC NULLS LAST, seller_id ASC) AS review_score_rank,
+        ntile(5) OVER (ORDER BY 1 - late_deliveries / total_orders ASC, seller_id ASC) AS otd_score
+      FROM g)
+SELECT seller_id, seller_city, seller_state, total_orders, unique_customers,
+       CAST(rev AS DOUBLE) AS total_revenue, CAST(rev AS DOUBLE) / items AS avg_order_value,
+       avg_review_score, late_deliveries, avg_delivery_days, categories_sold,
+       {rdiv('100 * (total_orders - late_deliveries)', 'total_orders', 2)} AS on_time_delivery_pct,
+       CAST(revenue_score AS INTEGER) AS revenue_score,
+       CAST(review_score_rank AS INTEGER) AS review_score_rank, CAST(otd_score AS INTEGER) AS otd_score,
+       {rdiv('4 * revenue_score + 3 * review_score_rank + 3 * otd_score', '10', 2)} AS composite_score,
+       CASE WHEN 4 * revenue_score + 3 * review_score_rank + 3 * otd_score >= 40 THEN 'Gold'
+            WHEN 4 * revenue_score + 3 * review_score_rank + 3 * otd_score >= 30 THEN 'Silver'
+            WHEN 4 * revenue_score + 3 * review_score_rank + 3 * otd_score >= 20 THEN 'Bronze'
+            ELSE 'Needs Improvement' END AS seller_tier
+FROM t""")
+
+CATEGORY_PERFORMANCE_SQL = _with(f""",
+q AS (SELECT category_name_en AS category, year(purchase_timestamp) AS y, quarter(purchase_timestamp) AS qn,
+             sum(price) AS q_rev, count(DISTINCT order_id) AS q_orders,
+             {rdiv('sum(review_score)', 'count(review_score)', 2)} AS q_review
+      FROM d WHERE category_name_en IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT category, sum(q_rev) AS rev, sum(q_orders) AS total_orders, avg(q_review) AS avg_review,
+             coalesce(max(q_rev) FILTER (WHERE y = 2018 AND qn = 3), 0) AS recent,
+             coalesce(max(q_rev) FILTER (WHERE y = 2018 AND qn = 2), 0) AS prev
+      FROM q GROUP BY 1),
+r AS (SELECT *, CASE WHEN prev > 0 THEN CAST(recent - prev AS DOUBLE) / CAST(prev AS DOUBLE) END AS growth,
+             sum(rev) OVER () AS grand FROM c),
+k AS (SELECT *, ntile(2) OVER (ORDER BY rev ASC, category ASC) AS revenue_rank,
+             ntile(2) OVER (ORDER BY coalesce(growth, 0) ASC, category ASC) AS growth_rank FROM r)
+SELECT category, CAST(rev AS DOUBLE) AS total_revenue, CAST(total_orders AS BIGINT) AS total_orders,
+       avg_review AS avg_review_score, CAST(recent AS DOUBLE) AS recent_quarter_rev,
+       CAST(prev AS DOUBLE) AS prev_quarter_rev,
+       {rdiv('100 * ' + cents('rev'), cents('grand'), 2)} AS market_share_pct,
+       CASE WHEN prev > 0 THEN {rdiv('100 * (' + cents('recent') + ' - ' + cents('prev') + ')', cents('prev'), 2)} END
+         AS growth_rate_pct,
+       CAST(revenue_rank AS INTEGER) AS revenue_rank, CAST(growth_rank AS INTEGER) AS growth_rank,
+       CASE WHEN revenue_rank = 2 AND growth_rank = 2 THEN 'Star'
+            WHEN revenue_rank = 2 THEN 'Cash Cow'
+            WHEN growth_rank = 2 THEN 'Question Mark' ELSE 'Dog' END AS bcg_classification
+FROM k""")
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(x, '%Y%m%d') AS INTEGER) AS date_key, CAST(x AS DATE) AS full_date,
+       CAST(year(x) AS INTEGER) AS year, CAST(quarter(x) AS INTEGER) AS quarter,
+       CAST(month(x) AS INTEGER) AS month, strftime(x, '%B') AS month_name,
+       CAST(day(x) AS INTEGER) AS day_of_month, CAST(isodow(x) AS INTEGER) AS day_of_week,
+       strftime(x, '%A') AS day_name, CAST((dayofyear(x) + 7 - isodow(x)) // 7 AS INTEGER) AS week_of_year,
+       isodow(x) >= 6 AS is_weekend, CAST(year(x - INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year,
+       CAST(quarter(x - INTERVAL 3 MONTH) AS INTEGER) AS fiscal_quarter
+FROM (SELECT unnest(range(DATE '2016-01-01', DATE '2020-01-01', INTERVAL 1 DAY)) AS x)"""
+
+DELIVERY_MEASURES_SQL = _with(f"""
+SELECT order_id, order_status, pt AS purchase_timestamp, dt AS delivered_timestamp,
+       et AS estimated_delivery_date, {_key('pt')} AS purchase_date_key, {_key('dt')} AS delivery_date_key,
+       {_key('et')} AS estimated_delivery_date_key, {days('pt', 'dt')} AS delivery_days_actual,
+       {days('pt', 'et')} AS delivery_days_estimated, {days('et', 'dt')} AS delivery_delay_days,
+       dt > et AS is_late_delivery FROM lc""")
+
+
+def _sanitized_reviews() -> str:
+    cols = []
+    for part in RAW_SCHEMAS["raw_reviews"].split(", "):
+        name, typ = part.split(" ", 1)
+        cols.append(f"translate(nullif({name}, ''), chr(9) || chr(13) || chr(10), '   ') AS {name}"
+                    if typ == "string" else name)
+    return "SELECT " + ", ".join(cols) + " FROM raw_reviews"
+
+
+SANITIZE_CELLS_SQL = _sanitized_reviews()
+
+
+def _null_profile() -> str:
+    parts = []
+    for table, ddl in RAW_SCHEMAS.items():
+        for part in ddl.split(", "):
+            name = part.split(" ", 1)[0]
+            parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                         f"count(*) - count({name}) AS null_count, count(*) AS row_count "
+                         f"FROM s_{table[4:]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _with(_null_profile())
+
+
+def _stage_profile() -> str:
+    parts = []
+    for table, ddl in RAW_SCHEMAS.items():
+        names = [p.split(" ", 1)[0] for p in ddl.split(", ")]
+        nulls = " + ".join(f"(count(*) - count({n}))" for n in names)
+        parts.append(
+            f"SELECT '{table}' AS table_name, count(*) AS row_count, {len(names)} AS column_count, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s_{table[4:]})) AS duplicate_rows, "
+            f"coalesce({rdiv('100 * (' + nulls + ')', f'count(*) * {len(names)}', 2)}, 0) AS null_pct, "
+            f"'PASS' AS status FROM s_{table[4:]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGE_RAW_SOURCES_SQL = _with(_stage_profile())
+
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -450,4 +708,32 @@ ORACLE_SQL: dict[str, str] = {
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
     "rfm_segmentation": RFM_SEGMENTATION_SQL,
     "customer_ltv": CUSTOMER_LTV_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "segment_profile": SEGMENT_PROFILE_SQL,
+    "segment_group_summary": SEGMENT_GROUP_SUMMARY_SQL,
+    "rfm_points": RFM_POINTS_SQL,
+    "segment_counts": SEGMENT_COUNTS_SQL,
+    "segment_details": SEGMENT_DETAILS_SQL,
+    "executive_measures": EXECUTIVE_MEASURES_SQL,
+    "sliced_measures": SLICED_MEASURES_SQL,
+    "revenue_by_quarter": REVENUE_BY_QUARTER_SQL,
+    "orders_vs_satisfaction": ORDERS_VS_SATISFACTION_SQL,
+    "revenue_mom": REVENUE_MOM_SQL,
+    "ytd_revenue": YTD_REVENUE_SQL,
+    "best_month_revenue": BEST_MONTH_REVENUE_SQL,
+    "revenue_vs_ytd": REVENUE_VS_YTD_SQL,
+    "latest_mom_growth": LATEST_MOM_GROWTH_SQL,
+    "geo_measures": GEO_MEASURES_SQL,
+    "state_performance": STATE_PERFORMANCE_SQL,
+    "top_geographies": TOP_GEOGRAPHIES_SQL,
+    "late_rate_bands": LATE_RATE_BANDS_SQL,
+    "quarter_year_pivot": QUARTER_YEAR_PIVOT_SQL,
+    "pareto_cutoff": PARETO_CUTOFF_SQL,
+    "seller_scorecard": SELLER_SCORECARD_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "delivery_measures": DELIVERY_MEASURES_SQL,
+    "sanitize_cells": SANITIZE_CELLS_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "stage_raw_sources": STAGE_RAW_SOURCES_SQL,
 }

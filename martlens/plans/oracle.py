@@ -681,6 +681,71 @@ def _stage_profile() -> str:
 STAGE_RAW_SOURCES_SQL = _with(_stage_profile())
 
 
+def _table_profile() -> str:
+    required = {"raw_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp"],
+                "raw_order_items": ["order_id", "product_id", "seller_id", "price"]}
+    parts = []
+    for table, ddl in RAW_SCHEMAS.items():
+        names = [p.split(" ", 1)[0] for p in ddl.split(", ")]
+        missing = [c for c in required.get(table, names[:1]) if c not in names]
+        nulls = " + ".join(f"(count(*) - count({n}))" for n in names)
+        listed = "[" + ", ".join(f"'{m}'" for m in missing) + "]::VARCHAR[]"
+        parts.append(
+            f"SELECT '{table}' AS table_name, count(*) AS row_count, {len(names)} AS column_count, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s_{table[4:]})) AS duplicate_rows, "
+            f"coalesce({rdiv('100 * (' + nulls + ')', f'count(*) * {len(names)}', 2)}, 0) AS null_pct, "
+            f"'{'FAIL' if missing else 'PASS'}' AS status, {listed} AS missing_columns FROM s_{table[4:]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _with(_table_profile())
+
+
+def _check_constraints() -> str:
+    unique = {"raw_orders": ["order_id"], "raw_customers": ["customer_id"],
+              "raw_products": ["product_id"], "raw_sellers": ["seller_id"],
+              "raw_order_items": ["order_id", "order_item_id"],
+              "raw_payments": ["order_id", "payment_sequential"]}
+    not_null = {"raw_orders": ["order_id"],
+                "raw_order_items": ["order_id", "order_item_id", "price", "freight_value"],
+                "raw_customers": ["customer_id", "customer_unique_id"], "raw_products": ["product_id"],
+                "raw_sellers": ["seller_id"],
+                "raw_payments": ["order_id", "payment_sequential", "payment_installments", "payment_value"]}
+
+    def limit(name: str):
+        if name.endswith("_id"):
+            return 50
+        if name.endswith("zip_code_prefix"):
+            return 10
+        if name.endswith("_city") or name == "product_category_name":
+            return 100
+        if name.endswith("_state"):
+            return 5
+        if name in ("order_status", "payment_type"):
+            return 30
+        return None
+
+    parts = []
+    for table, keys in unique.items():
+        src = f"s_{table[4:]}"
+        cond = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(f"SELECT 'unique' AS rule, '{table}' AS table_name, '{','.join(keys)}' AS columns, "
+                     f"(SELECT count(*) FROM {src} WHERE {cond}) - (SELECT count(*) FROM "
+                     f"(SELECT DISTINCT {', '.join(keys)} FROM {src} WHERE {cond})) AS violations")
+        for c in not_null[table]:
+            parts.append(f"SELECT 'not_null', '{table}', '{c}', count(*) - count({c}) FROM {src}")
+        for part in RAW_SCHEMAS[table].split(", "):
+            name, typ = part.split(" ", 1)
+            n = limit(name) if typ == "string" else None
+            if n is not None:
+                parts.append(f"SELECT 'max_length', '{table}', '{name}', "
+                             f"count(*) FILTER (WHERE length({name}) > {n}) FROM {src}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _with(_check_constraints())
+
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -736,4 +801,6 @@ ORACLE_SQL: dict[str, str] = {
     "sanitize_cells": SANITIZE_CELLS_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "stage_raw_sources": STAGE_RAW_SOURCES_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
 }

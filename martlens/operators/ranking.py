@@ -87,23 +87,33 @@ def with_row_number(df: DataFrame, order: Sequence[Column], out_col: str) -> Dat
     return ranked.withColumn(out_col, F.col("_position") + 1).drop("_position")
 
 
-def dense_keys(df: DataFrame, key_col: str, order: Sequence[Column] | None = None,
+def source_row_ids(df: DataFrame, col: str) -> DataFrame:
+    """Tag each row of a freshly scanned table with an id unique within that table.
+
+    The id encodes the scan partition and the row's place in it, so the same
+    input files read with the same settings get the same ids again. It tells
+    exact copies of a row apart, which lets key assignment spread them.
+    """
+    return df.withColumn(col, F.monotonically_increasing_id())
+
+
+def dense_keys(df: DataFrame, key_col: str, identity: Sequence[str],
                num_partitions: int | None = None) -> DataFrame:
     """Surrogate keys 1..n that a rebuild from the same input reproduces.
 
-    Rows are hash-partitioned on all their columns (no sampling, so a
-    recomputation after a lost executor lands every row in the same place, and
-    no value can pile up in one partition since whole rows are hashed), sorted
-    inside each partition by ``order`` (all columns by default), numbered
-    locally, and offset by the row counts of the partitions before them. The
-    counts are a small aggregate over the same exchange, broadcast back within
-    one query. Rows equal in every column get interchangeable keys.
+    ``identity`` names columns that together are unique per row (a natural
+    key, or source row ids carried through joins). Rows are hash-partitioned
+    on them (no sampling, so a recomputation after a lost executor lands every
+    row in the same place; exact copies of a row differ in their source ids
+    and spread over all partitions instead of piling into one), sorted inside
+    each partition by them, numbered locally, and offset by the row counts of
+    the partitions before them. The counts are a small aggregate over the
+    same exchange, broadcast back within one query.
     """
     spark = df.sparkSession
-    if order is None:
-        order = [F.col(c).asc_nulls_last() for c in df.columns]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartition(n, *[F.col(c) for c in df.columns])
+    order = [F.col(c).asc_nulls_last() for c in identity]
+    tagged = (df.repartition(n, *[F.col(c) for c in identity])
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_columns
 from ..functions.exprs import parse_ts, trim_lower, trim_upper
 from ..operators.latest import first_per_key
-from ..operators.ranking import dense_keys, with_row_number
+from ..operators.ranking import dense_keys, source_row_ids, with_row_number
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,13 @@ def report_calendar_coverage(orders: DataFrame, start: str = CALENDAR_START,
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One row per staged customer record (repeats kept), with trimmed lower-case
     city and trimmed upper-case state."""
-    cleaned = customers.select(
+    cleaned = source_row_ids(customers, "_row").select(
         "customer_id", "customer_unique_id",
         F.col("customer_zip_code_prefix").alias("customer_zip_code"),
         trim_lower("customer_city").alias("customer_city"),
-        trim_upper("customer_state").alias("customer_state"))
-    return dense_keys(cleaned, "customer_key")
+        trim_upper("customer_state").alias("customer_state"), "_row")
+    # Exact copies of a customer record are kept, each with its own key.
+    return dense_keys(cleaned, "customer_key", ["_row"]).drop("_row")
 
 
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.col("product_description_lenght").alias("product_description_length"),
         "product_photos_qty", "product_weight_g", "product_length_cm",
         "product_height_cm", "product_width_cm")
-    return dense_keys(out, "product_key")
+    return dense_keys(out, "product_key", ["product_id"])
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
         F.col("seller_zip_code_prefix").alias("seller_zip_code"),
         trim_lower("seller_city").alias("seller_city"),
         trim_upper("seller_state").alias("seller_state"))
-    return dense_keys(out, "seller_key")
+    return dense_keys(out, "seller_key", ["seller_id"])
 
 
 def dim_geography(geolocation: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def dim_geography(geolocation: DataFrame) -> DataFrame:
         F.col("geolocation_lng").alias("longitude"),
         trim_lower("geolocation_city").alias("city"),
         trim_upper("geolocation_state").alias("state"))
-    return dense_keys(out, "geo_key")
+    return dense_keys(out, "geo_key", ["zip_code_prefix"])
 
 
 def dim_payment_type(payments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import date_key, parse_ts, whole_days
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import first_per_key
-from ..operators.ranking import dense_keys
+from ..operators.ranking import dense_keys, source_row_ids
 
 DELIVERY_MEASURE_COLUMNS = [
     "order_id", "order_status", "purchase_timestamp", "delivered_timestamp",
@@ -33,12 +33,14 @@ FACT_PAYMENT_COLUMNS = [
 
 def order_lifecycle(orders: DataFrame) -> DataFrame:
     """Per staged order row (repeats kept): parsed timestamps, date keys, whole-day
-    durations and the late flag, plus the order's customer_id."""
+    durations and the late flag, plus the order's customer_id (and any
+    ``_``-prefixed helper columns of the input)."""
     purchase = parse_ts("order_purchase_timestamp")
     delivered = parse_ts("order_delivered_customer_date")
     estimated = parse_ts("order_estimated_delivery_date")
+    carried = [c for c in orders.columns if c.startswith("_")]
     parsed = orders.select(
-        "order_id", "customer_id", "order_status",
+        "order_id", "customer_id", "order_status", *carried,
         purchase.alias("purchase_timestamp"),
         delivered.alias("delivered_timestamp"),
         estimated.alias("estimated_delivery_date"))
@@ -96,14 +98,16 @@ def fact_orders(items: DataFrame, orders: DataFrame, reviews: DataFrame,
     statuses = broadcast_if_small(dim_order_status.select(
         F.col("order_status").alias("_status"), "status_key"))
     order_side = (
-        _orders_with_customer(order_lifecycle(orders), dim_customer)
+        _orders_with_customer(order_lifecycle(source_row_ids(orders, "_order_row")), dim_customer)
         .join(statuses, F.col("order_status") == F.col("_status"))
         .join(latest_review(reviews), "order_id", "left")
     )
     products = broadcast_if_small(dim_product.select("product_id", "product_key"))
     sellers = broadcast_if_small(dim_seller.select("seller_id", "seller_key"))
     joined = (
-        items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+        source_row_ids(items, "_item_row")
+        .select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
+                "_item_row")
         .join(order_side, "order_id")
         .join(products, "product_id")
         .join(sellers, "seller_id")
@@ -117,9 +121,10 @@ def fact_orders(items: DataFrame, orders: DataFrame, reviews: DataFrame,
         "purchase_timestamp", "delivered_timestamp", "estimated_delivery_date",
         "delivery_days_actual", "delivery_days_estimated", "delivery_delay_days",
         "is_late_delivery", "review_score",
-        F.col("order_status").alias("order_status_raw"))
-    order = [F.col(c).asc_nulls_last() for c in out.columns]
-    return dense_keys(out, "order_item_key", order).select(FACT_ORDER_COLUMNS)
+        F.col("order_status").alias("order_status_raw"), "_item_row", "_order_row")
+    # Each fact row is one (item row, order row, customer record) combination.
+    identity = ["_item_row", "_order_row", "customer_key"]
+    return dense_keys(out, "order_item_key", identity).select(FACT_ORDER_COLUMNS)
 
 
 def fact_payments(payments: DataFrame, orders: DataFrame, dim_customer: DataFrame,
@@ -127,16 +132,18 @@ def fact_payments(payments: DataFrame, orders: DataFrame, dim_customer: DataFram
     """The payment fact: every staged payment joined to each row of its order,
     that order's customer records and its method (all inner)."""
     order_side = _orders_with_customer(
-        orders.select("order_id", "customer_id",
-                      date_key(parse_ts("order_purchase_timestamp")).alias("purchase_date_key")),
+        source_row_ids(orders, "_order_row").select(
+            "order_id", "customer_id", "_order_row",
+            date_key(parse_ts("order_purchase_timestamp")).alias("purchase_date_key")),
         dim_customer)
     methods = broadcast_if_small(dim_payment_type)
     joined = (
-        payments.join(order_side, "order_id")
+        source_row_ids(payments, "_pay_row").join(order_side, "order_id")
         .join(methods, "payment_type")
     )
     out = joined.select(
         "order_id", "purchase_date_key", "customer_key", "payment_type_key",
-        "payment_sequential", "payment_installments", "payment_value")
-    order = [F.col(c).asc_nulls_last() for c in out.columns]
-    return dense_keys(out, "payment_key", order).select(FACT_PAYMENT_COLUMNS)
+        "payment_sequential", "payment_installments", "payment_value", "_pay_row", "_order_row")
+    # Each fact row is one (payment row, order row, customer record) combination.
+    identity = ["_pay_row", "_order_row", "customer_key"]
+    return dense_keys(out, "payment_key", identity).select(FACT_PAYMENT_COLUMNS)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martlens.operators.ranking import dense_keys, tile_of, with_ntile, with_row_number
+from martlens.operators.ranking import dense_keys, source_row_ids, tile_of, with_ntile, with_row_number
 
 
 @pytest.mark.parametrize("n", [1, 3, 7, 10_003])
@@ -36,11 +36,16 @@ def test_row_number_is_global_order(spark):
     assert [(r["rn"], r["c"]) for r in out] == list(enumerate("abcdefg", start=1))
 
 
-def test_dense_keys_are_dense_and_reproducible(spark):
-    rows = [(i % 50, f"v{i % 7}") for i in range(400)]  # many exact repeats
-    df = spark.createDataFrame(rows, "a int, b string")
-    first = dense_keys(df, "k")
+def test_dense_keys_are_dense_reproducible_and_spread_copies(spark):
+    # 400 rows, of which 300 are exact copies of one row.
+    rows = [(1, "hot")] * 300 + [(i, f"v{i % 7}") for i in range(100)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(4)
+    tagged = source_row_ids(df, "_row")
+    first = dense_keys(tagged, "k", ["_row"], num_partitions=8)
     keys = sorted(r["k"] for r in first.collect())
     assert keys == list(range(1, 401))
-    again = dense_keys(spark.createDataFrame(list(reversed(rows)), "a int, b string").repartition(7), "k")
+    again = dense_keys(tagged, "k", ["_row"], num_partitions=8)
     assert sorted(first.collect()) == sorted(again.collect())
+    per_part = (tagged.repartition(8, "_row")
+                .groupBy(F.spark_partition_id().alias("p")).count().collect())
+    assert max(r["count"] for r in per_part) < 300

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,13 +112,20 @@ def dashboard_measures(wh: Warehouse, segs, summary, trends, geo) -> dict[str, C
     }
 
 
-def _export(spark: SparkSession, outputs: dict[str, Callable[[], DataFrame]], root: str) -> DataFrame:
-    """Write each output as Parquet under ``root`` and report its row count from the written files."""
-    parts = []
-    for name, build in outputs.items():
-        path = f"{root.rstrip('/')}/{name}"
-        parts.append(write_table(build(), path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                     .select(F.lit(name).alias("output"), "row_count"))
+def _export(spark: SparkSession, outputs: dict[str, Callable[[], DataFrame]], root: str,
+            parallelism: int = 4) -> DataFrame:
+    """Write each output as Parquet under ``root`` (several Spark jobs at a time) and
+    report its row count from the written files."""
+    def run(name: str) -> DataFrame:
+        written = write_table(outputs[name](), f"{root.rstrip('/')}/{name}")
+        return written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
+            .select(F.lit(name).alias("output"), "row_count")
+
+    # Shared inputs (scores, monthly views) are built once before the concurrent writes.
+    first, rest = list(outputs)[:1], list(outputs)[1:]
+    parts = [run(n) for n in first]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts += list(pool.map(run, rest))
     return union_all(parts)
 
 

@@ -9,6 +9,7 @@ fact carries always match the dimension rows they were taken from.
 from __future__ import annotations
 
 import os
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -77,6 +78,7 @@ class Warehouse:
     tables: dict[str, DataFrame]
     path: str | None = None
     params: WarehouseParams = field(default_factory=WarehouseParams)
+    lock: threading.RLock = field(default_factory=threading.RLock, repr=False, compare=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("tables", {})
@@ -95,9 +97,10 @@ class Warehouse:
         DataFrame over files written in the shared folder, not a cache.
         """
         key = "_derived_" + name
-        if key not in self.tables:
-            self.tables[key] = build()
-        return self.tables[key]
+        with self.lock:
+            if key not in self.tables:
+                self.tables[key] = build()
+            return self.tables[key]
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
@@ -224,16 +227,10 @@ def sales_items(wh: Warehouse) -> DataFrame:
     so each analysis scans only the columns it uses instead of repeating the
     joins.
     """
-    cached = wh.tables.get("_sales_items")
-    if cached is not None:
-        return cached
-    joined = _sales_items_plan(wh)
     if wh.path is None:
-        return joined
-    spark = joined.sparkSession
-    path = f"{wh.path}/_sales_items"
-    wh.tables["_sales_items"] = write_table(joined, path)
-    return wh.tables["_sales_items"]
+        return _sales_items_plan(wh)
+    return wh.derived("sales_items", lambda: write_table(_sales_items_plan(wh),
+                                                          f"{wh.path}/_sales_items"))
 
 
 def _sales_items_plan(wh: Warehouse) -> DataFrame:

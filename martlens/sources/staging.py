@@ -73,6 +73,11 @@ def staged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return stage(read_raw(spark, root, name))
 
 
+def _read_csv_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    from .csv import present_csv_tables, read_raw_csv
+    return read_raw_csv(spark, root, name) if name in present_csv_tables(root) else None
+
+
 @dataclass
 class Staging:
     """The staged raw tables of one source folder (missing tables are absent)."""
@@ -91,11 +96,12 @@ class Staging:
                 "refusing to build from incomplete sources; missing: " + ", ".join(self.missing))
 
 
-def load_staging(spark: SparkSession, root: str, names=RAW_TABLES) -> Staging:
-    """Stage every available raw table under ``root``; report the missing ones."""
+def load_staging(spark: SparkSession, root: str, names=RAW_TABLES, fmt: str = "parquet") -> Staging:
+    """Stage every available raw table under ``root`` (``<name>.parquet``, or
+    ``<name>.csv`` with ``fmt="csv"``); report the missing ones."""
     tables, missing = {}, []
     for name in names:
-        df = read_raw_if_present(spark, root, name)
+        df = read_raw_if_present(spark, root, name) if fmt == "parquet" else _read_csv_if_present(spark, root, name)
         if df is None:
             missing.append(name)
         else:

@@ -44,6 +44,13 @@ def sales_overview(wh: Warehouse) -> DataFrame:
         "late_deliveries")
 
 
+def overview_as_rows(overview: DataFrame) -> DataFrame:
+    """The one-row sales overview turned into (metric, value) rows, one per measure."""
+    values = [c for c in overview.columns]
+    return overview.select([F.col(c).cast("double").alias(c) for c in values]) \
+        .unpivot([], values, "metric", "value")
+
+
 def _dated_delivered(wh: Warehouse) -> DataFrame:
     return delivered_items(wh).join(calendar_months(wh), "purchase_date_key")
 
@@ -118,9 +125,11 @@ def segment_group_summary(segments: DataFrame) -> DataFrame:
     ).orderBy("segment_group")
 
 
-def rfm_points(segments: DataFrame, max_monetary: float = MAX_MONETARY) -> DataFrame:
-    """Recency, frequency, spend and group of each customer with spend strictly under the cap."""
-    return segments.where(F.col("monetary") < F.lit(max_monetary)).select(
+def rfm_points(segments: DataFrame, max_monetary: float | None = MAX_MONETARY) -> DataFrame:
+    """Recency, frequency, spend and group of each customer with spend strictly under
+    the cap (every customer when the cap is None, as the dashboard's scatter shows)."""
+    rows = segments if max_monetary is None else segments.where(F.col("monetary") < F.lit(max_monetary))
+    return rows.select(
         "customer_unique_id", "customer_city", "customer_state", "recency_days", "frequency",
         F.col("monetary").cast("double").alias("monetary"), "segment_group", "rfm_score")
 

@@ -60,6 +60,26 @@ def sliced_measures(summary: DataFrame, years: Sequence[int] | None = None) -> D
     return executive_measures(rows, by=["year"]).orderBy("year")
 
 
+def segment_items(wh: Warehouse, segments: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Delivered items of the customers whose segment group is among ``groups``.
+
+    A left-semi join against the selected customers (matched on person, city
+    and state, NULLs matching NULLs) keeps the items without duplicating them.
+    """
+    chosen = segments.where(F.col("segment_group").isin(*groups)).select(*RFM_GRAIN)
+    items = delivered_items(wh)
+    cond = [items[k].eqNullSafe(chosen[k]) for k in RFM_GRAIN]
+    return items.join(chosen, cond, "left_semi")
+
+
+def sliced_measures_by_segment(wh: Warehouse, segments: DataFrame, groups: Sequence[str],
+                               years: Sequence[int] | None = None) -> DataFrame:
+    """The executive measures per year for the customers of the selected segment groups."""
+    from .revenue import executive_summary
+    summary = executive_summary(wh, exact=True, items=segment_items(wh, segments, groups))
+    return sliced_measures(summary, years)
+
+
 def revenue_mom(trends: DataFrame) -> DataFrame:
     """(sum of revenue - sum of previous-month revenue) / the latter, as a fraction; 0 without a base."""
     g = trends.agg(F.sum("revenue").alias("cur"), F.sum("prev_month_revenue").alias("prev"))

@@ -15,11 +15,14 @@ from ..operators.joins import broadcast_if_small
 from .warehouse import Warehouse, calendar_months, delivered_items
 
 
-def monthly_facts(wh: Warehouse) -> DataFrame:
+def monthly_facts(wh: Warehouse, items: DataFrame | None = None) -> DataFrame:
     """Per purchase year and month of delivered items whose date key is in the calendar:
     distinct orders and persons, money sums, item counts and the review, late and
-    arrival tallies every monthly view derives from (all exact)."""
-    items = delivered_items(wh).join(calendar_months(wh), "purchase_date_key")
+    arrival tallies every monthly view derives from (all exact).
+
+    ``items`` replaces the delivered items, e.g. with a slice of them."""
+    base = delivered_items(wh) if items is None else items
+    items = base.join(calendar_months(wh), "purchase_date_key")
     return items.groupBy("year", "quarter", "month", "month_name").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_unique_id").alias("people"),
@@ -39,10 +42,21 @@ def _month_order() -> Window:
     return Window.orderBy("year", "month")
 
 
-def executive_summary(wh: Warehouse, exact: bool = False) -> DataFrame:
-    """Ten monthly business KPIs over delivered items."""
+def _months_back(df: DataFrame, value: str, months: int, calendar_aligned: bool):
+    """The value ``months`` rows back in month order, or, when ``calendar_aligned``,
+    the value of the calendar month that many months earlier (NULL if it has no row)."""
+    if not calendar_aligned:
+        return F.lag(value, months).over(_month_order())
+    idx = F.col("year") * 12 + F.col("month") - 1
+    # A RANGE frame over the month index reaches exactly one calendar month.
+    frame = Window.orderBy(idx).rangeBetween(-months, -months)
+    return F.first(value).over(frame)
+
+
+def executive_summary(wh: Warehouse, exact: bool = False, items: DataFrame | None = None) -> DataFrame:
+    """Ten monthly business KPIs over delivered items (or the given slice of them)."""
     out = keep if exact else as_double
-    m = monthly_facts(wh)
+    m = monthly_facts(wh, items)
     return m.select(
         "year", "quarter", "month", "month_name",
         F.col("orders").alias("total_orders"),
@@ -63,11 +77,14 @@ def _growth(cur, base):
     return rnd(pct(cur - base, base), 2)
 
 
-def revenue_trends(wh: Warehouse, exact: bool = False) -> DataFrame:
-    """Monthly delivered revenue with row-based MoM and YoY growth and a YTD running total."""
+def revenue_trends(wh: Warehouse, exact: bool = False, calendar_aligned: bool = False) -> DataFrame:
+    """Monthly delivered revenue with MoM and YoY growth and a YTD running total.
+
+    Previous-month and same-month-last-year values are taken one and twelve
+    rows back, so a month without sales shifts them; ``calendar_aligned=True``
+    takes the calendar months instead."""
     out = keep if exact else as_double
     m = monthly_facts(wh)
-    w = _month_order()
     ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     v = F.col("value_sum")
     base = m.select(
@@ -79,8 +96,8 @@ def revenue_trends(wh: Warehouse, exact: bool = False) -> DataFrame:
         v.alias("total_revenue"),
         rnd(mean_of(v, F.col("items")), 2).alias("avg_order_value"),
         rnd(mean_of(F.col("review_sum"), F.col("review_n")), 2).alias("avg_review_score"),
-        F.lag(v, 1).over(w).alias("prev_month_revenue"),
-        F.lag(v, 12).over(w).alias("same_month_prev_year_revenue"),
+        _months_back(m, "value_sum", 1, calendar_aligned).alias("prev_month_revenue"),
+        _months_back(m, "value_sum", 12, calendar_aligned).alias("same_month_prev_year_revenue"),
         F.sum(v).over(ytd).alias("ytd_revenue"),
     )
     return base.select(

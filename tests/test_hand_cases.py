@@ -115,6 +115,10 @@ def test_revenue_trends_lag_counts_rows(spark, workdir):
     rows = jobs.revenue_trends(spark, root).orderBy("month").collect()
     march = rows[-1]
     assert march["month"] == 3 and march["mom_growth_pct"] == 50.0 and march["ytd_revenue"] == 250.0
+    from martlens.plans.revenue import revenue_trends
+    from martlens.plans.warehouse import warehouse_for
+    aligned = revenue_trends(warehouse_for(spark, root), calendar_aligned=True).orderBy("month").collect()
+    assert aligned[-1]["prev_month_revenue"] is None and aligned[-1]["mom_growth_pct"] is None
 
 
 def test_payment_median_and_all_statuses(spark, workdir):
@@ -182,3 +186,19 @@ def test_shipping_ratios(spark, workdir):
                  [item("o1", 1, price="100.00", freight="10.00"), item("o2", 1, price="0.00", freight="5.00")])
     assert jobs.logistics_performance(spark, root).collect()[0]["shipping_cost_ratio_pct"] == 10.0
     assert jobs.executive_summary(spark, root).collect()[0]["shipping_cost_ratio"] == 13.04
+
+
+def test_segment_slice_adds_up(spark, odd):
+    from martlens.plans import customers, measures
+    from martlens.plans.warehouse import warehouse_for
+    wh = warehouse_for(spark, odd)
+    segs = customers.customer_segments(customers.rfm_segmentation(wh, exact=True))
+    groups = ["High Value", "Growth", "At Risk", "Low Priority"]
+    total = 0.0
+    for g in groups:
+        rows = measures.sliced_measures_by_segment(wh, segs, [g]).collect()
+        total += sum(r["total_orders"] for r in rows)
+    everyone = measures.sliced_measures_by_segment(wh, segs, groups).collect()
+    assert total >= sum(r["total_orders"] for r in everyone) > 0
+    whole = jobs.sliced_measures(spark, odd).collect()
+    assert [r["total_revenue"] for r in everyone] == [r["total_revenue"] for r in whole]

@@ -110,10 +110,13 @@ def dense_keys(df: DataFrame, key_col: str, identity: Sequence[str],
     the partitions before them. The counts are a small aggregate over the
     same exchange, broadcast back within one query.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in identity]
-    tagged = (df.repartition(n, *[F.col(c) for c in identity])
+    # Without an explicit count, adaptive execution may merge small hash
+    # partitions (a decision made from the map output sizes, so the same input
+    # is split the same way again).
+    spread = (df.repartition(num_partitions, *[F.col(c) for c in identity]) if num_partitions
+              else df.repartition(*[F.col(c) for c in identity]))
+    tagged = (spread
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)

@@ -334,6 +334,18 @@ def drill_down(spark: SparkSession, source_root: str) -> DataFrame:
                                operations.seller_scorecard(wh))
 
 
+def revenue_trends_calendar(spark: SparkSession, source_root: str) -> DataFrame:
+    return revenue.revenue_trends(_wh(spark, source_root), calendar_aligned=True)
+
+
+def segment_sliced_measures(spark: SparkSession, source_root: str) -> DataFrame:
+    return measures.measures_by_segment_group(_wh(spark, source_root), _segments(spark, source_root))
+
+
+def sales_overview_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    return explore.overview_as_rows(explore.sales_overview(_wh(spark, source_root)))
+
+
 # Approximate aggregates
 
 def payment_median_approx(spark: SparkSession, source_root: str) -> DataFrame:

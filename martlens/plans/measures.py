@@ -80,6 +80,17 @@ def sliced_measures_by_segment(wh: Warehouse, segments: DataFrame, groups: Seque
     return sliced_measures(summary, years)
 
 
+def measures_by_segment_group(wh: Warehouse, segments: DataFrame) -> DataFrame:
+    """The executive measures per segment group and year (one slice per group present)."""
+    groups = [g for g in SEGMENT_GROUPS]
+    parts = [sliced_measures_by_segment(wh, segments, [g]).select(F.lit(g).alias("segment_group"), "*")
+             for g in groups]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("segment_group", "year")
+
+
 def revenue_mom(trends: DataFrame) -> DataFrame:
     """(sum of revenue - sum of previous-month revenue) / the latter, as a fraction; 0 without a base."""
     g = trends.agg(F.sum("revenue").alias("cur"), F.sum("prev_month_revenue").alias("prev"))

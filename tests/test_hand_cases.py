@@ -202,3 +202,20 @@ def test_segment_slice_adds_up(spark, odd):
     assert total >= sum(r["total_orders"] for r in everyone) > 0
     whole = jobs.sliced_measures(spark, odd).collect()
     assert [r["total_revenue"] for r in everyone] == [r["total_revenue"] for r in whole]
+
+
+def test_added_queries_agree_with_their_bases(spark, odd):
+    trends = {(r["year"], r["month"]): r for r in jobs.revenue_trends(spark, odd).collect()}
+    aligned = jobs.revenue_trends_calendar(spark, odd).collect()
+    for r in aligned:
+        assert r["total_revenue"] == trends[(r["year"], r["month"])]["total_revenue"]
+    # With no month missing from the series, calendar and row lags agree.
+    assert [r["prev_month_revenue"] for r in aligned] == \
+        [trends[(r["year"], r["month"])]["prev_month_revenue"] for r in aligned]
+    per_group = jobs.segment_sliced_measures(spark, odd).collect()
+    whole = {r["year"]: r for r in jobs.sliced_measures(spark, odd).collect()}
+    for year, row in whole.items():
+        total = sum(r["total_revenue"] for r in per_group if r["year"] == year)
+        assert abs(total - row["total_revenue"]) < 1e-6
+    rows = {r["metric"]: r["value"] for r in jobs.sales_overview_rows(spark, odd).collect()}
+    assert rows["total_orders"] == jobs.sales_overview(spark, odd).first()["total_orders"]

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) that recomputes queries independently of the Spark code.
+"""Independent check SQL (DuckDB dialect) that recomputes queries apart from the Spark code.
 
 Each statement reads the raw tables under their own names (``raw_orders``,
 ``raw_order_items``, ...). Rounding "half away from zero" is done in integer
-arithmetic on cents and counts, so the reference does not depend on how an
+arithmetic on cents and counts, so the check does not depend on how an
 engine rounds a binary double. Only queries whose every output column is
 fixed by the data get a statement here (no open surrogate keys).
 """

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference result."""
+"""Helpers that compare a Spark result with the result of DuckDB check SQL."""
 
 from __future__ import annotations
 

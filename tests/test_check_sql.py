@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Each query with check SQL gives the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from .compare import duckdb_result, mismatches, rows_of
 
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_check_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     result = getattr(jobs, name)(spark, root)
     cols = result.columns

@@ -14,7 +14,7 @@ from martlens.sources.raw import RAW_TABLES, raw_schema, table_path
 
 from .compare import duckdb_result, mismatches, rows_of
 
-# Reference rows of each dimension without its surrogate key.
+# DuckDB rows of each dimension without its surrogate key.
 DIMENSION_SQL = {
     "dim_customer": """
         SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS customer_zip_code,
@@ -42,7 +42,7 @@ KEYS = {"dim_customer": "customer_key", "dim_seller": "seller_key", "dim_product
         "dim_geography": "geo_key"}
 
 
-def _reference(root, body):
+def _duckdb_rows(root, body):
     from martlens.plans.oracle import SALES_ITEMS_SQL
     return duckdb_result(root, f"WITH {SALES_ITEMS_SQL} {body}")
 
@@ -54,7 +54,7 @@ def test_dimension_rows_and_dense_keys(spark, odd, name):
     keys = sorted(r[0] for r in df.select(key).collect())
     assert keys == list(range(1, len(keys) + 1))
     cols = [c for c in df.columns if c != key]
-    bad = mismatches(rows_of(df.toPandas(), cols), rows_of(_reference(odd, DIMENSION_SQL[name]), cols))
+    bad = mismatches(rows_of(df.toPandas(), cols), rows_of(_duckdb_rows(odd, DIMENSION_SQL[name]), cols))
     assert not bad, bad[:3]
 
 
@@ -64,7 +64,7 @@ def test_fact_rows_match_sales_items(spark, odd):
     assert keys == list(range(1, len(keys) + 1))
     cols = ["order_id", "order_item_id", "price", "total_order_value", "review_score", "order_status_raw",
             "delivery_days_actual", "is_late_delivery"]
-    ref = _reference(odd, "SELECT * FROM fi")
+    ref = _duckdb_rows(odd, "SELECT * FROM fi")
     bad = mismatches(rows_of(fo.toPandas(), cols), rows_of(ref, cols))
     assert not bad, bad[:3]
 
@@ -72,7 +72,7 @@ def test_fact_rows_match_sales_items(spark, odd):
 def test_fact_payments_rows(spark, odd):
     fp = jobs.fact_payments(spark, odd).join(jobs.dim_payment_type(spark, odd), "payment_type_key")
     cols = ["order_id", "purchase_date_key", "payment_type", "payment_installments", "payment_value"]
-    ref = _reference(odd, "SELECT * FROM pay")
+    ref = _duckdb_rows(odd, "SELECT * FROM pay")
     bad = mismatches(rows_of(fp.toPandas(), cols), rows_of(ref, cols))
     assert not bad, bad[:3]
 

@@ -570,8 +570,8 @@ SELECT count(*) FILTER (WHERE cum * 100 <= total * 80) AS categories_in_cut, cou
        coalesce({rdiv('100 * count(*) FILTER (WHERE cum * 100 <= total * 80)', 'count(*)', 1)}, 0)
          AS share_pct FROM w""")
 
-SELLER_SCORECARD_SQL = _with(f""",
-g AS (SELECT seller_id, seller_city, seller_state, count(DISTINCT order_id) AS total_orders,
+SELLER_SCORECARD_BODY = f"""
+WITH g AS (SELECT seller_id, seller_city, seller_state, count(DISTINCT order_id) AS total_orders,
              count(DISTINCT customer_unique_id) AS unique_customers, sum(total_order_value) AS rev,
              count(*) AS items, {rdiv('sum(review_score)', 'count(review_score)', 2)} AS avg_review_score,
              count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
@@ -594,7 +594,9 @@ SELECT seller_id, seller_city, seller_state, total_orders, unique_customers,
             WHEN 4 * revenue_score + 3 * review_score_rank + 3 * otd_score >= 30 THEN 'Silver'
             WHEN 4 * revenue_score + 3 * review_score_rank + 3 * otd_score >= 20 THEN 'Bronze'
             ELSE 'Needs Improvement' END AS seller_tier
-FROM t""")
+FROM t"""
+
+SELLER_SCORECARD_SQL = _with(f", sc AS ({SELLER_SCORECARD_BODY}) SELECT * FROM sc")
 
 CATEGORY_PERFORMANCE_SQL = _with(f""",
 q AS (SELECT category_name_en AS category, year(purchase_timestamp) AS y, quarter(purchase_timestamp) AS qn,
@@ -746,6 +748,41 @@ def _check_constraints() -> str:
 CHECK_CONSTRAINTS_SQL = _with(_check_constraints())
 
 
+def _drill(path: str, levels: list[str]) -> str:
+    n = len(levels)
+    names = [f"l{i + 1}" for i in range(n)]
+    rolled = ", ".join(names)
+    depth = f"({n} - bit_count(grouping({rolled})))"
+    cols = []
+    for i in range(4):
+        if i < n:
+            cols.append(f"CASE WHEN {depth} > {i} THEN CAST({names[i]} AS VARCHAR) END AS level{i + 1}")
+        else:
+            cols.append(f"CAST(NULL AS VARCHAR) AS level{i + 1}")
+    select = ", ".join(f"{lv} AS {nm}" for lv, nm in zip(levels, names))
+    return (f"SELECT '{path}' AS path, CAST({depth} AS INTEGER) AS depth, {', '.join(cols)}, "
+            f"CAST(sum(total_order_value) AS DOUBLE) AS total_value, count(DISTINCT order_id) AS orders, "
+            f"count(DISTINCT customer_unique_id) AS people "
+            f"FROM (SELECT {select}, order_id, customer_unique_id, total_order_value FROM x) "
+            f"GROUP BY ROLLUP ({rolled})")
+
+
+DRILL_DOWN_SQL = _with(SEGMENTS_CTES + f""", sc AS ({SELLER_SCORECARD_BODY}),
+x AS (SELECT d.*, seg.customer_segment, sc.seller_tier FROM d
+      LEFT JOIN seg ON d.customer_unique_id IS NOT DISTINCT FROM seg.customer_unique_id
+                   AND d.customer_city IS NOT DISTINCT FROM seg.customer_city
+                   AND d.customer_state IS NOT DISTINCT FROM seg.customer_state
+      LEFT JOIN sc ON d.seller_id = sc.seller_id)
+""" + "\nUNION ALL\n".join([
+    _drill("date", ["year(purchase_timestamp)", "quarter(purchase_timestamp)", "month(purchase_timestamp)",
+                    "day(purchase_timestamp)"]),
+    _drill("geo", ["customer_state", "customer_city", "customer_zip_code"]),
+    _drill("product", ["category_name_en", "product_id"]),
+    _drill("segment", ["customer_segment", "customer_unique_id"]),
+    _drill("seller", ["seller_tier", "seller_id"]),
+]))
+
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -803,4 +840,5 @@ ORACLE_SQL: dict[str, str] = {
     "stage_raw_sources": STAGE_RAW_SOURCES_SQL,
     "table_profile": TABLE_PROFILE_SQL,
     "check_constraints": CHECK_CONSTRAINTS_SQL,
+    "drill_down": DRILL_DOWN_SQL,
 }

@@ -783,6 +783,70 @@ x AS (SELECT d.*, seg.customer_segment, sc.seller_tier FROM d
 ]))
 
 
+FACT_DATE_KEYS_SQL = f"""
+fk AS (SELECT i.order_id, {_key('lc.pt')} AS k1, {_key('lc.dt')} AS k2, {_key('lc.et')} AS k3
+       FROM s_order_items i JOIN lc ON i.order_id = lc.order_id JOIN dc ON lc.customer_id = dc.customer_id
+       JOIN dp ON i.product_id = dp.product_id JOIN ds ON i.seller_id = ds.seller_id
+       JOIN st ON lc.order_status = st.order_status)
+"""
+
+
+def _outside(col: str) -> str:
+    return f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT date_key FROM cal))"
+
+
+WAREHOUSE_COUNTS_CTES = f""", {GEO_CTE}, {FACT_DATE_KEYS_SQL},
+counts AS (
+  SELECT 'dim_date' AS table_name, (SELECT count(*) FROM cal) AS row_count, 0 AS orphan_keys
+  UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dc), 0
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM s_products), 0
+  UNION ALL SELECT 'dim_seller', (SELECT count(*) FROM s_sellers), 0
+  UNION ALL SELECT 'dim_geography', (SELECT count(*) FROM geo), 0
+  UNION ALL SELECT 'dim_payment_type',
+                   (SELECT count(DISTINCT payment_type) FROM s_payments WHERE payment_type IS NOT NULL), 0
+  UNION ALL SELECT 'dim_order_status', (SELECT count(*) FROM st), 0
+  UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fk),
+                   (SELECT {_outside('k1')} + {_outside('k2')} + {_outside('k3')} FROM fk)
+  UNION ALL SELECT 'fact_payments', (SELECT count(*) FROM pay),
+                   (SELECT {_outside('purchase_date_key')} FROM pay))
+"""
+
+BUILD_WAREHOUSE_SQL = _with(WAREHOUSE_COUNTS_CTES + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CAST(orphan_keys AS BIGINT) AS orphan_keys
+FROM counts""")
+
+LOAD_SUMMARY_SQL = _with(WAREHOUSE_COUNTS_CTES + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM counts""")
+
+CURRENT_ORDERS_CTE = """
+co AS (SELECT * EXCLUDE (rn) FROM (
+         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+           greatest(order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+                    order_delivered_customer_date) DESC NULLS LAST,
+           (order_purchase_timestamp IS NOT NULL)::INT + (order_approved_at IS NOT NULL)::INT
+             + (order_delivered_carrier_date IS NOT NULL)::INT
+             + (order_delivered_customer_date IS NOT NULL)::INT DESC,
+           order_status DESC NULLS LAST, customer_id DESC NULLS LAST,
+           order_purchase_timestamp DESC NULLS LAST, order_approved_at DESC NULLS LAST,
+           order_delivered_carrier_date DESC NULLS LAST, order_delivered_customer_date DESC NULLS LAST,
+           order_estimated_delivery_date DESC NULLS LAST) AS rn
+         FROM s_orders WHERE order_id IS NOT NULL) WHERE rn = 1)
+"""
+
+ORDERS_STREAM_UPSERT_SQL = _with(", " + CURRENT_ORDERS_CTE + "SELECT * FROM co")
+
+REVIEW_STREAM_LATEST_SQL = LATEST_REVIEW_SQL
+
+DAILY_SALES_STREAM_SQL = _with(", " + CURRENT_ORDERS_CTE + f""",
+it AS (SELECT DISTINCT order_id, order_item_id, price, freight_value FROM s_order_items
+       WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL)
+SELECT CAST({_ts('co.order_purchase_timestamp')} AS DATE) AS purchase_date,
+       count(DISTINCT it.order_id) AS orders, count(*) AS items,
+       CAST(sum(it.price + it.freight_value) AS DECIMAL(22,2)) AS revenue
+FROM it JOIN co ON it.order_id = co.order_id WHERE co.order_status = 'delivered'
+GROUP BY 1""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -841,4 +905,9 @@ ORACLE_SQL: dict[str, str] = {
     "table_profile": TABLE_PROFILE_SQL,
     "check_constraints": CHECK_CONSTRAINTS_SQL,
     "drill_down": DRILL_DOWN_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "load_summary": LOAD_SUMMARY_SQL,
+    "orders_stream_upsert": ORDERS_STREAM_UPSERT_SQL,
+    "review_stream_latest": REVIEW_STREAM_LATEST_SQL,
+    "daily_sales_stream": DAILY_SALES_STREAM_SQL,
 }

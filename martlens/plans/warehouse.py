@@ -185,6 +185,7 @@ def publish(spark: SparkSession, wh: Warehouse) -> None:
 
 
 _SESSION_BUILDS: dict[tuple[str, str], Warehouse] = {}
+_SESSION_LOCK = threading.Lock()
 
 
 def _source_key(root: str) -> str:
@@ -200,11 +201,12 @@ def warehouse_for(spark: SparkSession, source_root: str,
     """
     params = params or WarehouseParams()
     key = (spark.sparkContext.applicationId, _source_key(source_root) + repr(params))
-    wh = _SESSION_BUILDS.get(key)
-    if wh is None:
-        wh = materialize_build(spark, load_staging(spark, source_root),
-                               scratch_path(spark, "warehouse"), params)
-        _SESSION_BUILDS[key] = wh
+    with _SESSION_LOCK:
+        wh = _SESSION_BUILDS.get(key)
+        if wh is None:
+            wh = materialize_build(spark, load_staging(spark, source_root),
+                                   scratch_path(spark, "warehouse"), params)
+            _SESSION_BUILDS[key] = wh
     return wh
 
 

@@ -22,19 +22,35 @@ TOP_STATES = 10
 SEGMENT_GROUPS = ("High Value", "At Risk", "Growth", "Low Priority")
 
 
+Filters = dict[str, Sequence] | None
+
+
+def apply_filters(df: DataFrame, filters: Filters) -> DataFrame:
+    """Keep rows whose columns take one of the selected values, as a slicer does.
+
+    A filter on a column the rows do not have is rejected rather than ignored,
+    so a selection can never silently leave a visual unfiltered.
+    """
+    for col, values in (filters or {}).items():
+        if col not in df.columns:
+            raise ValueError(f"cannot filter on {col!r}: rows have {df.columns}")
+        df = df.where(F.col(col).isin(*list(values)))
+    return df
+
+
 def _plain_mean(c: str) -> Column:
     """Mean of a column's values, NULLs skipped, exact over decimals."""
     return mean_of(F.sum(c), F.count(c))
 
 
-def executive_measures(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def executive_measures(summary: DataFrame, by: Sequence[str] = (), filters: Filters = None) -> DataFrame:
     """The six executive measures over executive-summary rows (optionally per ``by``).
 
     Total Revenue, Total Orders and Unique Customers sum the monthly values;
     Avg Review Score and OTD Rate Overall are plain means of the monthly
     values; Avg Order Value is revenue over orders, 0 when there are none.
     """
-    g = summary.groupBy(*by).agg(
+    g = apply_filters(summary, filters).groupBy(*by).agg(
         F.sum("net_revenue").alias("total_revenue"),
         F.sum("total_orders").alias("total_orders"),
         F.sum("unique_customers").alias("unique_customers"),
@@ -91,22 +107,24 @@ def measures_by_segment_group(wh: Warehouse, segments: DataFrame) -> DataFrame:
     return out.orderBy("segment_group", "year")
 
 
-def revenue_mom(trends: DataFrame) -> DataFrame:
+def revenue_mom(trends: DataFrame, by: Sequence[str] = (), filters: Filters = None) -> DataFrame:
     """(sum of revenue - sum of previous-month revenue) / the latter, as a fraction; 0 without a base."""
-    g = trends.agg(F.sum("revenue").alias("cur"), F.sum("prev_month_revenue").alias("prev"))
-    return g.select(as_double(F.coalesce(ratio(F.col("cur") - F.col("prev"), F.col("prev")), F.lit(0)))
-                    .alias("revenue_mom"))
+    g = apply_filters(trends, filters).groupBy(*by).agg(
+        F.sum("revenue").alias("cur"), F.sum("prev_month_revenue").alias("prev"))
+    return g.select(*by, as_double(F.coalesce(ratio(F.col("cur") - F.col("prev"), F.col("prev")),
+                                              F.lit(0))).alias("revenue_mom"))
 
 
-def ytd_revenue(trends: DataFrame) -> DataFrame:
-    """Sum of the monthly year-to-date totals per calendar month number."""
-    return trends.groupBy("month").agg(as_double(F.sum("ytd_revenue")).alias("ytd_revenue")) \
-        .orderBy("month")
+def ytd_revenue(trends: DataFrame, by: Sequence[str] = ("month",), filters: Filters = None) -> DataFrame:
+    """Sum of the monthly year-to-date totals, per calendar month number by default."""
+    out = apply_filters(trends, filters).groupBy(*by) \
+        .agg(as_double(F.sum("ytd_revenue")).alias("ytd_revenue"))
+    return out.orderBy(*by) if by else out
 
 
-def state_revenue(wh: Warehouse, top: int = TOP_STATES) -> DataFrame:
+def state_revenue(wh: Warehouse, top: int = TOP_STATES, filters: Filters = None) -> DataFrame:
     """Delivered value of the ``top`` customer states with the highest value, ranked."""
-    g = delivered_items(wh).groupBy("customer_state").agg(
+    g = apply_filters(delivered_items(wh), filters).groupBy("customer_state").agg(
         F.sum("total_order_value").alias("state_revenue"))
     order = [F.col("state_revenue").desc(), F.col("customer_state").asc_nulls_last()]
     best = g.orderBy(*order).limit(top)
@@ -115,29 +133,31 @@ def state_revenue(wh: Warehouse, top: int = TOP_STATES) -> DataFrame:
                        "customer_state", as_double(F.col("state_revenue")).alias("state_revenue"))
 
 
-def segment_counts(segments: DataFrame) -> DataFrame:
-    """Customer counts of the four segment groups, in one row."""
+def segment_counts(segments: DataFrame, by: Sequence[str] = (), filters: Filters = None) -> DataFrame:
+    """Customer counts of the four segment groups, in one row (per ``by`` group)."""
     names = ["high_value_count", "at_risk_count", "growth_count", "low_priority_count"]
-    return segments.agg(*[count_true(F.col("segment_group") == grp).alias(name)
-                          for grp, name in zip(SEGMENT_GROUPS, names)])
+    return apply_filters(segments, filters).groupBy(*by).agg(
+        *[count_true(F.col("segment_group") == grp).alias(name) for grp, name in zip(SEGMENT_GROUPS, names)])
 
 
-def geo_measures(geo: DataFrame) -> DataFrame:
+def geo_measures(geo: DataFrame, by: Sequence[str] = (), filters: Filters = None) -> DataFrame:
     """Plain means of delivery days and late percentage over geography rows, and the on-time rate."""
-    g = geo.agg(_plain_mean("avg_delivery_days").alias("d"), _plain_mean("late_delivery_pct").alias("l"))
-    return g.select(as_double(F.col("d")).alias("avg_delivery_days"),
+    g = apply_filters(geo, filters).groupBy(*by).agg(
+        _plain_mean("avg_delivery_days").alias("d"), _plain_mean("late_delivery_pct").alias("l"))
+    return g.select(*by, as_double(F.col("d")).alias("avg_delivery_days"),
                     as_double(F.col("l")).alias("avg_late_delivery_pct"),
                     as_double(F.lit(100) - F.col("l")).alias("otd_rate_geo"))
 
 
-def best_month_revenue(trends: DataFrame) -> DataFrame:
-    """The largest monthly item revenue."""
-    return trends.agg(as_double(F.max("revenue")).alias("best_month_revenue"))
+def best_month_revenue(trends: DataFrame, by: Sequence[str] = (), filters: Filters = None) -> DataFrame:
+    """The largest monthly item revenue (per ``by`` group)."""
+    return apply_filters(trends, filters).groupBy(*by) \
+        .agg(as_double(F.max("revenue")).alias("best_month_revenue"))
 
 
-def latest_mom_growth(revenue_trends: DataFrame) -> DataFrame:
-    """MoM growth of the latest month present and whether it is non-negative."""
-    latest = revenue_trends.agg(F.max_by(F.struct("year", "month", "mom_growth_pct"),
+def latest_mom_growth(revenue_trends: DataFrame, filters: Filters = None) -> DataFrame:
+    """MoM growth of the latest month present (among the selected rows) and whether it is non-negative."""
+    latest = apply_filters(revenue_trends, filters).agg(F.max_by(F.struct("year", "month", "mom_growth_pct"),
                                          F.struct("year", "month")).alias("r"))
     g = F.col("r.mom_growth_pct")
     return latest.where(F.col("r").isNotNull()).select(

@@ -219,3 +219,19 @@ def test_added_queries_agree_with_their_bases(spark, odd):
         assert abs(total - row["total_revenue"]) < 1e-6
     rows = {r["metric"]: r["value"] for r in jobs.sales_overview_rows(spark, odd).collect()}
     assert rows["total_orders"] == jobs.sales_overview(spark, odd).first()["total_orders"]
+
+
+def test_measure_filters_and_grouping(spark, odd):
+    import pytest
+    from martlens.plans import measures, revenue
+    from martlens.plans.warehouse import warehouse_for
+    wh = warehouse_for(spark, odd)
+    summary = revenue.executive_summary(wh, exact=True)
+    per_year = {r["year"]: r for r in measures.executive_measures(summary, by=["year"]).collect()}
+    one = measures.executive_measures(summary, filters={"year": [2017]}).collect()[0]
+    assert one["total_revenue"] == per_year[2017]["total_revenue"]
+    with pytest.raises(ValueError):
+        measures.executive_measures(summary, filters={"segment_group": ["Growth"]})
+    trends = revenue.monthly_trends(wh, exact=True)
+    total = measures.ytd_revenue(trends, by=()).collect()[0]["ytd_revenue"]
+    assert abs(total - sum(r["ytd_revenue"] for r in measures.ytd_revenue(trends).collect())) < 1e-6

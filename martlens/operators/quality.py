@@ -1,8 +1,9 @@
 """Data quality profiles: table profiles, null counts, declared-rule violations, orphan keys.
 
-Every check is one or two aggregations per table: a duplicate count is a
-``groupBy`` over all columns (combined map-side, so many copies of one row
-never meet in a single task as raw rows), and orphan checks are anti-joins.
+Every check is one or two aggregations per table: a duplicate count shuffles
+row hashes and then groups only candidate rows by all their columns (combined
+map-side, so many copies of one row never meet in a single task as raw rows),
+and orphan checks are anti-joins.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.exprs import as_double, pct, rnd
+from .joins import broadcast_if_small
 
 PROFILE_SCHEMA = ("table_name string, row_count bigint, column_count int, duplicate_rows bigint, "
                   "null_pct double, status string, missing_columns array<string>")
@@ -31,24 +33,48 @@ def _null_cells(columns: Sequence[str]):
     return total
 
 
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """One row: the number of rows beyond the first in each group of rows equal in
+    all columns (NULLs equal).
+
+    Only two hashes per row are shuffled to find candidate groups; the rows of
+    candidate groups (usually few) are then grouped by all their columns, so a
+    hash collision can never be counted as a duplicate and wide text columns
+    are shuffled only for rows that may be repeated.
+    """
+    cols = [F.col(c) for c in df.columns]
+    hashed = df.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    candidates = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")) \
+        .where(F.col("_c") > 1).select("_h1", "_h2")
+    # Candidate groups are usually few and are then broadcast (size measured);
+    # otherwise adaptive execution splits a hot group in the semi-join.
+    suspects = hashed.join(broadcast_if_small(candidates), ["_h1", "_h2"], "left_semi") \
+        .drop("_h1", "_h2")
+    groups = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
+                      .alias("duplicate_rows"))
+
+
 def table_profile(df: DataFrame, name: str, required_cols: Sequence[str] | None = None) -> DataFrame:
     """One row: rows, columns, repeated rows beyond the first, null cells as % of all
     cells (0 for an empty table), PASS/FAIL on required columns and the missing ones.
 
-    Duplicates and null cells come from one aggregation: rows are grouped by
-    all their columns (NULLs equal), and each group contributes its size, its
-    copies beyond the first and its null cells times its size.
+    Row and null-cell counts are one map-side aggregation; repeated rows come
+    from :func:`duplicate_rows`.
     """
     cols = df.columns
     required = list(required_cols or [])
     missing = [c for c in required if c not in cols]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    totals = groups.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate_rows"),
-        F.coalesce(F.sum(_null_cells(cols) * F.col("_copies")), F.lit(0)).alias("_nulls"))
+    totals = df.agg(F.count(F.lit(1)).alias("row_count"),
+                    F.coalesce(F.sum(_null_cells(cols)), F.lit(0)).alias("_nulls"))
+    merged = totals.select("row_count", "_nulls", F.lit(0).cast("bigint").alias("duplicate_rows")) \
+        .unionByName(duplicate_rows(df).select(F.lit(0).cast("bigint").alias("row_count"),
+                                               F.lit(0).cast("bigint").alias("_nulls"),
+                                               "duplicate_rows")) \
+        .agg(F.sum("row_count").alias("row_count"), F.sum("_nulls").alias("_nulls"),
+             F.sum("duplicate_rows").alias("duplicate_rows"))
     cells = F.col("row_count") * F.lit(len(cols))
-    return totals.select(
+    return merged.select(
         F.lit(name).alias("table_name"),
         F.col("row_count").cast("bigint").alias("row_count"),
         F.lit(len(cols)).cast("int").alias("column_count"),

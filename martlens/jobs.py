@@ -52,22 +52,26 @@ def sanitize_cells(spark: SparkSession, source_root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, source_root: str) -> DataFrame:
     """Rows, columns, repeated rows, share of NULL cells and required-column check of each staged table."""
-    return loading.table_profiles(load_staging(spark, source_root))
+    return loading.table_profiles(load_staging(spark, source_root),
+                                  work_root=scratch_path(spark, "profiles"))
 
 
 def null_profile(spark: SparkSession, source_root: str) -> DataFrame:
     """NULL count of every column of every staged table."""
-    return loading.null_profiles(load_staging(spark, source_root))
+    return loading.null_profiles(load_staging(spark, source_root),
+                                 work_root=scratch_path(spark, "null-profiles"))
 
 
 def check_constraints(spark: SparkSession, source_root: str) -> DataFrame:
     """Violations of the declared key, not-null and length rules on the staged tables."""
-    return loading.check_constraints(load_staging(spark, source_root))
+    return loading.check_constraints(load_staging(spark, source_root),
+                                     work_root=scratch_path(spark, "constraints"))
 
 
 def check_foreign_keys(spark: SparkSession, source_root: str) -> DataFrame:
     """Orphan references on the links the warehouse build joins on."""
-    return loading.check_foreign_keys(load_staging(spark, source_root))
+    return loading.check_foreign_keys(load_staging(spark, source_root),
+                                      work_root=scratch_path(spark, "foreign-keys"))
 
 
 # Warehouse build

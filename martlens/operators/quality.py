@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.exprs import as_double, pct, rnd
-from .joins import broadcast_if_small
 
 PROFILE_SCHEMA = ("table_name string, row_count bigint, column_count int, duplicate_rows bigint, "
                   "null_pct double, status string, missing_columns array<string>")
@@ -46,10 +45,10 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     hashed = df.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
     candidates = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")) \
         .where(F.col("_c") > 1).select("_h1", "_h2")
-    # Candidate groups are usually few and are then broadcast (size measured);
-    # otherwise adaptive execution splits a hot group in the semi-join.
-    suspects = hashed.join(broadcast_if_small(candidates), ["_h1", "_h2"], "left_semi") \
-        .drop("_h1", "_h2")
+    # Candidate groups are usually few: adaptive execution sees their measured
+    # size after the hash aggregation and broadcasts them; when they are many,
+    # it keeps a shuffle join and splits a hot group.
+    suspects = hashed.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
     groups = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
                       .alias("duplicate_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import (Rule, check_rules, null_profile, orphan_counts, table_profile,
                                  union_all)
 from ..sources.raw import RAW_TABLES
-from ..sources.sinks import write_table
+from ..sources.sinks import write_table, write_tables_concurrently
 from ..sources.staging import Staging, load_staging
 from . import warehouse as whm
 
@@ -86,34 +86,44 @@ def declared_rules(staging: Staging) -> list[Rule]:
     return rules
 
 
-def check_constraints(staging: Staging) -> DataFrame:
+def _gathered(parts: dict[str, DataFrame], root: str | None) -> DataFrame:
+    """Union of the parts; with a ``root``, each part is first computed by its own
+    concurrent job and written there."""
+    if root is None:
+        return union_all(list(parts.values()))
+    return union_all(list(write_tables_concurrently(parts, root).values()))
+
+
+def check_constraints(staging: Staging, work_root: str | None = None) -> DataFrame:
     """Violations of the declared unique, not-null and length rules on staged tables."""
-    return check_rules(staging.tables, declared_rules(staging))
+    rules = declared_rules(staging)
+    parts = {t: check_rules(staging.tables, [r for r in rules if r.table == t])
+             for t in dict.fromkeys(r.table for r in rules)}
+    return _gathered(parts, work_root)
 
 
-def check_foreign_keys(staging: Staging) -> DataFrame:
+def check_foreign_keys(staging: Staging, work_root: str | None = None) -> DataFrame:
     """Orphan references on the six links the warehouse build joins on."""
-    parts = [orphan_counts(staging[c], cc, staging[p], pc, f"{c}.{cc}", f"{p}.{pc}")
-             for c, cc, p, pc in SOURCE_LINKS if c in staging.tables and p in staging.tables]
-    return union_all(parts)
+    parts = {f"{c}.{cc}": orphan_counts(staging[c], cc, staging[p], pc, f"{c}.{cc}", f"{p}.{pc}")
+             for c, cc, p, pc in SOURCE_LINKS if c in staging.tables and p in staging.tables}
+    return _gathered(parts, work_root)
 
 
 def required_columns(table: str, df: DataFrame) -> tuple[str, ...]:
     return REQUIRED_COLUMNS.get(table, (df.columns[0],))
 
 
-def table_profiles(staging: Staging, required: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+def table_profiles(staging: Staging, required: dict[str, tuple[str, ...]] | None = None,
+                   work_root: str | None = None) -> DataFrame:
     """Load profile of every staged table, with PASS/FAIL on its required columns."""
-    parts = []
-    for name, df in staging.tables.items():
-        cols = (required or {}).get(name) or required_columns(name, df)
-        parts.append(table_profile(df, name, cols))
-    return union_all(parts)
+    parts = {name: table_profile(df, name, (required or {}).get(name) or required_columns(name, df))
+             for name, df in staging.tables.items()}
+    return _gathered(parts, work_root)
 
 
-def null_profiles(staging: Staging) -> DataFrame:
+def null_profiles(staging: Staging, work_root: str | None = None) -> DataFrame:
     """Null count of every column of every staged table."""
-    return union_all([null_profile(df, name) for name, df in staging.tables.items()])
+    return _gathered({name: null_profile(df, name) for name, df in staging.tables.items()}, work_root)
 
 
 def stage_raw_sources(spark: SparkSession, source_root: str, staging_root: str) -> DataFrame:
@@ -122,13 +132,10 @@ def stage_raw_sources(spark: SparkSession, source_root: str, staging_root: str)
     staging = load_staging(spark, source_root)
     for name in staging.missing:
         log.warning("source table %s is missing; loading the others", name)
-    parts = []
-    for name, df in staging.tables.items():
-        path = f"{staging_root.rstrip('/')}/{name}"
-        written = write_table(df, path)
-        parts.append(table_profile(written, name).drop("missing_columns")
-                     .withColumn("status", F.lit("PASS")))
-    return union_all(parts)
+    written = write_tables_concurrently(staging.tables, staging_root)
+    parts = {name: table_profile(df, name).drop("missing_columns").withColumn("status", F.lit("PASS"))
+             for name, df in written.items()}
+    return _gathered(parts, f"{staging_root.rstrip('/')}/_profiles")
 
 
 FACT_KEY_LINKS = {

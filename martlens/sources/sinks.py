@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,21 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def write_tables_concurrently(parts: dict[str, DataFrame], root: str,
+                              parallelism: int = 8) -> dict[str, DataFrame]:
+    """Write each DataFrame to ``root/<name>`` with several Spark jobs at a time and
+    return them read back.
+
+    Used for many small, independent results (one profile row per table): run
+    as one union they would wait on each other stage by stage.
+    """
+    def run(name: str):
+        return name, write_table(parts[name], f"{root.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(run, list(parts)))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

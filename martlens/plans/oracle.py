@@ -847,6 +847,33 @@ FROM it JOIN co ON it.order_id = co.order_id WHERE co.order_status = 'delivered'
 GROUP BY 1""")
 
 
+REVENUE_TRENDS_CALENDAR_SQL = _with(f""", {MONTHLY_SQL},
+mi AS (SELECT *, year * 12 + month - 1 AS idx FROM m),
+g AS (SELECT a.*, b.value_sum AS prev, c.value_sum AS prev12,
+             sum(a.value_sum) OVER (PARTITION BY a.year ORDER BY a.month
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd
+      FROM mi a LEFT JOIN mi b ON b.idx = a.idx - 1 LEFT JOIN mi c ON c.idx = a.idx - 12)
+SELECT year, quarter, month, month_name, orders AS total_orders, people AS unique_customers,
+       CAST(price_sum AS DOUBLE) AS gross_revenue, CAST(ship_sum AS DOUBLE) AS total_shipping_cost,
+       CAST(value_sum AS DOUBLE) AS total_revenue,
+       {rdiv(cents('value_sum'), '100 * items', 2)} AS avg_order_value,
+       {rdiv('rev_sum', 'rev_n', 2)} AS avg_review_score,
+       CAST(prev AS DOUBLE) AS prev_month_revenue,
+       {rdiv('100 * (' + cents('value_sum') + ' - ' + cents('prev') + ')', cents('prev'), 2)} AS mom_growth_pct,
+       CAST(prev12 AS DOUBLE) AS same_month_prev_year_revenue,
+       {rdiv('100 * (' + cents('value_sum') + ' - ' + cents('prev12') + ')', cents('prev12'), 2)} AS yoy_growth_pct,
+       CAST(ytd AS DOUBLE) AS ytd_revenue
+FROM g""")
+
+SALES_OVERVIEW_ROWS_SQL = f"""
+WITH o AS ({SALES_OVERVIEW_SQL})
+SELECT metric, CAST(value AS DOUBLE) AS value FROM (
+  UNPIVOT (SELECT CAST(total_orders AS DOUBLE) AS total_orders, CAST(total_customers AS DOUBLE) AS total_customers,
+                  gross_revenue, avg_order_value, avg_review_score, avg_delivery_days,
+                  CAST(late_deliveries AS DOUBLE) AS late_deliveries FROM o)
+  ON COLUMNS(*) INTO NAME metric VALUE value)"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -910,4 +937,6 @@ ORACLE_SQL: dict[str, str] = {
     "orders_stream_upsert": ORDERS_STREAM_UPSERT_SQL,
     "review_stream_latest": REVIEW_STREAM_LATEST_SQL,
     "daily_sales_stream": DAILY_SALES_STREAM_SQL,
+    "revenue_trends_calendar": REVENUE_TRENDS_CALENDAR_SQL,
+    "sales_overview_rows": SALES_OVERVIEW_ROWS_SQL,
 }

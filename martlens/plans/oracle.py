@@ -874,6 +874,27 @@ SELECT metric, CAST(value AS DOUBLE) AS value FROM (
   ON COLUMNS(*) INTO NAME metric VALUE value)"""
 
 
+SEGMENT_SLICED_MEASURES_SQL = _with(SEGMENTS_CTES + f""",
+ddg AS (SELECT dd.*, seg.segment_group FROM dd JOIN seg
+          ON dd.customer_unique_id IS NOT DISTINCT FROM seg.customer_unique_id
+         AND dd.customer_city IS NOT DISTINCT FROM seg.customer_city
+         AND dd.customer_state IS NOT DISTINCT FROM seg.customer_state),
+mg AS (SELECT segment_group, year, month, count(DISTINCT order_id) AS orders,
+              count(DISTINCT customer_unique_id) AS people, sum(total_order_value) AS value_sum,
+              sum(review_score) AS rev_sum, count(review_score) AS rev_n,
+              count(*) FILTER (WHERE is_late_delivery) AS late, count(delivered_timestamp) AS arrived
+       FROM ddg GROUP BY ALL),
+esg AS (SELECT segment_group, year, orders, people, value_sum,
+               {rdiv('rev_sum', 'rev_n', 2)} AS sat, {rdiv('100 * (arrived - late)', 'arrived', 2)} AS otd
+        FROM mg)
+SELECT segment_group, year, CAST(sum(value_sum) AS DOUBLE) AS total_revenue,
+       CAST(sum(orders) AS BIGINT) AS total_orders, CAST(sum(people) AS BIGINT) AS unique_customers,
+       avg(sat) AS avg_review_score, avg(otd) AS otd_rate_overall,
+       CASE WHEN coalesce(sum(orders), 0) = 0 THEN 0
+            ELSE CAST(sum(value_sum) AS DOUBLE) / sum(orders) END AS avg_order_value
+FROM esg GROUP BY segment_group, year""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -939,4 +960,5 @@ ORACLE_SQL: dict[str, str] = {
     "daily_sales_stream": DAILY_SALES_STREAM_SQL,
     "revenue_trends_calendar": REVENUE_TRENDS_CALENDAR_SQL,
     "sales_overview_rows": SALES_OVERVIEW_ROWS_SQL,
+    "segment_sliced_measures": SEGMENT_SLICED_MEASURES_SQL,
 }

@@ -32,6 +32,24 @@ def _null_cells(columns: Sequence[str]):
     return total
 
 
+def _hashes(cols):
+    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+
+
+def _verified_duplicates(df: DataFrame, by_hash: DataFrame) -> DataFrame:
+    """Rows beyond the first per group of equal rows, among the rows whose hash
+    pair occurs more than once (the only rows that can be repeated)."""
+    candidates = by_hash.where(F.col("_c") > 1).select("_h1", "_h2")
+    # Candidate groups are usually few: adaptive execution sees their measured
+    # size after the hash aggregation and broadcasts them; when they are many,
+    # it keeps a shuffle join and splits a hot group.
+    hashed = df.select("*", *_hashes([F.col(c) for c in df.columns]))
+    suspects = hashed.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    groups = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
+                      .alias("duplicate_rows"))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: the number of rows beyond the first in each group of rows equal in
     all columns (NULLs equal).
@@ -41,35 +59,29 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     hash collision can never be counted as a duplicate and wide text columns
     are shuffled only for rows that may be repeated.
     """
-    cols = [F.col(c) for c in df.columns]
-    hashed = df.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
-    candidates = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")) \
-        .where(F.col("_c") > 1).select("_h1", "_h2")
-    # Candidate groups are usually few: adaptive execution sees their measured
-    # size after the hash aggregation and broadcasts them; when they are many,
-    # it keeps a shuffle join and splits a hot group.
-    suspects = hashed.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
-    groups = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
-                      .alias("duplicate_rows"))
+    by_hash = df.select(*_hashes([F.col(c) for c in df.columns])) \
+        .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
+    return _verified_duplicates(df, by_hash)
 
 
 def table_profile(df: DataFrame, name: str, required_cols: Sequence[str] | None = None) -> DataFrame:
     """One row: rows, columns, repeated rows beyond the first, null cells as % of all
     cells (0 for an empty table), PASS/FAIL on required columns and the missing ones.
 
-    Row and null-cell counts are one map-side aggregation; repeated rows come
-    from :func:`duplicate_rows`.
+    Rows and null cells are summed in the same hash aggregation that finds the
+    candidate repeated rows (see :func:`duplicate_rows`).
     """
     cols = df.columns
     required = list(required_cols or [])
     missing = [c for c in required if c not in cols]
-    totals = df.agg(F.count(F.lit(1)).alias("row_count"),
-                    F.coalesce(F.sum(_null_cells(cols)), F.lit(0)).alias("_nulls"))
+    by_hash = df.select(*_hashes([F.col(c) for c in cols]), _null_cells(cols).alias("_n")) \
+        .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"), F.sum("_n").alias("_n"))
+    totals = by_hash.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("row_count"),
+                         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("_nulls"))
     merged = totals.select("row_count", "_nulls", F.lit(0).cast("bigint").alias("duplicate_rows")) \
-        .unionByName(duplicate_rows(df).select(F.lit(0).cast("bigint").alias("row_count"),
-                                               F.lit(0).cast("bigint").alias("_nulls"),
-                                               "duplicate_rows")) \
+        .unionByName(_verified_duplicates(df, by_hash).select(
+            F.lit(0).cast("bigint").alias("row_count"), F.lit(0).cast("bigint").alias("_nulls"),
+            "duplicate_rows")) \
         .agg(F.sum("row_count").alias("row_count"), F.sum("_nulls").alias("_nulls"),
              F.sum("duplicate_rows").alias("duplicate_rows"))
     cells = F.col("row_count") * F.lit(len(cols))

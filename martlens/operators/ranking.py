@@ -30,26 +30,17 @@ from ..sources.sinks import write_table
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
-# One offset row per sorted partition; partitions stay far below this.
-MAX_PARTITIONS = 1_000_000
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position",
-                     total_col: str | None = None) -> DataFrame:
-    """Add the zero-based position of each row in ``order`` (and optionally the row total).
+def _positions_of_written(fixed: DataFrame, pos_col: str, total_col: str | None = None) -> DataFrame:
+    """Turn the ``_mid`` tags of a written table into zero-based positions.
 
-    ``order`` should be a total order (end it with unique columns) when the
-    positions must be reproducible; rows equal in every order column get
-    distinct but interchangeable positions.
+    The counts come from the same files as the rows, so both always see the
+    same partitions.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "ranked")
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    fixed = write_table(tagged, path)
-
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = fixed.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    # The counts table has one row per sorted partition, so a window over it is small.
+    # The counts table has one row per written partition, so a window over it is small.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_pid",
@@ -61,7 +52,20 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     out = joined.withColumn(pos_col, (F.col("_off") + local).cast("bigint"))
     if total_col:
         out = out.withColumn(total_col, F.col("_total").cast("bigint"))
-    return out.drop("_mid", "_pid", "_off", "_total", "_n")
+    return out.drop("_mid", "_pid", "_off", "_total")
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position",
+                     total_col: str | None = None) -> DataFrame:
+    """Add the zero-based position of each row in ``order`` (and optionally the row total).
+
+    ``order`` should be a total order (end it with unique columns) when the
+    positions must be reproducible; rows equal in every order column get
+    distinct but interchangeable positions.
+    """
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    fixed = write_table(tagged, scratch_path(df.sparkSession, "ranked"))
+    return _positions_of_written(fixed, pos_col, total_col)
 
 
 def tile_of(position: Column, total: Column, tiles: int) -> Column:
@@ -97,34 +101,21 @@ def source_row_ids(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.monotonically_increasing_id())
 
 
-def dense_keys(df: DataFrame, key_col: str, identity: Sequence[str],
-               num_partitions: int | None = None) -> DataFrame:
+def dense_keys(df: DataFrame, key_col: str, identity: Sequence[str]) -> DataFrame:
     """Surrogate keys 1..n that a rebuild from the same input reproduces.
 
     ``identity`` names columns that together are unique per row (a natural
     key, or source row ids carried through joins). Rows are hash-partitioned
-    on them (no sampling, so a recomputation after a lost executor lands every
-    row in the same place; exact copies of a row differ in their source ids
-    and spread over all partitions instead of piling into one), sorted inside
-    each partition by them, numbered locally, and offset by the row counts of
-    the partitions before them. The counts are a small aggregate over the
-    same exchange, broadcast back within one query.
+    on them (exact copies of a row differ in their source ids and spread over
+    all partitions instead of piling into one), sorted inside each partition
+    and numbered locally. The numbered rows are written once; the offsets are
+    counted from the written files, so the rows are never computed twice and
+    every row meets the count of its own partition.
     """
     order = [F.col(c).asc_nulls_last() for c in identity]
-    # Without an explicit count, adaptive execution may merge small hash
-    # partitions (a decision made from the map output sizes, so the same input
-    # is split the same way again).
-    spread = (df.repartition(num_partitions, *[F.col(c) for c in identity]) if num_partitions
-              else df.repartition(*[F.col(c) for c in identity]))
-    tagged = (spread
+    tagged = (df.repartition(*[F.col(c) for c in identity])
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over it stays small.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
-    keyed = tagged.join(F.broadcast(offsets), pid == F.col("_pid")) \
-        .withColumn(key_col, (F.col("_off") + local + 1).cast("bigint"))
-    return keyed.select([key_col] + df.columns)
+    fixed = write_table(tagged, scratch_path(df.sparkSession, "keyed"))
+    keyed = _positions_of_written(fixed, "_position")
+    return keyed.withColumn(key_col, F.col("_position") + 1).select([key_col] + df.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns
 from ..functions.exprs import parse_ts, trim_lower, trim_upper
-from ..operators.joins import broadcast_if_small
 from ..operators.latest import first_per_key
 from ..operators.ranking import dense_keys, source_row_ids, with_row_number
 
@@ -75,9 +74,7 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     names = translation.select(
         F.col("product_category_name").alias("_cat"),
         F.col("product_category_name_english").alias("_cat_en"))
-    # The translation table has one row per local category and does not grow
-    # with the data (about seventy rows); the broadcast is still size-checked.
-    joined = products.join(broadcast_if_small(names), products.product_category_name == names._cat,
+    joined = products.join(names, products.product_category_name == names._cat,
                            "left")
     out = joined.select(
         "product_id",

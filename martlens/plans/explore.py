@@ -228,8 +228,7 @@ def pareto_cutoff(curve: DataFrame, cut_pct: float = PARETO_PCT) -> DataFrame:
 
 def payment_mix(wh: Warehouse) -> DataFrame:
     """Orders, value (whole units), value share, mean payment and instalments by method, all statuses."""
-    from ..operators.joins import broadcast_if_small
-    p = wh.fact_payments.join(broadcast_if_small(wh.dim_payment_type), "payment_type_key")
+    p = wh.fact_payments.join(wh.dim_payment_type, "payment_type_key")
     g = p.groupBy("payment_type").agg(
         F.count_distinct("order_id").alias("transactions"),
         rnd(F.sum("payment_value"), 0).alias("total_value"),
@@ -249,8 +248,7 @@ def payment_mix(wh: Warehouse) -> DataFrame:
 def installment_distribution(wh: Warehouse, method: str = CARD_METHOD,
                              bounds: tuple[int, int] = INSTALLMENT_BOUNDS) -> DataFrame:
     """Count and mean value of one method's payments by instalment count within bounds."""
-    from ..operators.joins import broadcast_if_small
-    p = wh.fact_payments.join(broadcast_if_small(wh.dim_payment_type), "payment_type_key") \
+    p = wh.fact_payments.join(wh.dim_payment_type, "payment_type_key") \
         .where((F.col("payment_type") == method) &
                F.col("payment_installments").between(bounds[0], bounds[1]))
     g = p.groupBy("payment_installments").agg(

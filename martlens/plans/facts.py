@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import date_key, parse_ts, whole_days
-from ..operators.joins import broadcast_if_small
 from ..operators.latest import first_per_key
 from ..operators.ranking import dense_keys, source_row_ids
 
@@ -95,15 +94,15 @@ def fact_orders(items: DataFrame, orders: DataFrame, reviews: DataFrame,
     """The order-item fact: every staged item joined to each row of its order,
     that order's customer records, its product, seller and status (all inner),
     and the order's latest review (left). Repeated rows multiply; every status is kept."""
-    statuses = broadcast_if_small(dim_order_status.select(
-        F.col("order_status").alias("_status"), "status_key"))
+    statuses = dim_order_status.select(
+        F.col("order_status").alias("_status"), "status_key")
     order_side = (
         _orders_with_customer(order_lifecycle(source_row_ids(orders, "_order_row")), dim_customer)
         .join(statuses, F.col("order_status") == F.col("_status"))
         .join(latest_review(reviews), "order_id", "left")
     )
-    products = broadcast_if_small(dim_product.select("product_id", "product_key"))
-    sellers = broadcast_if_small(dim_seller.select("seller_id", "seller_key"))
+    products = dim_product.select("product_id", "product_key")
+    sellers = dim_seller.select("seller_id", "seller_key")
     joined = (
         source_row_ids(items, "_item_row")
         .select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
@@ -136,7 +135,7 @@ def fact_payments(payments: DataFrame, orders: DataFrame, dim_customer: DataFram
             "order_id", "customer_id", "_order_row",
             date_key(parse_ts("order_purchase_timestamp")).alias("purchase_date_key")),
         dim_customer)
-    methods = broadcast_if_small(dim_payment_type)
+    methods = dim_payment_type
     joined = (
         source_row_ids(payments, "_pay_row").join(order_side, "order_id")
         .join(methods, "payment_type")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_double, count_true, mean_of, pct, ratio
-from ..operators.joins import broadcast_if_small
 from .customers import RFM_GRAIN
 from .warehouse import Warehouse, delivered_items
 
@@ -226,7 +225,7 @@ def drill_down(wh: Warehouse, segments: DataFrame, scorecard: DataFrame) -> Data
     seg = segments.select(*RFM_GRAIN, "customer_segment")
     cond = [items[k].eqNullSafe(seg[k]) for k in RFM_GRAIN]
     with_seg = items.join(seg, cond, "left").select(items["*"], seg["customer_segment"])
-    tiers = broadcast_if_small(scorecard.select("seller_id", "seller_tier"))
+    tiers = scorecard.select("seller_id", "seller_tier")
     enriched = with_seg.join(tiers, "seller_id", "left")
     ts = F.col("purchase_timestamp")
     paths = {

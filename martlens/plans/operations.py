@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_double, count_true, mean_of, pct, ratio, rnd
-from ..operators.joins import broadcast_if_small
 from ..operators.ranking import with_ntile
 from .warehouse import Warehouse, calendar_months, delivered_items
 
@@ -110,7 +109,7 @@ def _seller_scorecard(wh: Warehouse, min_orders: int,
 def payments_by_month(wh: Warehouse) -> DataFrame:
     """Every payment fact row (all order statuses) with its method name and the
     calendar year and month of its purchase date key (keys outside the calendar dropped)."""
-    methods = broadcast_if_small(wh.dim_payment_type)
+    methods = wh.dim_payment_type
     return (wh.fact_payments
             .join(methods, "payment_type_key")
             .join(calendar_months(wh), "purchase_date_key"))

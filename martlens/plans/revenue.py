@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import keep, as_double, count_true, mean_of, pct, rnd
-from ..operators.joins import broadcast_if_small
 from .warehouse import Warehouse, calendar_months, delivered_items
 
 
@@ -146,8 +145,8 @@ def geo_performance(wh: Warehouse, exact: bool = False) -> DataFrame:
     out = keep if exact else as_double
     # The zip universe is bounded (it does not grow with order volume); the
     # broadcast is still decided on the measured size.
-    geo = broadcast_if_small(wh.dim_geography.select(
-        F.col("zip_code_prefix").alias("customer_zip_code"), "latitude", "longitude"))
+    geo = wh.dim_geography.select(
+        F.col("zip_code_prefix").alias("customer_zip_code"), "latitude", "longitude")
     items = delivered_items(wh).join(geo, "customer_zip_code", "left")
     g = items.groupBy(F.col("customer_state").alias("state"),
                       F.col("latitude").alias("avg_latitude"),

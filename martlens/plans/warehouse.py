@@ -236,14 +236,11 @@ def sales_items(wh: Warehouse) -> DataFrame:
 
 
 def _sales_items_plan(wh: Warehouse) -> DataFrame:
-    from ..operators.joins import broadcast_if_small
     customers = wh.dim_customer.select(
         "customer_key", "customer_unique_id", "customer_zip_code", "customer_city",
         "customer_state")
-    products = broadcast_if_small(wh.dim_product.select("product_key", "product_id",
-                                                        "category_name_en"))
-    sellers = broadcast_if_small(wh.dim_seller.select("seller_key", "seller_id", "seller_city",
-                                                      "seller_state"))
+    products = wh.dim_product.select("product_key", "product_id", "category_name_en")
+    sellers = wh.dim_seller.select("seller_key", "seller_id", "seller_city", "seller_state")
     return (wh.fact_orders
             .join(customers, "customer_key")
             .join(products, "product_key")

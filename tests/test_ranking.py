@@ -41,11 +41,24 @@ def test_dense_keys_are_dense_reproducible_and_spread_copies(spark):
     rows = [(1, "hot")] * 300 + [(i, f"v{i % 7}") for i in range(100)]
     df = spark.createDataFrame(rows, "a int, b string").repartition(4)
     tagged = source_row_ids(df, "_row")
-    first = dense_keys(tagged, "k", ["_row"], num_partitions=8)
+    first = dense_keys(tagged, "k", ["_row"])
     keys = sorted(r["k"] for r in first.collect())
     assert keys == list(range(1, 401))
-    again = dense_keys(tagged, "k", ["_row"], num_partitions=8)
+    again = dense_keys(tagged, "k", ["_row"])
     assert sorted(first.collect()) == sorted(again.collect())
     per_part = (tagged.repartition(8, "_row")
                 .groupBy(F.spark_partition_id().alias("p")).count().collect())
     assert max(r["count"] for r in per_part) < 300
+
+
+def test_dense_keys_lose_no_rows_when_partitions_merge(spark):
+    # Wide text columns make adaptive execution merge the full rows' partitions
+    # differently from those of a narrow counting query.
+    n = 100_000
+    df = spark.range(n).select(
+        F.col("id").alias("a"),
+        *[F.repeat(F.sha2(F.concat_ws("-", F.lit(k), "id"), 512), 3).alias(f"t{k}") for k in range(4)])
+    keyed = dense_keys(source_row_ids(df, "_row"), "k", ["_row"])
+    row = keyed.agg(F.count("*").alias("n"), F.min("k").alias("lo"), F.max("k").alias("hi"),
+                    F.countDistinct("k").alias("d"), F.countDistinct("a").alias("a")).first()
+    assert tuple(row) == (n, 1, n, n, n)

@@ -10,6 +10,7 @@ number of ids before it, which comes from the prefix sum of the partitions' size
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from .scratch import materialize
 NULL_ID = np.iinfo(np.int64).min
 # White space outside ASCII, which the tokenizer's split pattern joins with its neighbours.
 _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_CACHED_PIECES = 300_000
+_CACHED_PIECES = 400_000
 
 
 class Encoder:
@@ -44,11 +45,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = id_type(self.tokenizer.get_vocab_size())
-        self.end = np.array([end_id], self.kind).tobytes()
+        self.code = "H" if self.kind.itemsize == 2 else "I"
+        self.end = array(self.code, [end_id]).tobytes()
         self.known: dict[int, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes()
+        return [array(self.code, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -63,22 +65,30 @@ class Encoder:
             opens[1:-1] = space[1:] & ~space[:-1]
             opens[bounds] = True
             start = np.flatnonzero(opens)
-            keys = range_hashes(own, start[:-1], start[1:]).tolist()
-            places = dict(zip(keys, range(len(keys))))
-            new = [key for key in places if key not in self.known]
-            text = own.tobytes()
-            ids = dict(zip(new, self._encoded(
-                [text[start[k]:start[k + 1]].decode() for k in map(places.get, new)])))
-            for key in new[:max(0, _CACHED_PIECES - len(self.known))]:
-                self.known[key] = ids[key]
-            known = self.known
-            parts = [ids[key] if key in ids else known[key] for key in keys]
-            limits = np.searchsorted(start, bounds)
+            keys, places, parts = np.unique(
+                range_hashes(own, start[:-1], start[1:]), return_index=True, return_inverse=True)
+            flat, begin, sizes = self._pieces(own.tobytes(), keys.tolist(), start[places], start[places + 1])
+            sizes = sizes[parts]
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            ids = flat[np.repeat(begin[parts] - ends[:-1], sizes) + np.arange(ends[-1])]
+            limits = ends[np.searchsorted(start, bounds)]
             for row, (a, b) in enumerate(zip(limits[:-1], limits[1:]), first):
                 if wide[row]:
                     yield self._encoded([texts[row].as_py()])[0] + self.end
                 else:
-                    yield b"".join(parts[a:b]) + self.end
+                    yield ids[a:b].tobytes() + self.end
+
+    def _pieces(self, text: bytes, keys: list[int], start: np.ndarray, end: np.ndarray):
+        """The ids of all pieces in one array, and where each piece begins in it and its size."""
+        ids = list(map(self.known.get, keys))
+        new = [k for k, known in enumerate(ids) if known is None]
+        encoded = self._encoded([text[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
+        for k, own in zip(new, encoded):
+            ids[k] = own
+            if len(self.known) < _CACHED_PIECES:
+                self.known[keys[k]] = own
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        return np.frombuffer(b"".join(ids), self.kind), np.cumsum(sizes) - sizes, sizes
 
 
 @lru_cache(maxsize=2)
@@ -97,12 +107,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     ``folder`` must be one that all executors share; ``tokenizer`` is the path of a
     byte-level tokenizer file. A null text is empty and still gets its end id; null ids
-    come first. Rows with the same id are documents of their own, by text. Every
+    come first. Rows with the same id are documents of their own. Every
     attempt at a task writes files of its own name, and only those of the successful
     one are listed.
     """
     ordered = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                          F.col(text_col).cast("string").alias("text")).orderBy("doc_id", "text")
+                          F.col(text_col).cast("string").alias("text")).orderBy("doc_id", F.xxhash64("text"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer, end_id)

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashed
+
 BLOCK_VECTORS = 1024
 # Candidate blocks in the memory of one task.
 BLOCKS_PER_TASK = 16
@@ -41,7 +43,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
     rows, asked = (df.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
                    .where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))) for df in (vectors, queries))
     width = rows.unionByName(asked).agg(F.max(F.size("embedding"))).first()[0] or 1
-    some = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
+    some = lowest_hashed(rows, "vec_id", sample).select("embedding").toArrow()
     known = _padded(some["embedding"].combine_chunks(), width)
     turn = np.linalg.svd(known, full_matrices=True)[2].T if 0 < width <= len(known) else np.eye(width)
     tasks = 1 + rows.count() // (BLOCK_VECTORS * BLOCKS_PER_TASK)

@@ -15,6 +15,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashed
+
 # Kinds in their order of listing: pattern, the secret's group when the whole match is
 # group 1, least characters of the secret.
 PATTERNS = {
@@ -75,8 +77,8 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     is random, every other run is ordinary. ``weight`` is how many pairs the even
     distribution counts for in the random model, so it stands alone without samples.
     """
-    sample = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id")) \
-        .where("text is not null").orderBy(F.xxhash64("id"), "id").limit(sample_docs)
+    texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
+    sample = lowest_hashed(texts.where("text is not null"), "id", sample_docs)
     found = sample.withColumn("spans", pattern_spans(F.col("text")))
 
     def cut(spans: Column | str, random: bool) -> Column:

@@ -65,6 +65,11 @@ def _other_runs(text: Column, spans: Column) -> Column:
         spans, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"])))
 
 
+def _folded(run: Column) -> Column:
+    """Runs in capitals only are judged by their small letters."""
+    return F.when(run == F.upper(run), F.lower(run)).otherwise(run)
+
+
 def _code(text: Column, at: Column) -> Column:
     return F.ascii(F.substr(text, at, F.lit(1))) - _FIRST
 
@@ -74,8 +79,9 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     """Log-likelihood ratio, random against ordinary, of each pair of following characters.
 
     Learned from the ``sample_docs`` texts whose ids hash lowest: what the patterns find
-    is random, every other run is ordinary. ``weight`` is how many pairs the even
-    distribution counts for in the random model, so it stands alone without samples.
+    is random, every other run is ordinary. Behind each character, ``weight`` pairs are
+    added: evenly spread for random strings, and as frequent as single characters for
+    ordinary ones. Without any sample no run stands out.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
     sample = lowest_hashed(texts.where("text is not null"), "id", sample_docs)
@@ -88,7 +94,7 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", id_col: str =
 
     runs = found.select(F.explode(F.concat(
         cut("spans", True), cut(_other_runs(F.col("text"), F.col("spans")), False))).alias("x")).select("x.*")
-    runs = runs.withColumn("run", F.regexp_extract("run", r"[A-Za-z0-9+/_.=-]+$", 0)).where(F.length("run") > 1)
+    runs = runs.withColumn("run", _folded(F.regexp_extract("run", r"[A-Za-z0-9+/_.=-]+$", 0))).where(F.length("run") > 1)
     pairs = runs.select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("run") - 1),
         lambda k: _code(F.col("run"), k) * _WIDTH + _code(F.col("run"), k + 1))).alias("pair"))
@@ -96,13 +102,16 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", id_col: str =
     for label, pair, n in pairs.groupBy("random", "pair").count().collect():
         counts[label][pair] = n
     symbols = [ord(c) - _FIRST for c in map(chr, range(_FIRST, _FIRST + _WIDTH)) if c.isalnum() or c in "+/_.=-"]
+    even = {b: 1 / len(symbols) for b in symbols}
+    seen = {b: sum(counts[False][a * _WIDTH + b] for a in symbols) + 0.5 for b in symbols}
+    single = {b: n / sum(seen.values()) for b, n in seen.items()}
     ratios = [0.0] * (_WIDTH * _WIDTH)
     for a in symbols:
-        random, ordinary = (sum(counts[label][a * _WIDTH + b] for b in symbols) for label in (True, False))
-        for b in symbols:
-            pair = a * _WIDTH + b
-            ratios[pair] = (math.log((counts[True][pair] + weight / len(symbols)) / (random + weight))
-                            - math.log((counts[False][pair] + 0.5) / (ordinary + 0.5 * len(symbols))))
+        for label, behind, sign in ((True, even, 1), (False, single, -1)):
+            total = sum(counts[label][a * _WIDTH + b] for b in symbols)
+            for b in symbols:
+                pair = a * _WIDTH + b
+                ratios[pair] += sign * math.log((counts[label][pair] + weight * behind[b]) / (total + weight))
     return ratios
 
 
@@ -116,9 +125,10 @@ def find_secrets(text: Column, ratios: list[float], threshold: float = 25.0) ->
     table = F.from_json(F.lit(json.dumps([round(r, 4) for r in ratios])), "array<double>")
 
     def ratio(run: Column) -> Column:
-        return F.aggregate(
-            F.sequence(run["start"] + 1, run["end"] - 1), F.lit(0.0),
-            lambda total, k: total + F.get(table, _code(text, k) * _WIDTH + _code(text, k + 1)))
+        own = F.array(_folded(F.substr(text, run["start"] + 1, run["end"] - run["start"])))
+        return F.transform(own, lambda own: F.aggregate(
+            F.sequence(F.lit(1), F.length(own) - 1), F.lit(0.0),
+            lambda total, k: total + F.get(table, _code(own, k) * _WIDTH + _code(own, k + 1))))[0]
 
     return F.transform(F.array(pattern_spans(text)), lambda spans: F.array_sort(F.concat(
         spans, F.filter(_other_runs(text, spans), lambda run: ratio(run) >= threshold))))[0]

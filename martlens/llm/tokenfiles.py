@@ -10,6 +10,8 @@ number of ids before it, which comes from the prefix sum of the partitions' size
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,21 +24,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bytetext import WHITESPACE, range_hashes, slices, text_bytes
+from .bytetext import WHITESPACE, byte_class, range_hashes, slices, text_bytes
 from .scratch import materialize
 
 NULL_ID = np.iinfo(np.int64).min
 # White space outside ASCII, which the tokenizer's split pattern joins with its neighbours.
 _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LETTER = byte_class(string.ascii_letters.encode())
+_MARK = byte_class(string.punctuation.encode())
 _CACHED_PIECES = 400_000
 
 
 class Encoder:
     """Encodes many texts with one byte-level tokenizer file.
 
-    The tokenizer splits a text before any white space that follows a word, so the
-    parts between those places are encoded on their own, each different one once per
-    slice of text, and the most frequent ones are kept.
+    The tokenizer splits a text before any white space that follows a word and between
+    a letter and a punctuation mark, so the parts between those places are encoded on
+    their own, each different one once per slice of text, and the first ones are kept.
+    Texts with rare white space or special tokens, where this does not hold, are
+    encoded whole.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -47,6 +53,8 @@ class Encoder:
         self.kind = id_type(self.tokenizer.get_vocab_size())
         self.code = "H" if self.kind.itemsize == 2 else "I"
         self.end = array(self.code, [end_id]).tobytes()
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_WIDE_SPACE, *special])
         self.known: dict[int, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -56,13 +64,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text with the end id, as bytes of ``kind``."""
         offsets, data = text_bytes(texts)
-        wide = pc.fill_null(pc.match_substring_regex(texts, _WIDE_SPACE), False).to_pylist()
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False).to_pylist()
         for first, last in slices(offsets):
             own = data[offsets[first]:offsets[last]]
             bounds = offsets[first:last + 1] - offsets[first]
             space = WHITESPACE[own]
             opens = np.zeros(len(own) + 1, bool)
-            opens[1:-1] = space[1:] & ~space[:-1]
+            opens[1:-1] = (space[1:] & ~space[:-1]) | (_MARK[own[1:]] & _LETTER[own[:-1]])
             opens[bounds] = True
             start = np.flatnonzero(opens)
             keys, places, parts = np.unique(
@@ -73,7 +81,7 @@ class Encoder:
             ids = flat[np.repeat(begin[parts] - ends[:-1], sizes) + np.arange(ends[-1])]
             limits = ends[np.searchsorted(start, bounds)]
             for row, (a, b) in enumerate(zip(limits[:-1], limits[1:]), first):
-                if wide[row]:
+                if whole[row]:
                     yield self._encoded([texts[row].as_py()])[0] + self.end
                 else:
                     yield ids[a:b].tobytes() + self.end

@@ -9,17 +9,14 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, explore, loading, measures, operations, products, revenue
+from .plans import customers, explore, loading, measures, operations, products, revenue, service
 from .plans import dimensions as dims
 from .plans import facts as fct
 from .plans import reload as rl
-from .plans.warehouse import Warehouse, open_published, warehouse_for
-from .session import checkpoint_root, scratch_path
+from .plans.warehouse import Warehouse, delivered_items, open_published, warehouse_for
+from .session import lasting_path, scratch_path
 from .sources.raw import read_raw
 from .sources.sinks import latest_published
 from .sources.staging import load_staging, sanitize_cells as clean_cells, staged_table
@@ -31,9 +28,7 @@ def _wh(spark: SparkSession, source_root: str) -> Warehouse:
 
 def builds_root_for(spark: SparkSession, source_root: str) -> str:
     """Stable folder of published warehouse builds for one source folder."""
-    key = source_root if "://" in source_root else os.path.abspath(source_root)
-    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/martlens/published/{digest}"
+    return lasting_path(spark, "published", source_root)
 
 
 # Sources, staging and data quality
@@ -41,7 +36,7 @@ def builds_root_for(spark: SparkSession, source_root: str) -> str:
 def stage_raw_sources(spark: SparkSession, source_root: str) -> DataFrame:
     """Stage the raw exports (null tokens and control characters cleaned), write them,
     and profile each table."""
-    return loading.stage_raw_sources(spark, source_root, scratch_path(spark, "staging"))
+    return loading.stage_raw_sources(spark, source_root, lasting_path(spark, "staging", source_root))
 
 
 def sanitize_cells(spark: SparkSession, source_root: str) -> DataFrame:
@@ -421,6 +416,28 @@ def sales_overview_rows(spark: SparkSession, source_root: str) -> DataFrame:
     return explore.overview_as_rows(explore.sales_overview(_wh(spark, source_root)))
 
 
+# Service and pricing
+
+def seller_cohort_retention(spark: SparkSession, source_root: str) -> DataFrame:
+    """Share of each monthly first-sale cohort of sellers that sells again N months later."""
+    return customers.seller_cohort_retention(_wh(spark, source_root))
+
+
+def delivery_promise_accuracy(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distribution of the days between promised and actual delivery by state and month."""
+    return service.promise_accuracy(delivered_items(_wh(spark, source_root)))
+
+
+def review_response_time(spark: SparkSession, source_root: str) -> DataFrame:
+    """Time from a review's creation to its answer by score and month."""
+    return service.response_time(staged_table(spark, source_root, "raw_reviews"))
+
+
+def category_price_bands(spark: SparkSession, source_root: str) -> DataFrame:
+    """Price quartiles of each category with sales and freight share per price band."""
+    return service.price_bands(delivered_items(_wh(spark, source_root)))
+
+
 # Approximate aggregates
 
 def payment_median_approx(spark: SparkSession, source_root: str) -> DataFrame:
@@ -438,12 +455,12 @@ def monthly_people_approx(spark: SparkSession, source_root: str) -> DataFrame:
 def nightly_full_reload(spark: SparkSession, source_root: str) -> DataFrame:
     """Rerun the whole chain from the raw exports and rewrite every output; row count per output."""
     return rl.nightly_full_reload(spark, source_root, builds_root_for(spark, source_root),
-                                  scratch_path(spark, "nightly"))
+                                  lasting_path(spark, "nightly", source_root))
 
 
 def dashboard_refresh(spark: SparkSession, source_root: str) -> DataFrame:
     """Export the dashboard dataset together; row count per output."""
-    return rl.dashboard_refresh(spark, _wh(spark, source_root), scratch_path(spark, "dashboard"))
+    return rl.dashboard_refresh(spark, _wh(spark, source_root), lasting_path(spark, "dashboard", source_root))
 
 
 # Streams
@@ -451,16 +468,16 @@ def dashboard_refresh(spark: SparkSession, source_root: str) -> DataFrame:
 def orders_stream_upsert(spark: SparkSession, source_root: str) -> DataFrame:
     """Stream the order export and keep one current row per order."""
     from .streaming.orders import run_orders_upsert
-    return run_orders_upsert(spark, source_root, scratch_path(spark, "orders-stream"))
+    return run_orders_upsert(spark, source_root, lasting_path(spark, "orders-stream", source_root))
 
 
 def review_stream_latest(spark: SparkSession, source_root: str) -> DataFrame:
     """Stream the reviews and keep each order's latest review score."""
     from .streaming.reviews import run_review_latest
-    return run_review_latest(spark, source_root, scratch_path(spark, "review-stream"))
+    return run_review_latest(spark, source_root, lasting_path(spark, "review-stream", source_root))
 
 
 def daily_sales_stream(spark: SparkSession, source_root: str) -> DataFrame:
     """Stream the order items and keep running daily delivered sales."""
     from .streaming.sales import run_daily_sales
-    return run_daily_sales(spark, source_root, scratch_path(spark, "sales-stream"))
+    return run_daily_sales(spark, source_root, lasting_path(spark, "sales-stream", source_root))

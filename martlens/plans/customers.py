@@ -151,27 +151,35 @@ def customer_segments(rfm: DataFrame) -> DataFrame:
         F.coalesce(_mapping(seg, 1), F.lit("General Marketing")).alias("recommended_action"))
 
 
-def cohort_retention(wh: Warehouse) -> DataFrame:
-    """Share of each first-purchase month cohort of persons active N calendar months later."""
-    items = delivered_items(wh).where(F.col("purchase_timestamp").isNotNull())
-    active = items.select("customer_unique_id",
-                          F.trunc("purchase_timestamp", "month").alias("activity_month")).distinct()
-    first = active.groupBy("customer_unique_id").agg(F.min("activity_month").alias("cohort_month"))
-    months = active.join(first, "customer_unique_id").select(
+def retention(items: DataFrame, who: str, active_col: str) -> DataFrame:
+    """Share of each monthly cohort (by first sale of ``who``) active N calendar months later."""
+    active = items.where(F.col("purchase_timestamp").isNotNull()).select(
+        who, F.trunc("purchase_timestamp", "month").alias("activity_month")).distinct()
+    first = active.groupBy(who).agg(F.min("activity_month").alias("cohort_month"))
+    months = active.join(first, who).select(
         "cohort_month",
         F.months_between("activity_month", "cohort_month").cast("int").alias("month_number"))
-    counts = months.groupBy("cohort_month", "month_number").agg(
-        F.count(F.lit(1)).alias("active_customers"))
+    counts = months.groupBy("cohort_month", "month_number").agg(F.count(F.lit(1)).alias(active_col))
     # One row per cohort and month offset: a small table.
     cohort = Window.partitionBy("cohort_month")
     sized = counts.withColumn(
-        "cohort_size", F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(cohort))
+        "cohort_size", F.max(F.when(F.col("month_number") == 0, F.col(active_col))).over(cohort))
     return sized.select(
-        "cohort_month", "month_number", "active_customers", "cohort_size",
-        as_double(rnd(pct(F.col("active_customers"), F.col("cohort_size")), 2)).alias("retention_rate_pct"),
+        "cohort_month", "month_number", active_col, "cohort_size",
+        as_double(rnd(pct(F.col(active_col), F.col("cohort_size")), 2)).alias("retention_rate_pct"),
     ).orderBy("cohort_month", "month_number")
 
 
+def cohort_retention(wh: Warehouse) -> DataFrame:
+    """Share of each first-purchase month cohort of persons active N calendar months later."""
+    return retention(delivered_items(wh), "customer_unique_id", "active_customers")
+
+
+def seller_cohort_retention(wh: Warehouse) -> DataFrame:
+    """Share of each first-sale month cohort of sellers that sells again N calendar months later."""
+    return retention(delivered_items(wh), "seller_id", "active_sellers")
+
+
 def customer_ltv(wh: Warehouse, years: int = 2) -> DataFrame:
     """Annualised order frequency, projected lifetime value over ``years`` years and
     a revenue quintile per (person, state) over delivered items."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import (Rule, check_rules, null_profile, orphan_counts, table_profile,
                                  union_all)
-from ..sources.raw import RAW_TABLES
+from ..sources.raw import raw_columns
 from ..sources.sinks import write_table, write_tables_concurrently
 from ..sources.staging import Staging, load_staging
 from . import warehouse as whm
@@ -109,14 +109,14 @@ def check_foreign_keys(staging: Staging, work_root: str | None = None) -> DataFr
     return _gathered(parts, work_root)
 
 
-def required_columns(table: str, df: DataFrame) -> tuple[str, ...]:
-    return REQUIRED_COLUMNS.get(table, (df.columns[0],))
+def required_columns(table: str) -> tuple[str, ...]:
+    return REQUIRED_COLUMNS.get(table, (raw_columns(table)[0],))
 
 
 def table_profiles(staging: Staging, required: dict[str, tuple[str, ...]] | None = None,
                    work_root: str | None = None) -> DataFrame:
     """Load profile of every staged table, with PASS/FAIL on its required columns."""
-    parts = {name: table_profile(df, name, (required or {}).get(name) or required_columns(name, df))
+    parts = {name: table_profile(df, name, (required or {}).get(name) or required_columns(name))
              for name, df in staging.tables.items()}
     return _gathered(parts, work_root)
 
@@ -198,31 +198,76 @@ def warehouse_rule_violations(wh: whm.Warehouse) -> DataFrame:
     return check_rules(wh.tables, rules)
 
 
+def _multiplied(rows: DataFrame, key: str, other: DataFrame) -> DataFrame:
+    """``rows`` with its count ``n`` times the matching rows of ``other`` (none: the row goes)."""
+    matches = other.groupBy(key).agg(F.count(F.lit(1)).alias("_matches"))
+    return rows.join(matches, key).withColumn("n", F.col("n") * F.col("_matches")).drop("_matches")
+
+
+def expected_rows(staging: Staging) -> DataFrame:
+    """Rows that each table's sources call for: table_name, expected.
+
+    Counted from the join keys alone, without the build's own joins and key assignment.
+    """
+    s = {name: staging[name].withColumn("n", F.lit(1).cast("bigint")) for name in staging.tables}
+    orders = _multiplied(s["raw_orders"].select("order_id", "customer_id", "order_status", "n"),
+                         "customer_id", staging["raw_customers"])
+
+    def per_order(rows: DataFrame, of: DataFrame) -> DataFrame:
+        return rows.join(of.groupBy("order_id").agg(F.sum("n").alias("_orders")), "order_id") \
+            .select((F.col("n") * F.col("_orders")).alias("n"))
+
+    items = _multiplied(s["raw_order_items"].select("order_id", "product_id", "seller_id", "n"),
+                        "product_id", staging["raw_products"])
+    items = _multiplied(items, "seller_id", staging["raw_sellers"])
+    distinct = {"dim_geography": ("raw_geolocation", "geolocation_zip_code_prefix"),
+                "dim_payment_type": ("raw_payments", "payment_type"),
+                "dim_order_status": ("raw_orders", "order_status")}
+    rows = {
+        "dim_customer": s["raw_customers"], "dim_product": s["raw_products"], "dim_seller": s["raw_sellers"],
+        "fact_orders": per_order(items, orders.where("order_status is not null")),
+        "fact_payments": per_order(s["raw_payments"].where("payment_type is not null").select("order_id", "n"), orders),
+        **{name: s[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.lit(1).cast("bigint").alias("n"))
+           for name, (table, column) in distinct.items()},
+    }
+    return union_all([df.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("expected"))
+                      .select(F.lit(name).alias("table_name"), "expected") for name, df in rows.items()])
+
+
+def check_build(wh: whm.Warehouse, staging: Staging, report: DataFrame) -> None:
+    """Refuse a build with rule violations, orphan keys or another number of rows than expected."""
+    faults = {
+        "rule violations": warehouse_rule_violations(wh).where(F.col("violations") > 0),
+        "orphan keys": report.where(F.col("orphan_keys") > 0),
+        "row counts": report.join(expected_rows(staging), "table_name").where("row_count <> expected"),
+    }
+    # A few rows per table at most.
+    found = {name: rows for name, df in faults.items() if (rows := df.collect())}
+    if found:
+        raise WarehouseCheckError(f"build {wh.path} not published: {found}")
+
+
 class WarehouseCheckError(RuntimeError):
     """A new build failed its checks and was not published."""
 
 
 def build_warehouse(spark: SparkSession, source_root: str, builds_root: str,
-                    params: whm.WarehouseParams | None = None) -> DataFrame:
+                    params: whm.WarehouseParams | None = None, fmt: str = "parquet") -> DataFrame:
     """Rebuild the star schema from the raw sources, check it and publish it.
 
+    The sources are Parquet tables, or headed CSV exports with ``fmt="csv"``.
+
     The build goes into a fresh folder under ``builds_root``; readers keep
     seeing the previous published build until this one passes its key,
-    not-null and foreign-key checks and gets its publication marker. A stop at
+    not-null, foreign-key and row-count checks and gets its publication marker. A stop at
     any point leaves the previous build published, and a rerun rebuilds the
     same tables (keys are assigned from the data, not from arrival order).
     Returns each table's row count and orphan keys.
     """
-    staging = load_staging(spark, source_root)
-    staging.require_complete()
+    staging = load_staging(spark, source_root, fmt=fmt)
     wh = whm.materialize_build(spark, staging, whm.new_build_path(builds_root), params)
-    report_path = f"{wh.path}/_load_report"
-    report = write_table(warehouse_report(wh).coalesce(1), report_path)
-    violations = warehouse_rule_violations(wh).where(F.col("violations") > 0).collect()
-    orphans = report.where(F.col("orphan_keys") > 0).collect()
-    if violations or orphans:
-        raise WarehouseCheckError(
-            f"build {wh.path} not published: rule violations {violations}, orphan keys {orphans}")
+    report = write_table(warehouse_report(wh).coalesce(1), f"{wh.path}/_load_report")
+    check_build(wh, staging, report)
     whm.publish(spark, wh)
     return report
 
@@ -232,6 +277,3 @@ def load_summary(wh: whm.Warehouse) -> DataFrame:
     return union_all([wh[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count")
                       for name in whm.TABLES])
-
-
-RAW_SOURCE_TABLES = RAW_TABLES

@@ -71,6 +71,13 @@ class WarehouseParams:
     fiscal_start_month: int = dims.FISCAL_START_MONTH
 
 
+# Dimensions whose written keys a fact carries.
+FACT_DIMENSIONS = {
+    "fact_orders": ("dim_customer", "dim_product", "dim_seller", "dim_order_status"),
+    "fact_payments": ("dim_customer", "dim_payment_type"),
+}
+
+
 @dataclass
 class Warehouse:
     """The nine warehouse tables of one build."""
@@ -82,7 +89,7 @@ class Warehouse:
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("tables", {})
-        if name in tables:
+        if name in TABLES or name in tables:
             return tables[name]
         raise AttributeError(name)
 
@@ -103,56 +110,77 @@ class Warehouse:
             return self.tables[key]
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
-    return write_table(df, path, partition_by)
+class TablesOnDemand(dict):
+    """The tables of a build, each built and written into ``path`` when first needed.
+
+    A fact is built from the written dimensions, so its keys refer to exactly
+    the rows that readers see. Tables that do not depend on each other are
+    written by concurrent Spark jobs, which keeps the cluster busy when some of
+    them are small. Reviews and translations only add columns: without them the
+    facts have no scores and the products keep their local category names.
+    """
+
+    def __init__(self, spark: SparkSession, staging: Staging, path: str, params: WarehouseParams,
+                 parallelism: int = 4):
+        super().__init__()
+        self.spark, self.staging, self.path, self.params = spark, staging, path, params
+        self.parallelism, self.lock = parallelism, threading.RLock()
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(name)
+        self.need([name])
+        return self[name]
+
+    def need(self, names) -> None:
+        """Build the named tables, and the dimensions they refer to, unless they are there."""
+        with self.lock:
+            wanted = [d for name in names for d in (*FACT_DIMENSIONS.get(name, ()), name)]
+            for group, partition_by in ((DIMENSIONS, ()), (FACTS, [PARTITION_COLUMN])):
+                missing = {n: self._plan(n) for n in dict.fromkeys(wanted) if n in group and n not in self}
+                self.update(_write_all(self.spark, missing, self.path, self.parallelism, partition_by))
+            for name in FACTS:
+                if name in self and PARTITION_COLUMN in self[name].columns:
+                    self[name] = self[name].drop(PARTITION_COLUMN)
+
+    def _plan(self, name: str):
+        s, params = self.staging, self.params
+        return {
+            "dim_date": lambda: dims.dim_date(self.spark, params.calendar_start, params.calendar_end,
+                                              params.fiscal_start_month),
+            "dim_customer": lambda: dims.dim_customer(s["raw_customers"]),
+            "dim_product": lambda: dims.dim_product(s["raw_products"], s.or_empty(self.spark, "raw_category_translation")),
+            "dim_seller": lambda: dims.dim_seller(s["raw_sellers"]),
+            "dim_geography": lambda: dims.dim_geography(s["raw_geolocation"]),
+            "dim_payment_type": lambda: dims.dim_payment_type(s["raw_payments"]),
+            "dim_order_status": lambda: dims.dim_order_status(s["raw_orders"]),
+            "fact_orders": lambda: _with_year(facts.fact_orders(
+                s["raw_order_items"], s["raw_orders"], s.or_empty(self.spark, "raw_reviews"),
+                *[self[d] for d in FACT_DIMENSIONS["fact_orders"]])),
+            "fact_payments": lambda: _with_year(facts.fact_payments(
+                s["raw_payments"], s["raw_orders"], *[self[d] for d in FACT_DIMENSIONS["fact_payments"]])),
+        }[name]
+
+
+def _with_year(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION_COLUMN, F.floor(F.col("purchase_date_key") / 10000).cast("int"))
 
 
 def materialize_build(spark: SparkSession, staging: Staging, path: str,
                       params: WarehouseParams | None = None, parallelism: int = 4) -> Warehouse:
-    """Build all nine tables into ``path`` and return them read back from Parquet.
-
-    Dimensions are written first; the facts are built from the written
-    dimensions, so their keys refer to exactly the rows that were published.
-    Tables that do not depend on each other are written by concurrent Spark
-    jobs (the seven dimensions, then the two facts), which keeps the cluster
-    busy when some of them are small.
-    """
+    """Build all nine tables into ``path`` and return them read back from Parquet."""
     params = params or WarehouseParams()
     staging.require_complete()
-    s = staging
-    dimension_plans = {
-        "dim_date": lambda: dims.dim_date(spark, params.calendar_start, params.calendar_end,
-                                          params.fiscal_start_month),
-        "dim_customer": lambda: dims.dim_customer(s["raw_customers"]),
-        "dim_product": lambda: dims.dim_product(s["raw_products"], s["raw_category_translation"]),
-        "dim_seller": lambda: dims.dim_seller(s["raw_sellers"]),
-        "dim_geography": lambda: dims.dim_geography(s["raw_geolocation"]),
-        "dim_payment_type": lambda: dims.dim_payment_type(s["raw_payments"]),
-        "dim_order_status": lambda: dims.dim_order_status(s["raw_orders"]),
-    }
-    out: dict[str, DataFrame] = _write_all(spark, dimension_plans, path, parallelism)
-
-    def year_partitioned(df: DataFrame) -> DataFrame:
-        return df.withColumn(PARTITION_COLUMN, F.floor(F.col("purchase_date_key") / 10000).cast("int"))
-
-    fact_plans = {
-        "fact_orders": lambda: year_partitioned(facts.fact_orders(
-            s["raw_order_items"], s["raw_orders"], s["raw_reviews"], out["dim_customer"],
-            out["dim_product"], out["dim_seller"], out["dim_order_status"])),
-        "fact_payments": lambda: year_partitioned(facts.fact_payments(
-            s["raw_payments"], s["raw_orders"], out["dim_customer"], out["dim_payment_type"])),
-    }
-    written = _write_all(spark, fact_plans, path, parallelism, [PARTITION_COLUMN])
-    out["fact_orders"] = written["fact_orders"].select(facts.FACT_ORDER_COLUMNS)
-    out["fact_payments"] = written["fact_payments"].select(facts.FACT_PAYMENT_COLUMNS)
-    return Warehouse({name: out[name] for name in TABLES}, path, params)
+    tables = TablesOnDemand(spark, staging, path, params, parallelism)
+    tables.need(TABLES)
+    return Warehouse({name: tables[name] for name in TABLES}, path, params)
 
 
 def _write_all(spark: SparkSession, plans: dict, path: str, parallelism: int,
                partition_by=()) -> dict[str, DataFrame]:
     """Build and write each named table, several Spark jobs at a time."""
     def run(name):
-        return name, _write_and_read(spark, plans[name](), f"{path}/{name}", partition_by)
+        return name, write_table(plans[name](), f"{path}/{name}", partition_by)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, plans))
@@ -194,18 +222,19 @@ def _source_key(root: str) -> str:
 
 def warehouse_for(spark: SparkSession, source_root: str,
                   params: WarehouseParams | None = None) -> Warehouse:
-    """The warehouse built from the raw sources under ``source_root``.
+    """The warehouse of the raw sources under ``source_root``.
 
-    Built once per Spark application and source folder into the shared
-    checkpoint folder, then reused by every analysis of that session.
+    Each table is built when an analysis first needs it, once per Spark
+    application and source folder, so an analysis only reads the sources it
+    depends on. The tables are written in the shared checkpoint folder.
     """
     params = params or WarehouseParams()
     key = (spark.sparkContext.applicationId, _source_key(source_root) + repr(params))
     with _SESSION_LOCK:
         wh = _SESSION_BUILDS.get(key)
         if wh is None:
-            wh = materialize_build(spark, load_staging(spark, source_root),
-                                   scratch_path(spark, "warehouse"), params)
+            path = scratch_path(spark, "warehouse")
+            wh = Warehouse(TablesOnDemand(spark, load_staging(spark, source_root), path, params), path, params)
             _SESSION_BUILDS[key] = wh
     return wh
 
@@ -224,15 +253,15 @@ SALES_ITEM_COLUMNS = [
 def sales_items(wh: Warehouse) -> DataFrame:
     """The order-item fact joined to its customer, product and seller attributes.
 
-    This is the star join every analysis starts from. It is written once per
-    warehouse build next to the other tables and then read with column pruning,
+    This is the star join every analysis starts from. Each session writes its
+    own copy once and then reads it with column pruning,
     so each analysis scans only the columns it uses instead of repeating the
     joins.
     """
     if wh.path is None:
         return _sales_items_plan(wh)
-    return wh.derived("sales_items", lambda: write_table(_sales_items_plan(wh),
-                                                          f"{wh.path}/_sales_items"))
+    return wh.derived("sales_items", lambda: write_table(
+        _sales_items_plan(wh), scratch_path(wh.fact_orders.sparkSession, "sales-items")))
 
 
 def _sales_items_plan(wh: Warehouse) -> DataFrame:

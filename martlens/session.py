@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -56,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/martlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str, source_root: str) -> str:
+    """The folder of one job's outputs for one source folder, the same in every application.
+
+    It lies under the folder that ``spark.checkpoint.dir`` names. Without that setting it
+    lasts as long as the session's own checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = source_root if "://" in source_root else os.path.abspath(source_root)
+    return f"{root.rstrip('/')}/martlens/{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"

@@ -66,11 +66,12 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Columns are selected by name and cast to the declared type, so a file
     written with wider or narrower physical types still yields the declared
-    schema, and only the declared columns are scanned.
+    schema, and only the declared columns are scanned. A declared column that
+    the file lacks is left out, so a profile can report it.
     """
     schema = raw_schema(name)
     df = spark.read.parquet(table_path(root, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
 
 
 def read_raw_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:

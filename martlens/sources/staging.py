@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from .raw import RAW_TABLES, read_raw, read_raw_if_present
+from .raw import RAW_TABLES, raw_schema, read_raw, read_raw_if_present
 
 # Cell values the loader reads as missing (the default missing-value tokens
 # of the CSV reader the exports were loaded with). Matched whole-cell and
@@ -90,6 +90,10 @@ class Staging:
             raise KeyError(f"source table {name} is missing")
         return self.tables[name]
 
+    def or_empty(self, spark: SparkSession, name: str) -> DataFrame:
+        """The staged table, or one without rows when it is missing."""
+        return self.tables[name] if name in self.tables else spark.createDataFrame([], raw_schema(name))
+
     def require_complete(self) -> None:
         if self.missing:
             raise FileNotFoundError(

@@ -28,6 +28,7 @@ def review_rank() -> Column:
         F.col("review_creation_date").isNotNull().alias("_dated"),
         (-created).alias("_newest_first"),
         F.col("review_id"),
+        F.col("review_score").isNull().alias("_no_score"),
         F.col("review_score"))
 
 

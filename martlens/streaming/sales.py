@@ -1,18 +1,11 @@
 """Running daily delivered sales from order items arriving as a stream.
 
-Items are matched to the current orders table kept by the order upsert
-stream. Each micro-batch:
-
-1. drops items already seen (stateful de-duplication on order and item number,
-   so a repeated item counts once however late it comes);
-2. joins the new items to delivered orders and appends them, with their
-   order's purchase date, to an item log partitioned by purchase date;
-3. recomputes the totals of only the purchase dates this batch touched, from
-   the item log (partition pruning keeps this to those dates), and writes them
-   to the daily table's log.
-
-A late item therefore updates its own purchase date, and a replayed batch
-rewrites its own log folders, so a restart neither loses nor repeats items.
+The stream keeps every item once: items already seen are dropped (stateful
+de-duplication on order and item number, however late a repeat comes), and each
+micro-batch writes its new items to its own folder of the item log, so a replayed
+batch rewrites its own rows. Whether an item counts, and on which day, depends on
+its order's current row, which may change after the item arrived. The daily totals
+are therefore taken from the whole item log and the current orders after each run.
 """
 
 from __future__ import annotations
@@ -22,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.exprs import parse_ts
+from ..sources.sinks import write_table
 from ..sources.staging import stage
 from . import changelog
 from .orders import run_orders_upsert
 
-DAILY_DDL = "purchase_date date, orders bigint, items bigint, revenue decimal(22,2)"
-ITEM_DDL = "order_id string, order_item_id int, value decimal(13,2), purchase_date date"
+ITEM_DDL = "order_id string, order_item_id int, value decimal(13,2)"
 
 
 def delivered_order_dates(orders: DataFrame) -> DataFrame:
@@ -44,49 +37,31 @@ def daily_totals(items: DataFrame) -> DataFrame:
         F.sum("value").cast("decimal(22,2)").alias("revenue"))
 
 
-def daily_sales_table(spark: SparkSession, daily_root: str) -> DataFrame:
-    log = changelog.read_log(spark, daily_root, StructType.fromDDL(DAILY_DDL))
-    return changelog.latest_batch_per_key(log, ["purchase_date"]).select(
-        "purchase_date", "orders", "items", "revenue")
-
-
-def start_daily_sales(spark: SparkSession, source_root: str, orders: DataFrame, work_root: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the item stream of ``source_root`` against the given current orders table."""
-    item_root, daily_root = f"{work_root}/items", f"{work_root}/daily"
-    delivered = delivered_order_dates(orders)
+def start_item_log(spark: SparkSession, source_root: str, work_root: str,
+                   max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the stream that adds the new items of ``source_root`` to the item log."""
     items = stage(changelog.raw_stream(spark, source_root, "raw_order_items", max_files_per_trigger))
     new_items = items.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()) \
-        .dropDuplicates(["order_id", "order_item_id"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        matched = batch.join(delivered, "order_id").select(
-            "order_id", "order_item_id",
-            (F.col("price") + F.col("freight_value")).alias("value"), "purchase_date")
-        # One file per purchase date and batch; a micro-batch bounds what one task writes.
-        changelog.write_batch(matched.repartition("purchase_date"), item_root, batch_id,
-                              ("purchase_date",))
-        item_log = spark.read.schema(f"{ITEM_DDL}, {changelog.BATCH_COLUMN} long").parquet(item_root)
-        # Dates this batch touched: at most one row per calendar day.
-        touched = item_log.where(F.col(changelog.BATCH_COLUMN) == batch_id) \
-            .select(F.col("purchase_date").alias("_day")).distinct()
-        # The semi-join on the partition column prunes the log to the touched dates
-        # (null-safe: items of orders without a purchase time form their own NULL day).
-        affected = item_log.join(F.broadcast(touched),
-                                 F.col("purchase_date").eqNullSafe(F.col("_day")), "left_semi")
-        changelog.write_batch(daily_totals(affected), daily_root, batch_id)
-
-    writer = (new_items.writeStream.outputMode("append").foreachBatch(apply)
+        .dropDuplicates(["order_id", "order_item_id"]) \
+        .select("order_id", "order_item_id", (F.col("price") + F.col("freight_value")).alias("value"))
+    writer = (new_items.writeStream.outputMode("append")
+              .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, f"{work_root}/items", batch_id))
               .option("checkpointLocation", f"{work_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def refresh_daily_sales(spark: SparkSession, orders: DataFrame, work_root: str) -> DataFrame:
+    """Rewrite the daily totals from the item log and the given current orders."""
+    items = changelog.read_log(spark, f"{work_root}/items", StructType.fromDDL(ITEM_DDL))
+    totals = daily_totals(items.join(delivered_order_dates(orders), "order_id"))
+    return write_table(totals, f"{work_root}/daily")
+
+
 def run_daily_sales(spark: SparkSession, source_root: str, work_root: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bring the orders table up to date from its stream, then run the item stream
-    over everything available and return the daily totals."""
+    """Bring the orders table up to date from its stream, then the item log from its own,
+    and return the daily totals."""
     orders = run_orders_upsert(spark, source_root, f"{work_root}/orders", max_files_per_trigger)
-    query = start_daily_sales(spark, source_root, orders, work_root, max_files_per_trigger)
-    query.awaitTermination()
-    return daily_sales_table(spark, f"{work_root}/daily")
+    start_item_log(spark, source_root, work_root, max_files_per_trigger).awaitTermination()
+    return refresh_daily_sales(spark, orders, work_root)

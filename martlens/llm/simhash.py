@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bytetext import slices, text_bytes
+from .bytetext import text_bytes
 from .components import connected_components
 from .scratch import materialize
 

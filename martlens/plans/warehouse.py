@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from ..sources.sinks import full_refresh, latest_published, mark_published, write_table
+from ..sources.sinks import latest_published, mark_published, write_table
 from ..sources.staging import Staging, load_staging
 from . import dimensions as dims
 from . import facts

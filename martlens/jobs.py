@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, explore, loading, measures, operations, products, revenue, service
+from .plans import addresses, customers, explore, lateness, loading, measures, operations, products, revenue, service
 from .plans import dimensions as dims
 from .plans import facts as fct
 from .plans import reload as rl
@@ -20,6 +20,7 @@ from .session import lasting_path, scratch_path
 from .sources.raw import read_raw
 from .sources.sinks import latest_published
 from .sources.staging import load_staging, sanitize_cells as clean_cells, staged_table
+from .streaming.orders import current_orders
 
 
 def _wh(spark: SparkSession, source_root: str) -> Warehouse:
@@ -438,6 +439,41 @@ def category_price_bands(spark: SparkSession, source_root: str) -> DataFrame:
     return service.price_bands(delivered_items(_wh(spark, source_root)))
 
 
+def _current_orders(spark: SparkSession, source_root: str) -> DataFrame:
+    return current_orders(staged_table(spark, source_root, "raw_orders"))
+
+
+def payment_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every order's payments against its items and freight, and which orders don't add up."""
+    items, payments = (staged_table(spark, source_root, t) for t in ("raw_order_items", "raw_payments"))
+    return operations.payment_reconciliation(items, payments, _current_orders(spark, source_root))
+
+
+def late_delivery_risk(spark: SparkSession, source_root: str) -> DataFrame:
+    """Learn from past deliveries which orders come late, keep the model, and score newer orders."""
+    tables = ("raw_order_items", "raw_customers", "raw_products", "raw_sellers")
+    features = lateness.purchase_features(
+        _current_orders(spark, source_root), *[staged_table(spark, source_root, t) for t in tables])
+    model = lateness.learn_late_risk(features)
+    if model is not None:
+        model.write().overwrite().save(lasting_path(spark, "late-risk-model", source_root))
+    return lateness.score_late_risk(model, features)
+
+
+# Addresses
+
+def customer_address_history(spark: SparkSession, source_root: str) -> DataFrame:
+    """Where each person lived from when to when, as their orders tell."""
+    return addresses.address_history(staged_table(spark, source_root, "raw_customers"),
+                                     _current_orders(spark, source_root))
+
+
+def city_standardization(spark: SparkSession, source_root: str) -> DataFrame:
+    """One standard name for every spelling of a city."""
+    return addresses.city_standardization(
+        {t: staged_table(spark, source_root, t) for t in addresses.PLACE_COLUMNS})
+
+
 # Approximate aggregates
 
 def payment_median_approx(spark: SparkSession, source_root: str) -> DataFrame:

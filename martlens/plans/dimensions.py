@@ -56,16 +56,21 @@ def report_calendar_coverage(orders: DataFrame, start: str = CALENDAR_START,
     return int(row["outside"])
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    """One row per staged customer record (repeats kept), with trimmed lower-case
-    city and trimmed upper-case state."""
-    cleaned = source_row_ids(customers, "_row").select(
+def cleaned_customers(customers: DataFrame) -> DataFrame:
+    """Staged customer records with trimmed lower-case city and trimmed upper-case state
+    (and any ``_``-prefixed helper columns of the input)."""
+    return customers.select(
         "customer_id", "customer_unique_id",
         F.col("customer_zip_code_prefix").alias("customer_zip_code"),
         trim_lower("customer_city").alias("customer_city"),
-        trim_upper("customer_state").alias("customer_state"), "_row")
+        trim_upper("customer_state").alias("customer_state"),
+        *[c for c in customers.columns if c.startswith("_")])
+
+
+def dim_customer(customers: DataFrame) -> DataFrame:
+    """One row per staged customer record (repeats kept), cleaned and keyed."""
     # Exact copies of a customer record are kept, each with its own key.
-    return dense_keys(cleaned, "customer_key", ["_row"]).drop("_row")
+    return dense_keys(cleaned_customers(source_row_ids(customers, "_row")), "customer_key", ["_row"]).drop("_row")
 
 
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:

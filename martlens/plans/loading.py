@@ -138,6 +138,9 @@ def stage_raw_sources(spark: SparkSession, source_root: str, staging_root: str)
     return _gathered(parts, f"{staging_root.rstrip('/')}/_profiles")
 
 
+# Folder of a build's load report.
+REPORT = "_load_report"
+
 FACT_KEY_LINKS = {
     "fact_orders": (("purchase_date_key", "dim_date", "date_key"),
                     ("delivery_date_key", "dim_date", "date_key"),
@@ -264,12 +267,41 @@ def build_warehouse(spark: SparkSession, source_root: str, builds_root: str,
     same tables (keys are assigned from the data, not from arrival order).
     Returns each table's row count and orphan keys.
     """
-    staging = load_staging(spark, source_root, fmt=fmt)
+    wh = publish_build(spark, load_staging(spark, source_root, fmt=fmt), builds_root, params)
+    return spark.read.parquet(f"{wh.path}/{REPORT}")
+
+
+def publish_build(spark: SparkSession, staging: Staging, builds_root: str,
+                  params: whm.WarehouseParams | None = None) -> whm.Warehouse:
+    """Build all tables from staged sources into a fresh folder, check them and publish them."""
     wh = whm.materialize_build(spark, staging, whm.new_build_path(builds_root), params)
-    report = write_table(warehouse_report(wh).coalesce(1), f"{wh.path}/_load_report")
+    report = write_table(warehouse_report(wh).coalesce(1), f"{wh.path}/{REPORT}")
     check_build(wh, staging, report)
     whm.publish(spark, wh)
-    return report
+    return wh
+
+
+def load_csv_exports(spark: SparkSession, csv_root: str, staging_root: str, builds_root: str) -> DataFrame:
+    """Build and publish the warehouse from the nine CSV exports under ``csv_root``.
+
+    The staged tables replace those of an earlier load under ``staging_root``. A missing
+    file raises FileNotFoundError before anything is written. Returns layer (staging or
+    warehouse), table_name, row_count and null_cells of every staged and built table.
+    """
+    exports = load_staging(spark, csv_root, fmt="csv")
+    exports.require_complete()
+    staged = write_tables_concurrently(exports.tables, staging_root)
+    wh = publish_build(spark, Staging(staged), builds_root)
+    return union_all([cell_counts(df, name).select(F.lit(layer).alias("layer"), "*")
+                      for layer, tables in (("staging", staged), ("warehouse", wh.tables))
+                      for name, df in tables.items()])
+
+
+def cell_counts(df: DataFrame, name: str) -> DataFrame:
+    """One row: table_name, row_count and null_cells, the NULL cells over all columns."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(c) for c in df.columns]).select(
+        F.lit(name).alias("table_name"), "row_count",
+        (F.col("row_count") * len(df.columns) - sum(F.col(c) for c in df.columns)).alias("null_cells"))
 
 
 def load_summary(wh: whm.Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_double, count_true, mean_of, pct, ratio, rnd
@@ -156,3 +156,32 @@ def payment_median_approx(wh: Warehouse, accuracy: int = MEDIAN_ACCURACY) -> Dat
     return g.select("payment_type", "year", "month", "transaction_count",
                     as_double(F.col("_median")).alias("approx_median_payment_value")) \
         .orderBy("year", "month", "payment_type")
+
+
+def payment_reconciliation(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Items and freight of every order against its payments, to the cent.
+
+    ``items`` and ``payments`` are staged rows, whose copies count once; ``orders`` holds
+    one current row per order. An order that only one side knows is listed as well.
+    """
+    zero = F.lit(0).cast("decimal(22,2)")
+
+    def once(rows: DataFrame, number: str, amount: Column, side: str) -> DataFrame:
+        single = rows.where("order_id is not null").groupBy("order_id", number).agg(F.max(amount).alias("amount"))
+        return single.select("order_id", F.lit(side).alias("side"), "amount")
+
+    lines = once(items, "order_item_id", F.col("price") + F.col("freight_value"), "item").unionByName(
+        once(payments, "payment_sequential", F.col("payment_value"), "payment"))
+
+    def total(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("amount"))), zero).cast("decimal(22,2)")
+
+    totals = lines.groupBy("order_id").agg(
+        total("item").alias("items_total"), total("payment").alias("payments_total"),
+        F.count_if(F.col("side") == "item").alias("items"), F.count_if(F.col("side") == "payment").alias("payments"))
+    difference = (F.col("payments_total") - F.col("items_total")).cast("decimal(22,2)")
+    result = F.when(F.col("items") == 0, "no items").when(F.col("payments") == 0, "no payment") \
+        .when(F.col("difference") == 0, "balanced").when(F.col("difference") < 0, "underpaid").otherwise("overpaid")
+    return totals.join(orders.select("order_id", "order_status"), "order_id", "left") \
+        .withColumn("difference", difference).select(
+            "order_id", "order_status", "items_total", "payments_total", "difference", result.alias("result"))

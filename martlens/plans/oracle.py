@@ -847,6 +847,32 @@ FROM it JOIN co ON it.order_id = co.order_id WHERE co.order_status = 'delivered'
 GROUP BY 1""")
 
 
+PAYMENT_RECONCILIATION_SQL = _with(", " + CURRENT_ORDERS_CTE + """,
+i AS (SELECT order_id, sum(v) AS v FROM (SELECT DISTINCT order_id, order_item_id, price + freight_value AS v
+      FROM s_order_items) GROUP BY 1),
+p AS (SELECT order_id, sum(v) AS v FROM (SELECT DISTINCT order_id, payment_sequential, payment_value AS v
+      FROM s_payments) GROUP BY 1),
+t AS (SELECT coalesce(i.order_id, p.order_id) AS order_id, i.v AS iv, p.v AS pv,
+             coalesce(p.v, 0) - coalesce(i.v, 0) AS d
+      FROM i FULL JOIN p ON i.order_id = p.order_id)
+SELECT t.order_id, co.order_status, coalesce(iv, 0) AS items_total, coalesce(pv, 0) AS payments_total, d AS difference,
+       CASE WHEN iv IS NULL THEN 'no items' WHEN pv IS NULL THEN 'no payment' WHEN d = 0 THEN 'balanced'
+            WHEN d < 0 THEN 'underpaid' ELSE 'overpaid' END AS result
+FROM t LEFT JOIN co ON t.order_id = co.order_id WHERE t.order_id IS NOT NULL""")
+
+CUSTOMER_ADDRESS_HISTORY_SQL = _with(", " + CURRENT_ORDERS_CTE + f""",
+a AS (SELECT customer_unique_id AS person, {_ts('order_purchase_timestamp')} AS since, order_id,
+             customer_zip_code_prefix AS zip, lower(trim(customer_city)) AS city, upper(trim(customer_state)) AS state
+      FROM s_customers c JOIN co ON c.customer_id = co.customer_id
+      WHERE order_purchase_timestamp IS NOT NULL AND customer_zip_code_prefix IS NOT NULL),
+one AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY person, since ORDER BY order_id DESC, zip DESC,
+          city DESC NULLS LAST, state DESC NULLS LAST) = 1),
+moves AS (SELECT * FROM one QUALIFY zip IS DISTINCT FROM lag(zip) OVER (PARTITION BY person ORDER BY since))
+SELECT person AS customer_unique_id, zip AS customer_zip_code, city AS customer_city, state AS customer_state,
+       since AS valid_from, lead(since) OVER w AS valid_to, lead(since) OVER w IS NULL AS is_current
+FROM moves WINDOW w AS (PARTITION BY person ORDER BY since)""")
+
+
 REVENUE_TRENDS_CALENDAR_SQL = _with(f""", {MONTHLY_SQL},
 mi AS (SELECT *, year * 12 + month - 1 AS idx FROM m),
 g AS (SELECT a.*, b.value_sum AS prev, c.value_sum AS prev12,
@@ -958,6 +984,8 @@ ORACLE_SQL: dict[str, str] = {
     "orders_stream_upsert": ORDERS_STREAM_UPSERT_SQL,
     "review_stream_latest": REVIEW_STREAM_LATEST_SQL,
     "daily_sales_stream": DAILY_SALES_STREAM_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "customer_address_history": CUSTOMER_ADDRESS_HISTORY_SQL,
     "revenue_trends_calendar": REVENUE_TRENDS_CALENDAR_SQL,
     "sales_overview_rows": SALES_OVERVIEW_ROWS_SQL,
     "segment_sliced_measures": SEGMENT_SLICED_MEASURES_SQL,

@@ -9,18 +9,25 @@ columns written as ``40.0`` are cast through decimal.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from .raw import RAW_TABLES, raw_schema
+from .sinks import path_exists
 from .staging import null_rule
 
-# Tables whose text may contain quoted line breaks; only these are read with
-# multi-line parsing, which keeps the other files splittable.
-MULTILINE_TABLES = ("raw_reviews",)
+# The largest exports hold ids, numbers and times only. Their files can be split; the
+# others' text may contain quoted line breaks, so each of their files is one task.
+SPLITTABLE_TABLES = ("raw_orders", "raw_order_items", "raw_payments")
+
+# How a column is recognised by its values when no types are declared. Numbers with a
+# leading zero are codes and stay text.
+INFERRED_TYPES = {
+    "bigint": r"^-?(0|[1-9]\d{0,17})$",
+    "double": r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$",
+    "boolean": r"^(?i:true|false)$",
+}
 
 
 def csv_path(root: str, name: str) -> str:
@@ -31,15 +38,15 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None,
                multiline: bool = False) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With a ``schema``, columns are read as text, missing-value tokens become
-    NULL and each column is cast to its declared type; without one, types are
-    inferred by Spark.
+    Columns are read as text, missing-value tokens become NULL and each column is cast
+    to its type in ``schema``. Without one, a column gets the first of ``INFERRED_TYPES``
+    that all its values have, and is text if none fits or it has no value.
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
               .option("multiLine", multiline).option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return _with_inferred_types(reader.csv(path))
     text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     # Keep empty fields as empty text so the null rule sees them like any other token.
     df = reader.option("nullValue", None).option("emptyValue", "").schema(text).csv(path)
@@ -55,10 +62,20 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None,
     return df.select(cols)
 
 
+def _with_inferred_types(text: DataFrame) -> DataFrame:
+    known = text.select([null_rule(F.col(f"`{c}`")).alias(c) for c in text.columns])
+    fits = known.agg(*[F.struct(F.count(f"`{c}`").alias("values"), *[
+        F.count_if(F.col(f"`{c}`").rlike(pattern)).alias(name) for name, pattern in INFERRED_TYPES.items()])
+        for c in text.columns]).first()
+    types = [next((t for t in INFERRED_TYPES if found["values"] and found[t] == found["values"]), "string")
+             for found in fits]
+    return known.select([F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(text.columns, types)])
+
+
 def read_raw_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw export from ``<root>/<name>.csv`` in its declared schema."""
-    return csv_ingest(spark, csv_path(root, name), raw_schema(name), name in MULTILINE_TABLES)
+    return csv_ingest(spark, csv_path(root, name), raw_schema(name), name not in SPLITTABLE_TABLES)
 
 
-def present_csv_tables(root: str) -> list[str]:
-    return [n for n in RAW_TABLES if "://" in root or os.path.exists(csv_path(root, n))]
+def present_csv_tables(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in RAW_TABLES if path_exists(spark, csv_path(root, n))]

@@ -75,7 +75,7 @@ def staged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _read_csv_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     from .csv import present_csv_tables, read_raw_csv
-    return read_raw_csv(spark, root, name) if name in present_csv_tables(root) else None
+    return read_raw_csv(spark, root, name) if name in present_csv_tables(spark, root) else None
 
 
 @dataclass

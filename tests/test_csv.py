@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlens.plans.loading import load_csv_exports
 from martlens.sources.csv import csv_ingest, csv_path
 from martlens.sources.raw import RAW_TABLES, raw_schema, read_raw
+from martlens.sources.sinks import latest_published
 from martlens.sources.staging import load_staging, stage
 
 
@@ -45,3 +48,20 @@ def test_csv_cells(spark, workdir):
     assert [tuple(r) for r in rows] == [("a", "01037", 'line one\nsaid "hi"', 40), ("b", None, None, None)]
     staged = stage(df).orderBy("id").collect()
     assert staged[0]["note"] == 'line one said "hi"'
+
+
+def test_types_are_inferred_behind_missing_value_tokens(spark, workdir):
+    path = os.path.join(workdir, "untyped.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("n,x,zip,flag,none,a.b\n1,NA,01037,true,,x\nNA,2.5,20000,n/a,NULL,1\n-7,1e3,,False,,2\n")
+    df = csv_ingest(spark, path)
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "boolean", "string", "string"]
+    assert [tuple(r) for r in df.collect()] == [
+        (1, None, "01037", True, None, "x"), (None, 2.5, "20000", None, None, "1"), (-7, 1000.0, None, False, None, "2")]
+
+
+def test_no_warehouse_is_built_when_a_file_is_missing(spark, tiny, workdir):
+    _to_csv(read_raw(spark, tiny, "raw_sellers"), csv_path(workdir, "raw_sellers"))
+    with pytest.raises(FileNotFoundError, match="raw_orders"):
+        load_csv_exports(spark, workdir, f"{workdir}/staging", f"{workdir}/builds")
+    assert not os.path.exists(f"{workdir}/staging") and latest_published(spark, f"{workdir}/builds") is None

@@ -97,13 +97,16 @@ def sliced_measures_by_segment(wh: Warehouse, segments: DataFrame, groups: Seque
 
 def measures_by_segment_group(wh: Warehouse, segments: DataFrame) -> DataFrame:
     """The executive measures per segment group and year (one slice per group present)."""
-    groups = [g for g in SEGMENT_GROUPS]
-    parts = [sliced_measures_by_segment(wh, segments, [g]).select(F.lit(g).alias("segment_group"), "*")
-             for g in groups]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("segment_group", "year")
+    from .revenue import executive_summary
+    items = _with_segment(delivered_items(wh), segments, "segment_group", "inner")
+    summary = executive_summary(wh, exact=True, items=items, by=["segment_group"])
+    return executive_measures(summary, by=["segment_group", "year"]).orderBy("segment_group", "year")
+
+
+def _with_segment(items: DataFrame, segments: DataFrame, column: str, how: str) -> DataFrame:
+    """Items with a column of their customer's segment (NULLs in the customer's grain match)."""
+    seg = segments.select(*RFM_GRAIN, column)
+    return items.join(seg, [items[k].eqNullSafe(seg[k]) for k in RFM_GRAIN], how).select(items["*"], seg[column])
 
 
 def revenue_mom(trends: DataFrame, by: Sequence[str] = (), filters: Filters = None) -> DataFrame:
@@ -222,11 +225,9 @@ def drill_down(wh: Warehouse, segments: DataFrame, scorecard: DataFrame) -> Data
     row groups, which keeps NULL data apart from rolled-up levels.
     """
     items = delivered_items(wh)
-    seg = segments.select(*RFM_GRAIN, "customer_segment")
-    cond = [items[k].eqNullSafe(seg[k]) for k in RFM_GRAIN]
-    with_seg = items.join(seg, cond, "left").select(items["*"], seg["customer_segment"])
-    tiers = scorecard.select("seller_id", "seller_tier")
-    enriched = with_seg.join(tiers, "seller_id", "left")
+    # Only the path that shows a segment or tier joins it.
+    enriched = {"segment": _with_segment(items, segments, "customer_segment", "left"),
+                "seller": items.join(scorecard.select("seller_id", "seller_tier"), "seller_id", "left")}
     ts = F.col("purchase_timestamp")
     paths = {
         "date": [F.year(ts), F.quarter(ts), F.month(ts), F.dayofmonth(ts)],
@@ -240,7 +241,7 @@ def drill_down(wh: Warehouse, segments: DataFrame, scorecard: DataFrame) -> Data
         n = len(levels)
         names = [f"_l{i + 1}" for i in range(n)]
         # Reduce items to one row per order and person within the finest level first.
-        per_order = enriched.select(*[lv.alias(nm) for lv, nm in zip(levels, names)],
+        per_order = enriched.get(path, items).select(*[lv.alias(nm) for lv, nm in zip(levels, names)],
                                     "order_id", "customer_unique_id", "total_order_value") \
             .groupBy(*names, "order_id", "customer_unique_id") \
             .agg(F.sum("total_order_value").alias("_v"))

@@ -7,6 +7,8 @@ year, year-to-date) run over a few dozen month rows, never over items.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,16 @@ from ..functions.exprs import keep, as_double, count_true, mean_of, pct, rnd
 from .warehouse import Warehouse, calendar_months, delivered_items
 
 
-def monthly_facts(wh: Warehouse, items: DataFrame | None = None) -> DataFrame:
+def monthly_facts(wh: Warehouse, items: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per purchase year and month of delivered items whose date key is in the calendar:
     distinct orders and persons, money sums, item counts and the review, late and
     arrival tallies every monthly view derives from (all exact).
 
-    ``items`` replaces the delivered items, e.g. with a slice of them."""
+    ``items`` replaces the delivered items, e.g. with a slice of them, and ``by`` names
+    columns of theirs to group by as well."""
     base = delivered_items(wh) if items is None else items
     items = base.join(calendar_months(wh), "purchase_date_key")
-    return items.groupBy("year", "quarter", "month", "month_name").agg(
+    return items.groupBy(*by, "year", "quarter", "month", "month_name").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_unique_id").alias("people"),
         F.sum("price").alias("price_sum"),
@@ -52,12 +55,13 @@ def _months_back(df: DataFrame, value: str, months: int, calendar_aligned: bool)
     return F.first(value).over(frame)
 
 
-def executive_summary(wh: Warehouse, exact: bool = False, items: DataFrame | None = None) -> DataFrame:
-    """Ten monthly business KPIs over delivered items (or the given slice of them)."""
+def executive_summary(wh: Warehouse, exact: bool = False, items: DataFrame | None = None,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Ten monthly business KPIs over delivered items (or the given ``items``, per ``by`` group)."""
     out = keep if exact else as_double
-    m = monthly_facts(wh, items)
+    m = monthly_facts(wh, items, by)
     return m.select(
-        "year", "quarter", "month", "month_name",
+        *by, "year", "quarter", "month", "month_name",
         F.col("orders").alias("total_orders"),
         F.col("people").alias("unique_customers"),
         out(F.col("price_sum")).alias("gross_revenue"),
@@ -68,7 +72,7 @@ def executive_summary(wh: Warehouse, exact: bool = False, items: DataFrame | Non
         F.col("late").alias("late_deliveries"),
         out(rnd(F.lit(100) - pct(F.col("late"), F.col("arrived")), 2)).alias("on_time_delivery_rate"),
         out(rnd(pct(F.col("shipping_sum"), F.col("value_sum")), 2)).alias("shipping_cost_ratio"),
-    ).orderBy("year", "month")
+    ).orderBy(*by, "year", "month")
 
 
 def _growth(cur, base):

@@ -275,10 +275,15 @@ def publish_build(spark: SparkSession, staging: Staging, builds_root: str,
                   params: whm.WarehouseParams | None = None) -> whm.Warehouse:
     """Build all tables from staged sources into a fresh folder, check them and publish them."""
     wh = whm.materialize_build(spark, staging, whm.new_build_path(builds_root), params)
+    check_and_publish(spark, wh, staging)
+    return wh
+
+
+def check_and_publish(spark: SparkSession, wh: whm.Warehouse, staging: Staging) -> None:
+    """Write the load report of a finished build, check the build and publish it."""
     report = write_table(warehouse_report(wh).coalesce(1), f"{wh.path}/{REPORT}")
     check_build(wh, staging, report)
     whm.publish(spark, wh)
-    return wh
 
 
 def load_csv_exports(spark: SparkSession, csv_root: str, staging_root: str, builds_root: str) -> DataFrame:

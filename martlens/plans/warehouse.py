@@ -154,15 +154,15 @@ class TablesOnDemand(dict):
             "dim_geography": lambda: dims.dim_geography(s["raw_geolocation"]),
             "dim_payment_type": lambda: dims.dim_payment_type(s["raw_payments"]),
             "dim_order_status": lambda: dims.dim_order_status(s["raw_orders"]),
-            "fact_orders": lambda: _with_year(facts.fact_orders(
+            "fact_orders": lambda: with_year(facts.fact_orders(
                 s["raw_order_items"], s["raw_orders"], s.or_empty(self.spark, "raw_reviews"),
                 *[self[d] for d in FACT_DIMENSIONS["fact_orders"]])),
-            "fact_payments": lambda: _with_year(facts.fact_payments(
+            "fact_payments": lambda: with_year(facts.fact_payments(
                 s["raw_payments"], s["raw_orders"], *[self[d] for d in FACT_DIMENSIONS["fact_payments"]])),
         }[name]
 
 
-def _with_year(df: DataFrame) -> DataFrame:
+def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.floor(F.col("purchase_date_key") / 10000).cast("int"))
 
 

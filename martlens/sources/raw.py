@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from .sinks import path_exists
 
 # Declared column types of each raw export, in column order. Timestamps stay
 # text; money is decimal(12,2); the spelling "lenght" is the export's own.
@@ -76,10 +75,4 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_raw_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """Like :func:`read_raw`, but returns None when the table does not exist."""
-    path = table_path(root, name)
-    if "://" not in path and not os.path.exists(path):
-        return None
-    try:
-        return read_raw(spark, root, name)
-    except AnalysisException:
-        return None
+    return read_raw(spark, root, name) if path_exists(spark, table_path(root, name)) else None

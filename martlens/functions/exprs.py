@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # could then be a cent out).
 NUM_TYPE = "decimal(24,4)"
 DEN_TYPE = "decimal(22,2)"
-WIDE_MONEY = "decimal(22,2)"
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -95,17 +94,3 @@ def month_name(c: Column | str) -> Column:
 def day_name(c: Column | str) -> Column:
     """Full English day name, e.g. 'Monday'."""
     return F.date_format(col_(c), "EEEE")
-
-
-def key_year(k: Column | str) -> Column:
-    """Year of a yyyymmdd key."""
-    return F.floor(col_(k) / 10000).cast("int")
-
-
-def key_month(k: Column | str) -> Column:
-    """Month of a yyyymmdd key."""
-    return F.pmod(F.floor(col_(k) / 100), F.lit(100)).cast("int")
-
-
-def key_quarter(k: Column | str) -> Column:
-    return (F.floor((key_month(k) - 1) / 3) + 1).cast("int")

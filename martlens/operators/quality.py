@@ -11,15 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..functions.exprs import as_double, pct, rnd
 
-PROFILE_SCHEMA = ("table_name string, row_count bigint, column_count int, duplicate_rows bigint, "
-                  "null_pct double, status string, missing_columns array<string>")
-
 
 def _null_cells(columns: Sequence[str]):
     """Number of NULL cells in the current row."""
@@ -50,26 +46,14 @@ def _verified_duplicates(df: DataFrame, by_hash: DataFrame) -> DataFrame:
                       .alias("duplicate_rows"))
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row: the number of rows beyond the first in each group of rows equal in
-    all columns (NULLs equal).
-
-    Only two hashes per row are shuffled to find candidate groups; the rows of
-    candidate groups (usually few) are then grouped by all their columns, so a
-    hash collision can never be counted as a duplicate and wide text columns
-    are shuffled only for rows that may be repeated.
-    """
-    by_hash = df.select(*_hashes([F.col(c) for c in df.columns])) \
-        .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
-    return _verified_duplicates(df, by_hash)
-
-
 def table_profile(df: DataFrame, name: str, required_cols: Sequence[str] | None = None) -> DataFrame:
     """One row: rows, columns, repeated rows beyond the first, null cells as % of all
     cells (0 for an empty table), PASS/FAIL on required columns and the missing ones.
 
     Rows and null cells are summed in the same hash aggregation that finds the
-    candidate repeated rows (see :func:`duplicate_rows`).
+    candidate repeated rows. Only two hashes per row are shuffled for it; the rows of
+    candidate groups (usually few) are then grouped by all their columns, so a hash
+    collision never counts as a repeat.
     """
     cols = df.columns
     required = list(required_cols or [])
@@ -185,11 +169,3 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-
-
-def empty_profile(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PROFILE_SCHEMA)

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm.decontamination import benchmark_matches
-from martlens.llm.jobs import document_tokens
+from martlens.llm.jobs import pack_texts
 from martlens.llm.language import UNDETERMINED, learn_languages, predict_language
-from martlens.llm.packing import pack_documents
 from martlens.llm.scratch import materialize
 from martlens.llm.secrets import find_secrets, learn_random_strings, redact
 from martlens.llm.simhash import near_duplicate_groups
@@ -51,9 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in training sequences; a null text is its end mark only."""
-    counted = docs.select("doc_id", document_tokens(F.col("text")).alias("tokens"))
-    return pack_documents(counted, "tokens")
+    """Place every document in training sequences; a null text is its end id only."""
+    return pack_texts(docs)
 
 
 STAGES = [

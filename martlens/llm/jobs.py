@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from .chat import token_count
 from .decontamination import benchmark_matches
 from .language import learn_languages, predict_language
 from .packing import pack_documents
@@ -18,7 +17,7 @@ from .repeats import remove_repeated_passages
 from .search import top_inner_products, usable
 from .secrets import find_secrets, learn_random_strings
 from .simhash import near_duplicate_groups
-from .tokenfiles import read_token_files, write_token_files
+from .tokenfiles import read_token_files, token_counts, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,10 +42,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files and read back each document's place, size and checksum."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    files = write_token_files(_table(spark, folder, "documents"), scratch_path(spark, "tokens"), tokenizer)
+    files = write_token_files(_table(spark, folder, "documents"), scratch_path(spark, "tokens"), _tokenizer())
     return read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
@@ -59,13 +61,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, or piece of a long one, in training sequences."""
-    docs = _table(spark, folder, "documents")
-    return pack_documents(docs.select("doc_id", document_tokens(F.col("text")).alias("tokens")), "tokens")
+    return pack_texts(_table(spark, folder, "documents"))
 
 
-def document_tokens(text: Column) -> Column:
-    """Words and punctuation marks of a text and its end mark."""
-    return F.coalesce(token_count(text) - 2, F.lit(1))
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Pack documents by their token ids, as many as their token files hold."""
+    return pack_documents(token_counts(docs, _tokenizer()), "n_tokens")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

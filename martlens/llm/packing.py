@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .scratch import materialize
+
 # Permitted sequence lengths in tokens and the cost of a training step on each: longer
 # sequences pay more for attention, shorter ones more often for the fixed part.
 SEQUENCE_COSTS = {1024: 1.1, 2048: 2.1, 4096: 4.2, 8192: 8.8}
@@ -32,8 +34,10 @@ def pack_documents(docs: DataFrame, tokens_col: str, id_col: str = "doc_id",
     in parallel; sequences do not span groups.
     """
     longest = max(costs)
-    counted = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                          F.greatest(F.coalesce(F.col(tokens_col).cast("bigint"), F.lit(0)), F.lit(0)).alias("n"))
+    # Written because it is read twice and counting tokens is the costly part.
+    counted = materialize(docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"),
+        F.greatest(F.coalesce(F.col(tokens_col).cast("bigint"), F.lit(0)), F.lit(0)).alias("n")), "token-counts")
     pieces = counted.withColumn("piece", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.greatest(F.ceil(F.col("n") / longest) - 1, F.lit(0)).cast("bigint")))).select(
         "doc_id", "piece", (F.col("piece") * longest).alias("first_token"),

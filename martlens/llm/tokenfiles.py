@@ -109,6 +109,21 @@ def id_type(vocabulary: int):
     return np.dtype("<u2") if vocabulary <= 1 << 16 else np.dtype("<u4")
 
 
+def token_counts(docs: DataFrame, tokenizer: str, end_id: int = 2,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and n_tokens of each document: the number of ids that ``write_token_files``
+    stores for it, its end id included."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer, end_id)
+        for batch in batches:
+            sizes = [len(ids) // encoder.kind.itemsize for ids in encoder.encode(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
+
+    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
+        .mapInArrow(counted, "doc_id bigint, n_tokens bigint")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write all documents by ascending id and return the table of files.

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from martlens.llm import jobs
 from martlens.llm.chat import conversation_digests, escape, format_conversations, unescape
 from martlens.llm.packing import SEQUENCE_COSTS, pack_documents
 from martlens.llm.revisits import canonical_url, resolve_revisits
@@ -103,6 +104,20 @@ def test_packing_places_every_token_once_at_low_cost(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, tokens bigint"), "tokens").count() == 0
 
 
+def test_packed_lengths_are_those_of_the_token_files(spark, tiny):
+    packed = jobs.packed_sequences(spark, tiny).groupBy("doc_id").agg(F.sum("n_tokens")).collect()
+    assert {tuple(r) for r in packed} == {tuple(r) for r in jobs.token_files(spark, tiny).select("doc_id", "n_tokens").collect()}
+
+
+def test_a_long_text_without_spaces_is_cut(spark, tiny):
+    # A made-up text of random letters.
+    text = "".join(random.Random(10).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=15_000))
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, tiny).orderBy("doc_id", "piece").collect()
+    assert [(r["doc_id"], r["first_token"]) for r in pieces] == [(1, 0), (1, 8192), (2, 0)]
+    assert pieces[0]["n_tokens"] == 8192 and pieces[2]["n_tokens"] == 1
+
+
 def test_top_products_equal_plain_python(spark):
     rng = random.Random(8)
     vectors = [(k, [float(rng.randint(-9, 9)) * (1 + k % 5) for _ in range(24)]) for k in range(2500)]

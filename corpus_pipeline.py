@@ -15,7 +15,7 @@ from martlens.llm.jobs import pack_texts
 from martlens.llm.language import UNDETERMINED, learn_languages, predict_language
 from martlens.llm.scratch import materialize
 from martlens.llm.secrets import find_secrets, learn_random_strings, redact
-from martlens.llm.simhash import near_duplicate_groups
+from martlens.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,11 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group. Rows that
-    share an id stay or go together; rows with a null id stay."""
-    later = near_duplicate_groups(docs, shingle=4, radius=4).where("doc_id <> component_id") \
-        .select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any one
+    if several rows have that id or none has an id."""
+    return drop_near_duplicates(docs, shingle=4, radius=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,18 +71,42 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, bl
     fingerprints within the radius agree on at least ``blocks - radius`` blocks, so
     only fingerprints that share such a choice of blocks meet, and none is missed.
     """
-    prints = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                                     fingerprint(F.col(text_col).cast("string"), shingle).alias("print")),
-                         "fingerprints")
-    links = _links(prints.select("print").distinct(), radius, blocks)
-    groups = connected_components(links, "left", "right")
-    grouped = prints.join(groups, F.col("print") == F.col("node"), "left") \
-        .select("doc_id", "print", F.coalesce("component", "print").alias("component"))
+    prints = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
+                         fingerprint(F.col(text_col).cast("string"), shingle).alias("print"))
+    grouped = _grouped(prints, radius, blocks)
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "component").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int = 6,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep exactly one row of each group that ``near_duplicate_groups`` finds.
+
+    It is the row with the smallest id; null ids come last, and of several rows with
+    that id any one stays. All columns are kept.
+    """
+    # Written, so that a row has the same number whenever it is read.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    doc = F.col("doc")
+    grouped = _grouped(rows.select("row", doc[id_col].cast("bigint").alias("doc_id"),
+                                   fingerprint(doc[text_col].cast("string"), shingle).alias("print")), radius, blocks)
+    first = grouped.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"),
+        F.count("*").alias("rows")).where("rows > 1").select("component", F.col("first.row").alias("kept"))
+    later = grouped.join(first, "component").where("row <> kept").select("row")
+    return rows.join(later, "row", "left_anti").select("doc.*")
+
+
+def _grouped(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """``prints`` with the column component, which is the same for all rows of a group."""
+    prints = materialize(prints, "fingerprints")
+    links = _links(prints.select("print").distinct(), radius, blocks)
+    groups = connected_components(links, "left", "right")
+    return prints.join(groups, F.col("print") == F.col("node"), "left") \
+        .select(*prints.columns, F.coalesce("component", "print").alias("component"))
+
+
 def _links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
     """Links that connect all fingerprints within the radius (chains of links, not all pairs)."""
     edges = [64 * k // blocks for k in range(blocks + 1)]

@@ -168,6 +168,18 @@ def test_revisits_equal_a_plain_search(spark):
             assert mine["headers"] == stored | {k: v for k, v in own.items() if k in ("etag", "date", "last-modified")}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, tiny):
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(100)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]),
+            (None, texts[2]), (7, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id bigint, text string, row string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, tiny)
+    assert kept.columns == docs.columns
+    assert sorted(((r["text"], r["doc_id"]) for r in kept.collect()), key=str) == sorted(
+        zip(texts, (1, None, 7, 7)), key=str)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").withColumn("spans", F.lit("clash"))
     odd = [(90_001, None, "en", "s", 0, "x"), (90_002, "12 34", None, "s", 5, "x"), (90_003, "Hello there", None, None, 11, "x"),

@@ -4,16 +4,21 @@ result as a DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .bytepairs import decode_ids, encode_text
+from .codes import encode_vectors, learn_codebooks
 from .decontamination import benchmark_matches
 from .language import learn_languages, predict_language
+from .lexical import rank_documents
 from .packing import pack_documents
 from .repeats import remove_repeated_passages
+from .scratch import materialize
 from .search import top_inner_products, usable
 from .secrets import find_secrets, learn_random_strings
 from .simhash import near_duplicate_groups
@@ -99,3 +104,34 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = benchmark_matches(F.col("text"), _table(spark, folder, "benchmark"))
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.item_id", "leak.containment")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and SHA-256 of each document's byte-pair token ids, and the SHA-256 of the text decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = _table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-byte code of each vector in steps of 1/256, its error and that of all vectors
+    with its label, and the checksum of the codebooks."""
+    vectors = _table(spark, folder, "embeddings").where(usable(F.col("embedding"))).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x)).alias("vector"))
+    books = learn_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame(
+            [], "vec_id bigint, code string, error bigint, label_error bigint, codebooks_sha256 string")
+    coded = materialize(encode_vectors(vectors, books), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

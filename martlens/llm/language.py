@@ -8,6 +8,7 @@ corrected for the hits that the filter's density alone would give.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 from .bytetext import PUNCTUATION, mixed, slices, text_bytes
 
 NGRAM_BYTES = 5
-SLOTS = 1 << 20
 PROBES = 3
+# How often the filter may hold an n-gram that its fullest language lacks.
+FALSE_RATE = 0.02
 UNDETERMINED = "und"
 _DIGITS = np.isin(np.arange(256), np.frombuffer(b"0123456789", np.uint8))
 _NO_LETTER = PUNCTUATION | _DIGITS
 # Languages in one bitmask; further ones go to further filters.
 _BITS = 64
+# Text handled at a time; its n-grams need about 50 bytes of memory per byte.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -39,29 +43,32 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    id_col: str = "doc_id", sample_docs: int = 500,
-                    ngrams_per_language: int = 40_000) -> LanguageModel:
+                    id_col: str = "doc_id", sample_docs: int = 500) -> LanguageModel:
     """Fill the filters from labelled documents.
 
-    Takes the ``sample_docs`` labelled texts of each language whose ids hash lowest
-    and keeps the ``ngrams_per_language`` n-grams found in most of them (and in at
-    least one in a hundred). Rows with a null text or label are not used.
+    Takes the ``sample_docs`` labelled texts of each language whose ids hash lowest (all, if
+    there are fewer) and every n-gram found in at least one in a hundred of them. The
+    filters are as large as their n-grams need. Rows with a null text or label are not used.
     """
+    spark = docs.sparkSession
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                           F.col(lang_col).cast("string").alias("lang")) \
+                           F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("hash")) \
         .where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(totals, key=lambda lang: (-totals[lang], lang))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.select("id", "lang").withColumn("rank", F.row_number().over(by_hash)) \
-        .where(F.col("rank") <= sample_docs).select("id", "lang").distinct()
-    sample = labelled.join(chosen, ["id", "lang"]).select("lang", "text")
+    # A cut-off that about four times the sample passes: only their texts are moved and ranked.
+    limits = spark.createDataFrame(
+        [(lang, _cut_off((4 * sample_docs + 100) / totals[lang]), min(sample_docs, totals[lang])) for lang in languages],
+        "lang string, last bigint, sampled bigint")
+    by_hash = Window.partitionBy("lang").orderBy("hash", "id", F.xxhash64("text"))
+    sample = labelled.join(limits, "lang").where("hash <= last").withColumn("rank", F.row_number().over(by_hash)) \
+        .where(F.col("rank") <= sample_docs).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
             offsets, data = text_bytes(pc.utf8_lower(batch.column(1)))
-            for first, last in slices(offsets):
+            for first, last in slices(offsets, _SLICE_BYTES):
                 grams, valid, bounds = _ngrams(data, offsets, first, last)
                 for lang in set(langs[first:last]):
                     own = [np.unique(grams[a:b][valid[a:b]]) for a, b, x in
@@ -71,58 +78,84 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                         [pa.array([lang] * len(values), pa.string()), pa.array(values.astype(np.int64)),
                          pa.array(docs_with)], names=["lang", "gram", "docs"])
 
-    grams = sample.mapInArrow(counted, "lang string, gram bigint, docs bigint") \
-        .groupBy("lang", "gram").agg(F.sum("docs").alias("docs"))
-    by_docs = Window.partitionBy("lang").orderBy(F.desc("docs"), "gram")
-    kept = grams.withColumn("rank", F.row_number().over(by_docs)) \
-        .where(F.col("rank") <= ngrams_per_language).select("lang", "gram", "docs").toArrow()
+    kept = sample.mapInArrow(counted, "lang string, gram bigint, docs bigint") \
+        .groupBy("lang", "gram").agg(F.sum("docs").alias("docs")) \
+        .join(limits, "lang").where("docs * 100 >= sampled").select("lang", "gram").toArrow()
     names, values = np.array(kept["lang"].to_pylist(), object), kept["gram"].to_numpy().astype(np.uint64)
-    often = kept["docs"].to_numpy()
-    filters = [np.zeros(SLOTS, _mask_type(len(languages[at:at + _BITS])))
+    own = [values[names == lang] for lang in languages]
+    slots = _slots_for(max(map(len, own), default=0))
+    filters = [np.zeros(slots, _mask_type(len(languages[at:at + _BITS])))
                for at in range(0, len(languages), _BITS)]
     rates = np.zeros(len(languages))
-    for k, lang in enumerate(languages):
+    for k, grams in enumerate(own):
         table, bit = filters[k // _BITS], k % _BITS
-        used = values[(names == lang) & (often * 100 >= min(sample_docs, totals[lang]))]
-        for slots in _slots(used):
-            table[slots] |= table.dtype.type(1 << bit)
+        for places in _slots(grams, slots):
+            table[places] |= table.dtype.type(1 << bit)
         rates[k] = float(np.mean((table >> table.dtype.type(bit)) & table.dtype.type(1))) ** PROBES
     return LanguageModel(languages, filters, rates)
 
 
+def _cut_off(share: float) -> int:
+    """The 64-bit hash below which ``share`` of all hashes lie."""
+    return min(int(share * 2 ** 64), 2 ** 64 - 1) - 2 ** 63
+
+
+def _slots_for(ngrams: int) -> int:
+    """A power of two large enough for the false-positive rate."""
+    wanted = -PROBES * ngrams / math.log(1 - FALSE_RATE ** (1 / PROBES))
+    return 1 << max(10, math.ceil(math.log2(max(wanted, 1))))
+
+
 def predict_language(text: Column, model: LanguageModel, spark) -> Column:
-    """A struct of the predicted language and its score from 0 to 1.
+    """A struct of the predicted language, its score from 0 to 1 and the text's number of n-grams.
 
     A null text or one without a letter is ``und`` with score 0, as is every text
     when no language was learned. A text with letters but no known n-gram gets the
     most frequent language with score 0; ties go to the more frequent language.
     """
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("ngrams"))
     if not model.languages:
         return nothing
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,ngrams:bigint>")
     def identified(texts: pa.Array) -> pa.Array:
         model = shared.value
         offsets, data = text_bytes(pc.utf8_lower(texts))
-        parts = [np.zeros((0, len(model.languages)))]
-        for first, last in slices(offsets):
-            parts.append(_shares(model, *_ngrams(data, offsets, first, last)))
+        parts, counts = [np.zeros((0, len(model.languages)))], [np.zeros(0, np.int64)]
+        for first, last in slices(offsets, _SLICE_BYTES):
+            found, count = _shares(model, *_ngrams(data, offsets, first, last))
+            parts.append(found)
+            counts.append(count)
         shares = np.concatenate(parts)
         best = shares.argmax(axis=1)
         names = pa.array(model.languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays(
-            [names, pa.array(shares[np.arange(len(best)), best])], names=["lang", "score"])
+            [names, pa.array(shares[np.arange(len(best)), best]), pa.array(np.concatenate(counts))],
+            names=["lang", "score", "ngrams"])
 
     return F.when(text.rlike(r"\p{L}"), identified(text)).otherwise(nothing)
 
 
-def _shares(model: LanguageModel, grams: np.ndarray, valid: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Share of each text's n-grams that each language holds, without false positives."""
+def in_known_language(text: Column, model: LanguageModel, spark, min_ngrams: int = 20,
+                      min_score: float = 0.05) -> Column:
+    """Whether a text can be in one of the learned languages.
+
+    It is not if it is null, has no letter, or has at least ``min_ngrams`` n-grams of which
+    no language holds more than chance gives. Shorter texts tell too little to be rejected,
+    and so does every text with a letter when no language was learned.
+    """
+    if not model.languages:
+        return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    found = predict_language(text, model, spark)
+    return (found["lang"] != UNDETERMINED) & ((found["ngrams"] < min_ngrams) | (found["score"] >= min_score))
+
+
+def _shares(model: LanguageModel, grams: np.ndarray, valid: np.ndarray, bounds: np.ndarray):
+    """Share of each text's n-grams that each language holds, without false positives, and their number."""
     grams = grams[valid]
     ends = np.concatenate(([0], np.cumsum(valid)))[bounds]
-    slots = list(_slots(grams))
+    slots = list(_slots(grams, len(model.filters[0])))
     hits = np.zeros((len(bounds) - 1, len(model.languages)))
     for k, table in enumerate(model.filters):
         masks = table[slots[0]]
@@ -132,7 +165,7 @@ def _shares(model: LanguageModel, grams: np.ndarray, valid: np.ndarray, bounds:
             bit = (masks >> masks.dtype.type(lang % _BITS)) & masks.dtype.type(1)
             hits[:, lang] = np.diff(np.concatenate(([0], np.cumsum(bit, dtype=np.int64)))[ends])
     shares = hits / np.maximum(np.diff(ends), 1)[:, None]
-    return np.clip((shares - model.false_rates) / np.maximum(1 - model.false_rates, 1e-9), 0, 1)
+    return np.clip((shares - model.false_rates) / np.maximum(1 - model.false_rates, 1e-9), 0, 1), np.diff(ends)
 
 
 def _ngrams(data: np.ndarray, offsets: np.ndarray, first: int, last: int):
@@ -159,10 +192,12 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray, first: int, last: int):
     return grams, valid, bounds
 
 
-def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
+def _slots(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
     spread = mixed(grams)
-    for k in range(PROBES):
-        yield ((spread >> np.uint64(21 * k)) & np.uint64(SLOTS - 1)).astype(np.int64)
+    step = spread >> np.uint64(32) | np.uint64(1)
+    for _ in range(PROBES):
+        yield (spread & np.uint64(size - 1)).astype(np.int64)
+        spread = spread + step
 
 
 def _mask_type(languages: int):

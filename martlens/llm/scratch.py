@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
 from ..sources.sinks import write_table
@@ -10,6 +13,19 @@ from ..sources.sinks import write_table
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Other session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return it read back.
 
@@ -17,9 +33,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     files of the write are dropped when it ends, since nothing reads them again.
     """
     spark = df.sparkSession
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
+    with settings(spark, {_CLEANUP: "true"}):
         return write_table(df, scratch_path(spark, name))
-    finally:
-        spark.conf.set(_CLEANUP, before)

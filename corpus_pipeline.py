@@ -12,19 +12,16 @@ from pyspark.sql import functions as F
 
 from martlens.llm.decontamination import benchmark_matches
 from martlens.llm.jobs import pack_texts
-from martlens.llm.language import UNDETERMINED, learn_languages, predict_language
-from martlens.llm.scratch import materialize
+from martlens.llm.language import in_known_language, learn_languages
+from martlens.llm.scratch import materialize, settings
 from martlens.llm.secrets import find_secrets, learn_random_strings, redact
 from martlens.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null and empty texts and those without a letter.
-    A text with letters is never dropped, not even if no label is there to learn from."""
-    model = learn_languages(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predict_language(F.col("text"), model, spark)["lang"] != UNDETERMINED)
+    """Drop documents in no learned language: null and empty texts, those without a letter,
+    and those whose n-grams no language holds. Texts too short to tell stay."""
+    return docs.where(in_known_language(F.col("text"), learn_languages(docs), spark))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,9 +58,14 @@ STAGES = [
 ]
 
 
+# Whole rows pass through Python in every stage; batches of this size keep its workers small.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), f"pipeline-{name}")
+    with settings(spark, BATCH_SETTINGS):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder), f"pipeline-{name}")
     return docs

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import addresses, customers, explore, lateness, loading, measures, operations, products, revenue, service
+from .plans import addresses, customers, explore, journeys, lateness, loading, measures, nearest, operations, \
+    products, revenue, service, workload
 from .plans import dimensions as dims
 from .plans import facts as fct
 from .plans import reload as rl
@@ -460,6 +461,35 @@ def late_delivery_risk(spark: SparkSession, source_root: str) -> DataFrame:
     return lateness.score_late_risk(model, features)
 
 
+def nearest_sellers(spark: SparkSession, source_root: str) -> DataFrame:
+    """The five closest sellers of each category for every customer zip."""
+    wh = _wh(spark, source_root)
+    return nearest.nearest_sellers(delivered_items(wh), wh.dim_customer, wh.dim_seller, wh.dim_geography)
+
+
+def seller_open_orders(spark: SparkSession, source_root: str) -> DataFrame:
+    """How many orders each seller has in hand over time, and the most at once."""
+    return workload.open_orders(workload.order_spans(
+        staged_table(spark, source_root, "raw_order_items"), _current_orders(spark, source_root)))
+
+
+def product_return_risk(spark: SparkSession, source_root: str) -> DataFrame:
+    """Low-score share of each product's reviews against that of its category."""
+    return products.return_risk(delivered_items(_wh(spark, source_root)))
+
+
+# What people buy next
+
+def next_category_sequences(spark: SparkSession, source_root: str) -> DataFrame:
+    """Categories that at least ten persons bought one after another."""
+    return journeys.category_paths(delivered_items(_wh(spark, source_root)))
+
+
+def repeat_purchase_survival(spark: SparkSession, source_root: str) -> DataFrame:
+    """Chance that a new customer orders again within N days."""
+    return journeys.repeat_purchase_survival(delivered_items(_wh(spark, source_root)), customers.AS_OF)
+
+
 # Addresses
 
 def customer_address_history(spark: SparkSession, source_root: str) -> DataFrame:
@@ -474,6 +504,11 @@ def city_standardization(spark: SparkSession, source_root: str) -> DataFrame:
         {t: staged_table(spark, source_root, t) for t in addresses.PLACE_COLUMNS})
 
 
+def city_misspellings(spark: SparkSession, source_root: str) -> DataFrame:
+    """City names of one state that are one or two letters apart."""
+    return addresses.city_misspellings(city_standardization(spark, source_root))
+
+
 # Approximate aggregates
 
 def payment_median_approx(spark: SparkSession, source_root: str) -> DataFrame:
@@ -517,3 +552,9 @@ def daily_sales_stream(spark: SparkSession, source_root: str) -> DataFrame:
     """Stream the order items and keep running daily delivered sales."""
     from .streaming.sales import run_daily_sales
     return run_daily_sales(spark, source_root, lasting_path(spark, "sales-stream", source_root))
+
+
+def event_sessions_stream(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream the user events and keep each user's visits with the purchases in them."""
+    from .streaming.sessions import run_sessions
+    return run_sessions(spark, source_root, lasting_path(spark, "event-sessions-stream", source_root))

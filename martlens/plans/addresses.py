@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.exprs import parse_ts, trim_lower, trim_upper
+from ..session import scratch_path
+from ..sources.sinks import write_table
 from .dimensions import cleaned_customers
 
 # City and state columns of the tables that name places.
@@ -77,3 +79,38 @@ def city_standardization(staged: dict[str, DataFrame]) -> DataFrame:
     by_use = Window.partitionBy("state", "_city").orderBy(F.desc("_uses"), "_name")
     return spellings.withColumn("_uses", uses).select(
         "raw_city", "state", F.first("_name").over(by_use).alias("standard_city"), "row_count")
+
+
+def _without_one(text: Column) -> Column:
+    """All strings that ``text`` becomes by leaving out one character (none if it is empty)."""
+    places = F.filter(F.sequence(F.lit(0), F.length(text)), lambda at: at > 0)
+    return F.transform(places, lambda at: F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text))))
+
+
+def city_misspellings(standardized: DataFrame) -> DataFrame:
+    """Pairs of cities of one state whose names are one or two edits apart, the rarer one first.
+
+    ``standardized`` comes from ``city_standardization``; case, accents and spacing make no
+    difference. An edit inserts, deletes or replaces one character. Two names within two
+    edits have a string in common that each becomes by leaving out up to two characters, so
+    cities are joined on those strings instead of compared with each other, and the
+    candidates' distance is then computed.
+    """
+    spark = standardized.sparkSession
+    cities = standardized.groupBy("state", F.col("standard_city").alias("city")).agg(F.sum("row_count").alias("rows")) \
+        .withColumn("name", city_identity(F.col("city")))
+    cities = write_table(cities, scratch_path(spark, "cities"))
+    shorter = cities.withColumn("one", _without_one(F.col("name"))).select(
+        "*", F.explode(F.array_distinct(F.concat(
+            F.array("name"), "one", F.flatten(F.transform("one", _without_one))))).alias("part"))
+    # A missing state is a state of its own.
+    keyed = shorter.select(F.struct("state", "city", "name", "rows").alias("c"),
+                           F.xxhash64(F.col("state").isNull(), "state", "part").alias("key"))
+    pairs = keyed.select("key", F.col("c").alias("a")).join(keyed.select("key", F.col("c").alias("b")), "key") \
+        .where(F.col("a.state").eqNullSafe(F.col("b.state")) & (F.col("a.city") != F.col("b.city"))
+               & ((F.col("a.rows") < F.col("b.rows")) | ((F.col("a.rows") == F.col("b.rows")) & (F.col("a.city") > F.col("b.city"))))) \
+        .select("a", "b").distinct()
+    return pairs.select(
+        F.col("a.state").alias("state"), F.col("a.city").alias("rare_city"), F.col("b.city").alias("common_city"),
+        F.col("a.rows").alias("rare_rows"), F.col("b.rows").alias("common_rows"),
+        F.levenshtein("a.name", "b.name").alias("edits")).where("edits <= 2")

@@ -182,7 +182,11 @@ def seller_cohort_retention(wh: Warehouse) -> DataFrame:
 
 def customer_ltv(wh: Warehouse, years: int = 2) -> DataFrame:
     """Annualised order frequency, projected lifetime value over ``years`` years and
-    a revenue quintile per (person, state) over delivered items."""
+    a revenue quintile per (person, state) over delivered items.
+
+    With no time between first and last purchase, or none known, frequency is the number
+    of orders and the value that of one mean item.
+    """
     base = customer_orders(delivered_items(wh), LTV_GRAIN)
     life = whole_days(F.col("first_purchase"), F.col("last_purchase"))
     base = base.withColumn("customer_lifespan_days", life)
@@ -199,9 +203,9 @@ def customer_ltv(wh: Warehouse, years: int = 2) -> DataFrame:
         F.col("value_sum").alias("total_revenue"),
         avg.alias("avg_order_value"),
         "first_purchase", "last_purchase", "customer_lifespan_days",
-        F.when(L > 0, rnd(freq, 2)).when(L == 0, orders.cast("decimal(20,0)"))
+        F.when(L > 0, rnd(freq, 2)).otherwise(orders.cast("decimal(20,0)"))
          .alias("purchase_frequency_annual"),
-        F.when(L > 0, rnd(clv, 2)).when(L == 0, rnd(avg, 2)).alias("estimated_clv_2yr"))
+        F.when(L > 0, rnd(clv, 2)).otherwise(rnd(avg, 2)).alias("estimated_clv_2yr"))
     tiered = with_ntile(out, [F.col("total_revenue").asc_nulls_last()] + _tiebreak(LTV_GRAIN),
                         5, "clv_tier")
     return tiered.select(

@@ -217,12 +217,30 @@ def _text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _new_prefixes(rows: DataFrame, names: list[str], who: str, prefix: str) -> DataFrame:
+    """Distinct ``who`` at every level of a path, as numbers that add up.
+
+    Per leaf, column ``<prefix>d`` counts those of its ``who`` that none of the leaves before
+    it shares a value of level d with. Summed over the leaves below any value of level d,
+    that is the number of distinct ``who`` there.
+    """
+    in_order = Window.partitionBy(who).orderBy(*names)
+    shared = F.lit(len(names))
+    for depth in range(len(names), 0, -1):
+        same = F.lag(names[depth - 1]).over(in_order).eqNullSafe(F.col(names[depth - 1]))
+        shared = F.when(same, shared).otherwise(depth - 1)
+    shared = F.when(F.row_number().over(in_order) == 1, -1).otherwise(shared)
+    return rows.select(*names, who).distinct().withColumn("_shared", shared).groupBy(*names).agg(
+        *[F.count_if(F.col("_shared") < depth).alias(f"{prefix}{depth}") for depth in range(len(names) + 1)])
+
+
 def drill_down(wh: Warehouse, segments: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Totals (value, distinct orders, distinct persons) at every level of the five drill paths.
 
-    Each path is a ``rollup`` over its levels, so one aggregation yields every
-    prefix, the grand total included; ``grouping_id`` tells how many levels a
-    row groups, which keeps NULL data apart from rolled-up levels.
+    Each path is first reduced to one row per leaf, with counts that add up to distinct
+    orders and persons at every level above, so the ``rollup`` over its levels only sums
+    leaves. ``grouping_id`` tells how many levels a row groups, which keeps NULL data apart
+    from rolled-up levels.
     """
     items = delivered_items(wh)
     # Only the path that shows a segment or tier joins it.
@@ -240,24 +258,28 @@ def drill_down(wh: Warehouse, segments: DataFrame, scorecard: DataFrame) -> Data
     for path, levels in paths.items():
         n = len(levels)
         names = [f"_l{i + 1}" for i in range(n)]
-        # Reduce items to one row per order and person within the finest level first.
-        per_order = enriched.get(path, items).select(*[lv.alias(nm) for lv, nm in zip(levels, names)],
-                                    "order_id", "customer_unique_id", "total_order_value") \
-            .groupBy(*names, "order_id", "customer_unique_id") \
-            .agg(F.sum("total_order_value").alias("_v"))
-        rolled = per_order.rollup(*names).agg(
-            F.sum("_v").alias("total_value"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_unique_id").alias("people"),
-            F.grouping_id().alias("_gid"))
+        rows = enriched.get(path, items).select(*[lv.alias(nm) for lv, nm in zip(levels, names)],
+                                                F.col("order_id").alias("_order"), F.col("customer_unique_id").alias("_person"),
+                                                "total_order_value")
+        leaves = rows.groupBy(*names).agg(F.sum("total_order_value").alias("_value")) \
+            .unionByName(_new_prefixes(rows, names, "_order", "_orders"), allowMissingColumns=True) \
+            .unionByName(_new_prefixes(rows, names, "_person", "_people"), allowMissingColumns=True)
+        counts = [f"{what}{depth}" for what in ("_orders", "_people") for depth in range(n + 1)]
+        rolled = leaves.rollup(*names).agg(F.sum("_value").alias("total_value"), *[F.sum(c).alias(c) for c in counts],
+                                           F.grouping_id().alias("_gid"))
         depth = (F.lit(n) - F.bit_count(F.col("_gid"))).cast("int")
+
+        def at_depth(what: str) -> Column:
+            return F.get(F.array(*[f"{what}{d}" for d in range(n + 1)]), depth)
+
         cols = [F.lit(path).alias("path"), depth.alias("depth")]
         for i in range(4):
             if i < n:
                 cols.append(F.when(depth > i, _text(F.col(names[i]))).alias(f"level{i + 1}"))
             else:
                 cols.append(F.lit(None).cast("string").alias(f"level{i + 1}"))
-        cols += [as_double(F.col("total_value")).alias("total_value"), "orders", "people"]
+        cols += [as_double(F.col("total_value")).alias("total_value"), at_depth("_orders").alias("orders"),
+                 at_depth("_people").alias("people")]
         parts.append(rolled.select(cols))
     out = parts[0]
     for p in parts[1:]:

@@ -430,9 +430,9 @@ SELECT customer_unique_id, customer_state, total_orders, CAST(rev AS DOUBLE) AS
        CAST(rev AS DOUBLE) / items AS avg_order_value, first_purchase, last_purchase,
        L AS customer_lifespan_days,
        CASE WHEN L > 0 THEN {rdiv('total_orders * 36525', '100 * L', 2)}
-            WHEN L = 0 THEN CAST(total_orders AS DOUBLE) END AS purchase_frequency_annual,
+            ELSE CAST(total_orders AS DOUBLE) END AS purchase_frequency_annual,
        CASE WHEN L > 0 THEN {rdiv(cents('rev') + ' * total_orders * 36525 * 2', '10000 * items * L', 2)}
-            WHEN L = 0 THEN {rdiv(cents('rev'), '100 * items', 2)} END AS estimated_clv_2yr,
+            ELSE {rdiv(cents('rev'), '100 * items', 2)} END AS estimated_clv_2yr,
        CAST(ntile(5) OVER (ORDER BY rev ASC NULLS LAST, customer_unique_id ASC NULLS LAST,
                            customer_state ASC NULLS LAST) AS INTEGER) AS clv_tier
 FROM s""")
@@ -921,6 +921,61 @@ SELECT segment_group, year, CAST(sum(value_sum) AS DOUBLE) AS total_revenue,
 FROM esg GROUP BY segment_group, year""")
 
 
+# Every change of every seller is counted anew over all of the seller's orders.
+SELLER_OPEN_ORDERS_SQL = _with(", " + CURRENT_ORDERS_CTE + f""",
+sp AS (SELECT DISTINCT seller_id, order_id, {_ts('order_purchase_timestamp')} AS b, coalesce(
+              {_ts('order_delivered_carrier_date')}, {_ts('order_delivered_customer_date')}) AS e, order_status
+       FROM s_order_items JOIN co USING (order_id) WHERE seller_id IS NOT NULL),
+ok AS (SELECT * FROM sp WHERE b IS NOT NULL AND (e IS NULL OR e > b)
+         AND (order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable'))
+         AND NOT (e IS NULL AND order_status IS NOT DISTINCT FROM 'delivered')),
+ti AS (SELECT seller_id, b AS t FROM ok UNION SELECT seller_id, e FROM ok WHERE e IS NOT NULL),
+ct AS (SELECT ti.seller_id, t, count(*) FILTER (WHERE b <= t AND (e > t OR e IS NULL)) AS n
+       FROM ti JOIN ok USING (seller_id) GROUP BY 1, 2),
+ch AS (SELECT * FROM ct QUALIFY n IS DISTINCT FROM lag(n) OVER (PARTITION BY seller_id ORDER BY t))
+SELECT seller_id, t AS valid_from, lead(t) OVER (PARTITION BY seller_id ORDER BY t) AS valid_to,
+       n AS open_orders, max(n) OVER (PARTITION BY seller_id) AS peak_open_orders FROM ch""")
+
+REPEAT_PURCHASE_SURVIVAL_SQL = _with(""",
+o AS (SELECT customer_unique_id AS person, order_id, min(purchase_timestamp) AS t FROM d
+      WHERE purchase_timestamp < TIMESTAMP '2018-10-01' GROUP BY 1, 2),
+p AS (SELECT list_sort(list(t)) AS ts FROM o GROUP BY person),
+w AS (SELECT len(ts) > 1 AS back, floor((epoch(CASE WHEN len(ts) > 1 THEN ts[2] ELSE TIMESTAMP '2018-10-01' END)
+             - epoch(ts[1])) / 86400)::INT AS days FROM p),
+r AS (SELECT days, count(*) AS returned FROM w WHERE back GROUP BY 1),
+n AS (SELECT r.days, r.returned, count(*) AS at_risk FROM r JOIN w ON w.days >= r.days GROUP BY 1, 2)
+SELECT days, at_risk, returned, 100 * (1 - product(1 - returned / at_risk) OVER (ORDER BY days)) AS return_pct FROM n""")
+
+PRODUCT_RETURN_RISK_SQL = _with(""",
+r AS (SELECT DISTINCT product_id, category_name_en AS category, order_id, review_score <= 2 AS low FROM d
+      WHERE review_score IS NOT NULL),
+c AS (SELECT *, avg(low::INT) OVER (PARTITION BY category) AS category_low_share FROM r),
+g AS (SELECT product_id, category, category_low_share, count(*) AS reviews, count(*) FILTER (WHERE low) AS low_reviews
+      FROM c GROUP BY 1, 2, 3)
+SELECT *, low_reviews / reviews AS low_share, (low_reviews + 10 * category_low_share) / (reviews + 10) AS adjusted_low_share,
+       CASE WHEN category_low_share > 0 THEN adjusted_low_share / category_low_share END AS risk_ratio FROM g""")
+
+# Every zip is compared with every offer.
+NEAREST_SELLERS_SQL = _with(f""", {GEO_CTE},
+pt AS (SELECT zip, radians(lat::DOUBLE) AS lat, radians(lng::DOUBLE) AS lng FROM geo WHERE lat IS NOT NULL AND lng IS NOT NULL),
+s AS (SELECT DISTINCT category_name_en AS category, d.seller_id, lat, lng FROM d
+      JOIN s_sellers ON s_sellers.seller_id = d.seller_id JOIN pt ON zip = seller_zip_code_prefix
+      WHERE category_name_en IS NOT NULL),
+z AS (SELECT DISTINCT customer_zip_code, lat, lng FROM dc JOIN pt ON zip = customer_zip_code),
+a AS (SELECT customer_zip_code, category, seller_id, round(2 * 6371 * asin(least(1, sqrt(
+        sin((s.lat - z.lat) / 2) ** 2 + cos(s.lat) * cos(z.lat) * sin((s.lng - z.lng) / 2) ** 2))), 3) AS distance_km
+      FROM z CROSS JOIN s)
+SELECT *, row_number() OVER (PARTITION BY customer_zip_code, category ORDER BY distance_km, seller_id) AS rank_position
+FROM a QUALIFY rank_position <= 5""")
+
+EVENT_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= INTERVAL 30 MINUTE AS same FROM e),
+g AS (SELECT *, count(*) FILTER (WHERE same IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM n)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM g GROUP BY user_id, visit"""
+
 ORACLE_SQL: dict[str, str] = {
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
@@ -989,4 +1044,9 @@ ORACLE_SQL: dict[str, str] = {
     "revenue_trends_calendar": REVENUE_TRENDS_CALENDAR_SQL,
     "sales_overview_rows": SALES_OVERVIEW_ROWS_SQL,
     "segment_sliced_measures": SEGMENT_SLICED_MEASURES_SQL,
+    "seller_open_orders": SELLER_OPEN_ORDERS_SQL,
+    "repeat_purchase_survival": REPEAT_PURCHASE_SURVIVAL_SQL,
+    "product_return_risk": PRODUCT_RETURN_RISK_SQL,
+    "nearest_sellers": NEAREST_SELLERS_SQL,
+    "event_sessions_stream": EVENT_SESSIONS_SQL,
 }

@@ -17,10 +17,6 @@ from .raw import RAW_TABLES, raw_schema
 from .sinks import path_exists
 from .staging import null_rule
 
-# The largest exports hold ids, numbers and times only. Their files can be split; the
-# others' text may contain quoted line breaks, so each of their files is one task.
-SPLITTABLE_TABLES = ("raw_orders", "raw_order_items", "raw_payments")
-
 # How a column is recognised by its values when no types are declared. Numbers with a
 # leading zero are codes and stay text.
 INFERRED_TYPES = {
@@ -34,16 +30,18 @@ def csv_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.csv"
 
 
-def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None,
-               multiline: bool = False) -> DataFrame:
+def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a headed CSV file or folder.
 
+    Any text may hold line breaks, so a file can only be read from its start: every file is
+    one task, and large exports are best delivered as folders of many files.
+
     Columns are read as text, missing-value tokens become NULL and each column is cast
     to its type in ``schema``. Without one, a column gets the first of ``INFERRED_TYPES``
     that all its values have, and is text if none fits or it has no value.
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-              .option("multiLine", multiline).option("mode", "FAILFAST")
+              .option("multiLine", True).option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return _with_inferred_types(reader.csv(path))
@@ -74,7 +72,7 @@ def _with_inferred_types(text: DataFrame) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw export from ``<root>/<name>.csv`` in its declared schema."""
-    return csv_ingest(spark, csv_path(root, name), raw_schema(name), name not in SPLITTABLE_TABLES)
+    return csv_ingest(spark, csv_path(root, name), raw_schema(name))
 
 
 def present_csv_tables(spark: SparkSession, root: str) -> list[str]:

@@ -15,7 +15,7 @@ from martlens.sources.raw import RAW_TABLES, table_path
 
 def duckdb_result(source_root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "events"):
         path = table_path(source_root, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

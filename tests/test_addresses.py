@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 
 from martlens import jobs
 from martlens.plans import addresses
@@ -62,3 +64,39 @@ def test_spellings_of_one_city(spark):
     got = {r["raw_city"]: r["standard_city"] for r in addresses.city_standardization(staged).collect()}
     assert set(got) == set(names[:-1])
     assert got.pop("sao paolo") == "sao paolo" and set(got.values()) == {"são paulo"}
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misspellings_equal_comparing_all_names(spark):
+    """Made-up names, also very short, accented and wide ones, and a missing state."""
+    rng = random.Random(4)
+    names = {"são paulo", "sao palo", "são paluo", "", "a", "ab", "xy", "abc", "日本", "日木", "é", "rio-x", "rio x"}
+    names |= {"".join(rng.choices("abc ", k=rng.randint(1, 9))).strip() for _ in range(120)}
+    names = sorted({_identity(n): n for n in names}.values())
+    rows = [(n.upper(), state, n, rng.randint(1, 4)) for n in names for state in ("SP", None)]
+    rows += [("other spelling", "SP", names[5], 3), ("são paulo", "RJ", "são paulo", 9)]
+    df = spark.createDataFrame(rows, "raw_city string, state string, standard_city string, row_count bigint")
+    uses = Counter()
+    for _, state, city, n in rows:
+        uses[state, city] += n
+    expected = set()
+    for (state, a), (other, b) in combinations(uses, 2):
+        edits = _edits(_identity(a), _identity(b))
+        if state == other and edits <= 2:
+            rare, common = sorted((a, b), key=lambda c: (-uses[state, c], c.encode()), reverse=True)
+            expected.add((state, rare, common, uses[state, rare], uses[state, common], edits))
+    got = addresses.city_misspellings(df).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 100
+
+
+def _identity(name: str) -> str:
+    plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.category(c).startswith("M"))
+    return " ".join(plain.lower().split())

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from martlens.plans.loading import load_csv_exports
 from martlens.sources.csv import csv_ingest, csv_path
 from martlens.sources.raw import RAW_TABLES, raw_schema, read_raw
-from martlens.sources.sinks import latest_published
+from martlens.sources.sinks import latest_published, write_table
 from martlens.sources.staging import load_staging, stage
 
 
@@ -34,6 +34,21 @@ def test_all_raw_tables_round_trip_through_csv(spark, odd, workdir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def test_any_text_column_may_hold_line_breaks_and_quotes(spark, tiny, workdir):
+    """Every text of every table gets a made-up end with line breaks, a quote and a comma."""
+    made_up = 'a "b", c\r\nd\n'
+    changed = {}
+    for name in RAW_TABLES:
+        raw = read_raw(spark, tiny, name).limit(50)
+        changed[name] = write_table(raw.select([F.concat(F.col(c), F.lit(made_up)).alias(c) if t == "string" else F.col(c)
+                                    for c, t in raw.dtypes]), f"{workdir}/{name}")
+        _to_csv(changed[name], csv_path(workdir, name))
+    staged = load_staging(spark, workdir, fmt="csv")
+    for name, raw in changed.items():
+        a, b = staged[name], stage(raw)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
 def test_csv_cells(spark, workdir):
     path = os.path.join(workdir, "cells.csv")
     with open(path, "w", encoding="utf-8") as f:
@@ -43,7 +58,7 @@ def test_csv_cells(spark, workdir):
         f.write('a,01037,"line one\nsaid ""hi""",40.0\n')
         f.write('b,NA,,NA\n')
     schema = StructType.fromDDL("id string, zip string, note string, qty int")
-    df = csv_ingest(spark, path, schema=schema, multiline=True)
+    df = csv_ingest(spark, path, schema=schema)
     rows = df.orderBy("id").collect()
     assert [tuple(r) for r in rows] == [("a", "01037", 'line one\nsaid "hi"', 40), ("b", None, None, None)]
     staged = stage(df).orderBy("id").collect()

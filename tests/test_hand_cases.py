@@ -75,6 +75,15 @@ def test_customer_ltv_examples(spark, workdir):
     assert got["bob"]["estimated_clv_2yr"] == 150.0
 
 
+def test_lifetime_value_without_a_purchase_time(spark, workdir):
+    root = _shop(spark, _root(workdir, "a3-undated"), [order("o1", "c1", purchase=None), order("o2", "c2", purchase=None)],
+                 [item("o1", 1, price="90.00", freight="10.00"), item("o2", 1, price="190.00", freight="10.00")],
+                 customers=[customer("c1", "ann"), customer("c2", "ann")])
+    ann = jobs.customer_ltv(spark, root).first()
+    assert ann["customer_lifespan_days"] is None
+    assert (ann["purchase_frequency_annual"], ann["estimated_clv_2yr"]) == (2.0, 150.0)
+
+
 def test_market_basket_example(spark, workdir):
     orders, items = [], []
     for i in range(10):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from martlens.sources.staging import stage
 from martlens.streaming.orders import current_orders, orders_table, start_orders_upsert
 from martlens.streaming.reviews import reviews_table, start_review_latest
 from martlens.streaming.sales import daily_totals, delivered_order_dates, run_daily_sales
+from martlens.streaming.sessions import run_sessions, sessions_table, start_sessions
 
 
 def _split(spark, src_root, name, dst_root, parts, shuffle_seed):
@@ -61,3 +63,37 @@ def test_daily_sales_stream_equals_batch(spark, odd, workdir):
     expected = daily_totals(items.join(delivered_order_dates(orders), "order_id").select(
         "order_id", (F.col("price") + F.col("freight_value")).alias("value"), "purchase_date"))
     assert _same(streamed, expected.select(*streamed.columns))
+
+
+EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+
+
+def _event(no: int, hour: int, minute: int, kind: str = "view", user: int | None = 1) -> tuple:
+    return no, datetime(2024, 1, 1, hour, minute), user, kind, None, None
+
+
+def test_a_late_event_joins_two_sessions(spark, workdir):
+    """Made-up events arrive in three files, the run being started anew for the last."""
+    path, work = f"{workdir}/events.parquet", f"{workdir}/work"
+
+    def arrive(events):
+        spark.createDataFrame(events, EVENTS).coalesce(1).write.mode("append").parquet(path)
+        return sorted(tuple(r) for r in run_sessions(spark, workdir, work, max_files_per_trigger=1).collect())
+
+    ten, late = datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 10, 50)
+    assert arrive([_event(1, 10, 0), _event(2, 10, 50, "purchase")]) == [(1, ten, ten, 1, 0), (1, late, late, 1, 1)]
+    arrive([_event(2, 10, 50, "purchase"), _event(5, 9, 0, "PURCHASE", 2), _event(6, 9, 0, user=None)])
+    joined = arrive([_event(3, 10, 25), _event(7, 11, 20), _event(8, 11, 51)])
+    end, alone, nine = datetime(2024, 1, 1, 11, 20), datetime(2024, 1, 1, 11, 51), datetime(2024, 1, 1, 9)
+    assert joined == [(1, ten, end, 4, 1), (1, alone, alone, 1, 0), (2, nine, nine, 1, 0)]
+
+
+def test_sessions_do_not_depend_on_arrival(spark, odd, workdir):
+    events = spark.read.parquet(f"{odd}/events.parquet")
+    events.withColumn("_p", F.pmod(F.xxhash64(*events.columns), F.lit(4))).repartition(4, "_p").drop("_p") \
+        .write.parquet(f"{workdir}/events.parquet")
+    start_sessions(spark, workdir, f"{workdir}/work", max_files_per_trigger=1).awaitTermination()
+    split = sessions_table(spark, f"{workdir}/work/table")
+    assert _same(split, run_sessions(spark, odd, f"{workdir}/whole"))
+    known = events.where("user_id is not null and ts is not null").distinct().count()
+    assert split.agg(F.sum("events")).first()[0] == known

@@ -230,7 +230,7 @@ def _new_prefixes(rows: DataFrame, names: list[str], who: str, prefix: str) -> D
         same = F.lag(names[depth - 1]).over(in_order).eqNullSafe(F.col(names[depth - 1]))
         shared = F.when(same, shared).otherwise(depth - 1)
     shared = F.when(F.row_number().over(in_order) == 1, -1).otherwise(shared)
-    return rows.select(*names, who).distinct().withColumn("_shared", shared).groupBy(*names).agg(
+    return rows.select(*names, who).withColumn("_shared", shared).groupBy(*names).agg(
         *[F.count_if(F.col("_shared") < depth).alias(f"{prefix}{depth}") for depth in range(len(names) + 1)])
 
 

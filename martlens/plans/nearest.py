@@ -10,7 +10,7 @@ from ..sources.sinks import write_table
 
 EARTH_RADIUS_KM = 6371.0
 # Cell sides in km, searched one after another. Chords within the last reach the whole sphere.
-CELL_SIDES = (10, 40, 160, 640, 13_000)
+CELL_SIDES = (20, 100, 500, 13_000)
 AXES = ("x", "y", "z")
 
 
@@ -27,11 +27,11 @@ def located(zips: DataFrame, geography: DataFrame) -> DataFrame:
     return zips.join(points, "zip")
 
 
-def _distance_km(a: str, b: str) -> Column:
-    """Length of the shortest way over the surface, rounded to metres; exact for close and for opposite places."""
-    (ax, ay, az), (bx, by, bz) = ([F.col(f"{side}.{axis}") for axis in AXES] for side in (a, b))
-    across = F.sqrt((ay * bz - az * by) ** 2 + (az * bx - ax * bz) ** 2 + (ax * by - ay * bx) ** 2)
-    return F.round(F.atan2(across, ax * bx + ay * by + az * bz) * EARTH_RADIUS_KM, 3)
+def _metres(offer: Column) -> Column:
+    """Length of the shortest way over the surface from a row's place to that of ``offer``, rounded."""
+    across, up, along = (F.col(a) - offer[a] for a in AXES)
+    half = F.sqrt(across * across + up * up + along * along) / (2 * EARTH_RADIUS_KM)
+    return F.floor(F.asin(F.least(half, F.lit(1.0))) * (2000 * EARTH_RADIUS_KM) + 0.5)
 
 
 def _cell(side: float, shifts: dict[str, Column] | None = None) -> Column:
@@ -62,6 +62,7 @@ def nearest_sellers(items: DataFrame, customers: DataFrame, sellers: DataFrame,
     categories = [r[0] for r in offers.select("category").distinct().collect()]
     homes = located(customers.select(F.col("customer_zip_code").alias("zip")).distinct(), geography)
     waiting = homes.withColumn("category", F.explode(F.lit(categories).cast("array<string>")))
+    waiting = write_table(waiting, scratch_path(spark, "zip-categories"))
     around = [F.explode(F.lit([-1, 0, 1])).alias(f"shift_{a}") for a in AXES]
 
     found = []
@@ -69,22 +70,20 @@ def nearest_sellers(items: DataFrame, customers: DataFrame, sellers: DataFrame,
         near = offers
         for shift in around:
             near = near.select("*", shift)
-        near = near.withColumn("cell", _cell(side, {a: F.col(f"shift_{a}") for a in AXES}))
-        pairs = waiting.withColumn("cell", _cell(side)).alias("home").join(near.alias("offer"), ["category", "cell"]) \
-            .select("category", F.col("home.zip").alias("zip"), "seller_id", _distance_km("home", "offer").alias("distance_km"))
-        group = Window.partitionBy("zip", "category")
-        best = pairs.withColumn("rank_position", F.row_number().over(group.orderBy("distance_km", "seller_id"))) \
-            .where(F.col("rank_position") <= k)
-        if side == CELL_SIDES[-1]:
-            found.append(best)
-            break
+        # Every offer goes to its own cell and all around it, so a zip finds its candidates in one cell.
+        cells = near.withColumn("cell", _cell(side, {a: F.col(f"shift_{a}") for a in AXES})) \
+            .groupBy("category", "cell").agg(F.collect_list(F.struct("seller_id", *AXES)).alias("offers"))
+        ranked = F.slice(F.array_sort(F.transform(
+            "offers", lambda o: F.struct(_metres(o).alias("metres"), o["seller_id"].alias("seller_id")))), 1, k)
+        compared = write_table(waiting.withColumn("cell", _cell(side)).join(cells, ["category", "cell"], "left")
+                               .select("zip", "category", *AXES, ranked.alias("nearest")), scratch_path(spark, "nearest-sellers"))
         # Rounding must not hide a seller just beyond the cells.
-        sure = (F.count("*").over(group) == k) & (F.max("distance_km").over(group) < side - 0.001)
-        settled = write_table(best.withColumn("sure", sure).where("sure").drop("sure"), scratch_path(spark, "nearest-sellers"))
-        found.append(settled)
-        waiting = write_table(waiting.join(settled.where("rank_position = 1"), ["zip", "category"], "left_anti"),
-                              scratch_path(spark, "zips-without-sellers"))
+        sure = F.coalesce(F.get("nearest", F.lit(k - 1))["metres"] < side * 1000 - 1, F.lit(False)) \
+            if side != CELL_SIDES[-1] else F.lit(True)
+        found.append(compared.where(sure).select("zip", "category", F.posexplode("nearest").alias("place", "seller")))
+        waiting = compared.where(~sure).drop("nearest")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.select(F.col("zip").alias("customer_zip_code"), "category", "rank_position", "seller_id", "distance_km")
+    return out.select(F.col("zip").alias("customer_zip_code"), "category", (F.col("place") + 1).alias("rank_position"),
+                      "seller.seller_id", (F.col("seller.metres") / 1000).alias("distance_km"))

@@ -25,42 +25,58 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Text split at a time, in characters.
 BLOCK_CHARS = 1 << 20
 # Pre-tokens whose ids are kept, and the longest of them.
-_KNOWN_PIECES = 400_000
+_KNOWN_PIECES = 800_000
 _KNOWN_CHARS = 64
-_WORD_BITS = 256
+_WORD_SHIFT = 8
+_WORD_MASK = (1 << _WORD_SHIFT) - 1
 
 
 class RankQueue:
-    """Positions by rank; ``pop`` returns the leftmost position of the lowest rank."""
+    """Positions by rank; ``pop`` returns the leftmost position of the lowest rank.
 
-    def __init__(self):
+    Bit r of ``words[w]`` is set while rank 256 * w + r has positions, and bit w of
+    ``used`` while ``words[w]`` is not 0.
+    """
+
+    __slots__ = ("buckets", "words", "used")
+
+    def __init__(self, ranks: list[int]):
+        """Position p has rank ``ranks[p]``; a negative one has none."""
         self.buckets: dict[int, list[int]] = {}
-        # Bit r of words[w] is set while rank w * _WORD_BITS + r has positions, bit w of used while words[w] is not 0.
         self.words: dict[int, int] = {}
         self.used = 0
+        for position, rank in enumerate(ranks):
+            if rank >= 0:
+                self.push(rank, position)
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
+        if rank in self.buckets:
+            heappush(self.buckets[rank], position)
             return
         self.buckets[rank] = [position]
-        word, bit = divmod(rank, _WORD_BITS)
-        self.words[word] = self.words.get(word, 0) | 1 << bit
-        self.used |= 1 << word
+        word = rank >> _WORD_SHIFT
+        if word in self.words:
+            self.words[word] |= 1 << (rank & _WORD_MASK)
+        else:
+            self.words[word] = 1 << (rank & _WORD_MASK)
+            self.used |= 1 << word
 
     def pop(self) -> tuple[int, int]:
-        word = (self.used & -self.used).bit_length() - 1
+        used = self.used
+        word = (used & -used).bit_length() - 1
         bits = self.words[word]
-        rank = word * _WORD_BITS + (bits & -bits).bit_length() - 1
+        rank = (word << _WORD_SHIFT) + (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.used &= self.used - 1
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        bits &= bits - 1
+        if bits:
+            self.words[word] = bits
+        else:
+            del self.words[word]
+            self.used = used & (used - 1)
+        return rank, bucket[0]
 
 
 class _Pieces(dict):
@@ -98,29 +114,31 @@ class BytePairs:
         # A linked list of parts: part p reaches to after[p]; pair[p] is the rank of joining it with the next.
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         pair = [ranks.get(piece[p:p + 2], -1) for p in range(size - 1)] + [-1]
-        queue = RankQueue()
-        for p, rank in enumerate(pair):
-            if rank >= 0:
-                queue.push(rank, p)
-        while queue.used:
+        queue = RankQueue(pair)
+        waiting = size - 1 - pair[:-1].count(-1)
+        while waiting:
             rank, p = queue.pop()
             if pair[p] != rank:
                 continue
-            gone = after[p]
+            gone, q = after[p], before[p]
             end = after[p] = after[gone]
-            pair[gone] = -1
+            waiting -= 1
             if end < size:
                 before[end] = p
-                pair[p] = ranks.get(piece[p:after[end]], -1)
-                if pair[p] >= 0:
-                    queue.push(pair[p], p)
+                waiting -= pair[gone] >= 0
+                rank = pair[p] = ranks.get(piece[p:after[end]], -1)
+                if rank >= 0:
+                    queue.push(rank, p)
+                    waiting += 1
             else:
                 pair[p] = -1
-            q = before[p]
+            pair[gone] = -1
             if q >= 0:
-                pair[q] = ranks.get(piece[q:end], -1)
-                if pair[q] >= 0:
-                    queue.push(pair[q], q)
+                waiting -= pair[q] >= 0
+                rank = pair[q] = ranks.get(piece[q:end], -1)
+                if rank >= 0:
+                    queue.push(rank, q)
+                    waiting += 1
         ids, p = [], 0
         while p < size:
             ids.append(ranks[piece[p:after[p]]])

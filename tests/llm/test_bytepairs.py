@@ -35,7 +35,7 @@ def _ids(encoded: bytes) -> list[int]:
 
 def test_the_queue_gives_the_leftmost_position_of_the_lowest_rank():
     rng = random.Random(3)
-    queue, waiting = RankQueue(), []
+    queue, waiting = RankQueue([]), []
     for _ in range(5000):
         if waiting and rng.random() < 0.45:
             lowest = min(waiting)

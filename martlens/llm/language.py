@@ -57,9 +57,10 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(totals, key=lambda lang: (-totals[lang], lang))
     # A cut-off that about four times the sample passes: only their texts are moved and ranked.
-    limits = spark.createDataFrame(
+    # There is one row per language, so it can be sent to every task.
+    limits = F.broadcast(spark.createDataFrame(
         [(lang, _cut_off((4 * sample_docs + 100) / totals[lang]), min(sample_docs, totals[lang])) for lang in languages],
-        "lang string, last bigint, sampled bigint")
+        "lang string, last bigint, sampled bigint"))
     by_hash = Window.partitionBy("lang").orderBy("hash", "id", F.xxhash64("text"))
     sample = labelled.join(limits, "lang").where("hash <= last").withColumn("rank", F.row_number().over(by_hash)) \
         .where(F.col("rank") <= sample_docs).select("lang", "text")

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import addresses, customers, explore, journeys, lateness, loading, measures, nearest, operations, \
-    products, revenue, service, workload
+from .plans import addresses, changes, customers, explore, journeys, lateness, loading, measures, nearest, \
+    operations, products, revenue, service, workload
 from .plans import dimensions as dims
 from .plans import facts as fct
 from .plans import reload as rl
@@ -478,6 +478,16 @@ def product_return_risk(spark: SparkSession, source_root: str) -> DataFrame:
     return products.return_risk(delivered_items(_wh(spark, source_root)))
 
 
+def revenue_change_drivers(spark: SparkSession, source_root: str) -> DataFrame:
+    """What explains the revenue change from the second to the third quarter of 2018."""
+    return changes.revenue_drivers(delivered_items(_wh(spark, source_root)), 2018, 3)
+
+
+def delivery_delay_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    """When the delivery time between two states shifted for good."""
+    return changes.delay_changes(delivered_items(_wh(spark, source_root)))
+
+
 # What people buy next
 
 def next_category_sequences(spark: SparkSession, source_root: str) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # Texts hashed at a time; numpy needs about 40 bytes of memory per byte here.
 SLICE_BYTES = 4 << 20
+# Where whole rows pass through Python or a slice has nothing to gain from more text.
+SMALL_SLICE_BYTES = 1 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -109,7 +111,7 @@ def _inverse(base: int) -> int:
 def _powers(base: int, count: int) -> np.ndarray:
     table = _tables.get(base)
     if table is None or len(table) < count:
-        factors = np.full(max(count, SLICE_BYTES + 1), base, np.uint64)
+        factors = np.full(max(count, SMALL_SLICE_BYTES + 1), base, np.uint64)
         factors[0] = 1
         table = np.cumprod(factors, dtype=np.uint64)
         if count <= SLICE_BYTES + 1:

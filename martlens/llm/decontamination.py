@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bytetext import PUNCTUATION, Words, slices, text_bytes
+from .bytetext import PUNCTUATION, SMALL_SLICE_BYTES, Words, slices, text_bytes
 
 # Items held in memory at a time; a larger benchmark is searched in blocks.
 BLOCK_ITEMS = 50_000
@@ -84,7 +84,7 @@ def _search(text: Column, shared, threshold: float) -> Column:
         lowered = pc.utf8_lower(texts)
         offsets, data = text_bytes(lowered)
         result: list[list[dict]] = [[] for _ in range(len(texts))]
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, SMALL_SLICE_BYTES):
             for row, candidates in _candidates(index, data, offsets, first, last).items():
                 words = _WORD.findall(data[offsets[row]:offsets[row + 1]].tobytes())
                 own: dict[int, set[bytes]] = {}

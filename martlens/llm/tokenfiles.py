@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bytetext import WHITESPACE, byte_class, range_hashes, slices, text_bytes
+from .bytetext import SLICE_BYTES, SMALL_SLICE_BYTES, WHITESPACE, byte_class, range_hashes, slices, text_bytes
 from .scratch import materialize
 
 NULL_ID = np.iinfo(np.int64).min
@@ -61,11 +61,11 @@ class Encoder:
         return [array(self.code, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[bytes]:
         """The ids of each text with the end id, as bytes of ``kind``."""
         offsets, data = text_bytes(texts)
         whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False).to_pylist()
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, slice_bytes):
             own = data[offsets[first]:offsets[last]]
             bounds = offsets[first:last + 1] - offsets[first]
             space = WHITESPACE[own]
@@ -117,7 +117,7 @@ def token_counts(docs: DataFrame, tokenizer: str, end_id: int = 2,
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer, end_id)
         for batch in batches:
-            sizes = [len(ids) // encoder.kind.itemsize for ids in encoder.encode(batch.column(1))]
+            sizes = [len(ids) // encoder.kind.itemsize for ids in encoder.encode(batch.column(1), SMALL_SLICE_BYTES)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \

@@ -36,48 +36,61 @@ def token_count(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, budget: int = 1024, history_turns: int = 2,
-                         history_budget: int = 256, tokens=token_count) -> DataFrame:
-    """Windows of each conversation: conv_id, window, text, n_turns, n_repeated and loss.
+                         history_budget: int = 256, tokens: Column | None = None) -> DataFrame:
+    """Windows of each conversation: conv_id, window, text, n_tokens, n_turns, n_repeated and loss.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored. Turns are
     taken by turn, then role, then text; repeated rows are turns of their own, and
     null roles and texts count as empty. All rows with a null conv_id are one conversation.
-
-    The turns that begin and end within the same stretch of ``budget`` tokens form a
-    window; a turn that crosses into the next stretch has its own. So new turns never
-    exceed the budget, except for a single turn that is longer than it. Repeated are the
-    first system turn and up to ``history_turns`` turns of at most ``history_budget``
-    tokens together. ``loss`` lists the (start, length) of new assistant texts in
-    ``text``, in characters from 0.
+    ``tokens`` gives each turn's token count with its markers, such as a column of ``turns``
+    filled by the tokenizer in use (null: 0); by default words and punctuation marks count.
+
+    The first window takes the turns of the first ``budget`` tokens. Later ones repeat the
+    first system turn and up to ``history_turns`` turns of at most ``history_budget`` tokens
+    together, and their new turns share what the budget leaves; a turn that crosses from one
+    such stretch into the next has its own window. A window exceeds the budget only if it is
+    a single turn that is longer: what doesn't fit beside a long turn isn't repeated. ``loss``
+    lists the (start, length) of new assistant texts in ``text``, in characters from 0.
     """
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = by_turn.rowsBetween(Window.unboundedPreceding, 0)
+    count = token_count(F.coalesce(F.col("text").cast("string"), F.lit(""))) if tokens is None else tokens
     rows = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        F.coalesce(count.cast("bigint"), F.lit(0)).alias("tokens"))
+    system = F.when(F.col("role") == "system", F.struct("n", "text", "tokens"))
     placed = (
-        rows.withColumn("tokens", tokens(F.col("text")).cast("bigint"))
-        .withColumn("n", F.row_number().over(by_turn))
+        rows.withColumn("n", F.row_number().over(by_turn))
         .withColumn("to", F.sum("tokens").over(so_far))
         .withColumn("from", F.col("to") - F.col("tokens"))
-        .withColumn("system", F.first(F.when(F.col("role") == "system", F.struct("n", "text")),
-                                      ignorenulls=True).over(so_far))
+        .withColumn("system", F.first(system, ignorenulls=True).over(
+            by_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        # A system turn that fills the budget by itself is not repeated.
+        .withColumn("kept", F.when(F.col("system.tokens") < budget, F.col("system.tokens")).otherwise(0))
+        .withColumn("history", F.least(F.lit(history_budget), F.floor((budget - F.col("kept")) / 4)))
+        .withColumn("room", budget - F.col("kept") - F.col("history"))
     )
-    stretch = F.floor(F.col("from") / budget)
-    crosses = F.floor((F.col("to") - 1) / budget) > stretch
-    placed = placed.withColumn("window", 2 * stretch + crosses.cast("int"))
+
+    def stretch(at: Column) -> Column:
+        return F.when(at < budget, F.lit(0)).otherwise(1 + F.floor((at - budget) / F.col("room")))
+
+    crosses = stretch(F.col("to") - 1) > stretch(F.col("from"))
+    placed = placed.withColumn("window", 2 * stretch(F.col("from")) + crosses.cast("int"))
     placed = placed.withColumn("opens", F.coalesce(F.lag("window").over(by_turn) != F.col("window"), F.lit(True)))
+    # What a window's first turn leaves for history; below 0, not even the system turn fits.
+    placed = placed.withColumn("spare", F.least("history", budget - F.col("kept") - F.col("tokens")))
 
-    def copy(window: Column, repeated: bool, n="n", role=F.col("role"), text="text") -> Column:
+    def copy(window: Column, repeated: bool, n="n", role=F.col("role"), text="text", tokens="tokens") -> Column:
         return F.struct(window.alias("window"), F.col(n).alias("n"), F.lit(repeated).alias("repeated"),
-                        role.alias("role"), F.col(text).alias("text"))
+                        role.alias("role"), F.col(text).alias("text"), F.col(tokens).alias("tokens"))
 
     copies = [copy(F.col("window"), False),
-              F.when(F.col("opens") & (F.col("system.n") < F.col("n")),
-                     copy(F.col("window"), True, "system.n", F.lit("system"), "system.text"))]
+              F.when(F.col("opens") & (F.col("system.n") < F.col("n")) & (F.col("kept") > 0) & (F.col("spare") >= 0),
+                     copy(F.col("window"), True, "system.n", F.lit("system"), "system.text", "system.tokens"))]
     is_system = F.coalesce(F.col("system.n") == F.col("n"), F.lit(False))
     for ahead in range(1, history_turns + 1):
         distance = F.lead("from", ahead).over(by_turn) - F.col("from")
-        copies.append(F.when(F.lead("opens", ahead).over(by_turn) & (distance <= history_budget) & ~is_system,
+        copies.append(F.when(F.lead("opens", ahead).over(by_turn) & (distance <= F.lead("spare", ahead).over(by_turn)) & ~is_system,
                              copy(F.lead("window", ahead).over(by_turn), True)))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(BODY))
     pieces = (
@@ -95,10 +108,10 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history_turns: in
                                                            F.length("body").cast("bigint").alias("length"))))
         .groupBy("conv_id", "window").agg(
             F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("pieces"),
-            F.count("*").alias("n_turns"), F.count_if("repeated").alias("n_repeated"),
+            F.sum("tokens").alias("n_tokens"), F.count("*").alias("n_turns"), F.count_if("repeated").alias("n_repeated"),
             F.array_sort(F.collect_list("loss")).alias("loss"))
         .select("conv_id", "window", F.array_join("pieces.piece", "").alias("text"),
-                "n_turns", "n_repeated", "loss")
+                "n_tokens", "n_turns", "n_repeated", "loss")
     )
 
 

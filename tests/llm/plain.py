@@ -92,3 +92,28 @@ def top_products(vectors: list[tuple[int, list[float]]], queries: set[int], k: i
             best = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in vectors if i != q)[:k]
             out |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     return out
+
+
+def random_spans(text: str | None, ratios: list[float], threshold: float = 25.0) -> list[tuple[int, int]]:
+    """Spans of the stretches that look random and touch no pattern's span."""
+    taken, out = [(s[0], s[2]) for s in pattern_spans(text)], set()
+    for run in re.finditer(r"[A-Za-z0-9+/_.-]{16,}=*", text or ""):
+        own, stretches = run[0], []
+        total = peak = 0.0
+        start = end = 0
+        for k in range(1, len(own)):
+            total += round(ratios[(ord(own[k - 1]) - 43) * 80 + ord(own[k]) - 43], 4)
+            if total <= 0 or total <= peak - threshold:
+                stretches.append((peak, start, end))
+                total, peak, start = 0.0, 0.0, k
+            elif total > peak:
+                peak, end = total, k + 1
+        for score, start, end in [*stretches, (peak, start, end)]:
+            if score >= threshold:
+                stretch = own[start:end]
+                lead, tail = re.match(r"[^/.]{0,3}[/.]", stretch), re.search(r"[/.][^/.]{0,3}$", stretch)
+                behind = min((at for c in "/." if (at := own.find(c, end)) >= 0), default=len(own))
+                start = start + lead.end() if lead else max(own.rfind(c, 0, start) for c in "/.") + 1
+                end = end - len(tail[0]) if tail else behind
+                out.add((run.start() + start, run.start() + end))
+    return sorted(s for s in out if not any(a < s[1] and s[0] < b for a, b in taken))

@@ -51,14 +51,23 @@ def test_conversations_read_back_equal_plain_python(spark, turns):
     assert got == {c: plain.conversation([t[1:] for t in turns if t[0] == c]) for c in {t[0] for t in turns}}
 
 
-def test_windows_keep_the_system_turn_and_the_budget(spark, turns):
+@pytest.mark.parametrize("budget,history", [(600, 200), (60, 20), (10, 200)])
+def test_whole_windows_stay_within_the_budget(spark, turns, budget, history):
     df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
-    windows = format_conversations(df, budget=600, history_budget=200).where("conv_id = 3").orderBy("window").collect()
-    assert len(windows) > 10
-    assert all("system text 3" in w["text"] for w in windows)
-    assert all(w["n_repeated"] <= 3 for w in windows) and any(w["n_repeated"] > 1 for w in windows)
-    new = [w["text"].split("<|turn|>")[1 + w["n_repeated"]:] for w in windows]
-    assert all(len(w) == 1 or sum(len(t.split()) for t in w) <= 600 for w in new)
+    # Token counts may come from a column of the turns.
+    df = df.withColumn("counted", F.size(F.split("text", " ")) + 5)
+    windows = format_conversations(df, budget, history_budget=history, tokens=F.col("counted")).collect()
+    assert all(w["n_tokens"] <= budget or w["n_turns"] == 1 for w in windows)
+    assert all(w["n_repeated"] < w["n_turns"] and w["n_repeated"] <= 3 for w in windows)
+    long = [w for w in windows if w["conv_id"] == 3]
+    assert len(long) > 10
+    fits = [w for w in long if w["n_turns"] > 1 and budget > 10]
+    assert all("system text 3" in w["text"] for w in fits)
+    assert not fits or any(w["n_repeated"] > 1 for w in fits)
+
+
+def test_no_turns_give_no_windows(spark):
+    assert format_conversations(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")).count() == 0
 
 
 def test_token_files_round_trip(spark, workdir):

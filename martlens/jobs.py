@@ -9,17 +9,19 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import addresses, changes, customers, explore, journeys, lateness, loading, measures, nearest, \
-    operations, products, revenue, service, workload
+from .plans import addresses, changes, complaints, customers, demand, explore, journeys, lateness, loading, measures, \
+    nearest, operations, products, revenue, service, workload
 from .plans import dimensions as dims
 from .plans import facts as fct
 from .plans import reload as rl
-from .plans.warehouse import Warehouse, delivered_items, open_published, warehouse_for
+from .plans.warehouse import Warehouse, delivered_items, open_published, sales_items, warehouse_for
 from .session import lasting_path, scratch_path
 from .sources.raw import read_raw
-from .sources.sinks import latest_published
+from .sources.sinks import latest_published, write_table
 from .sources.staging import load_staging, sanitize_cells as clean_cells, staged_table
 from .streaming.orders import current_orders
 
@@ -455,6 +457,8 @@ def late_delivery_risk(spark: SparkSession, source_root: str) -> DataFrame:
     tables = ("raw_order_items", "raw_customers", "raw_products", "raw_sellers")
     features = lateness.purchase_features(
         _current_orders(spark, source_root), *[staged_table(spark, source_root, t) for t in tables])
+    # Learning and scoring read the features several times.
+    features = write_table(features, scratch_path(spark, "late-risk-features"))
     model = lateness.learn_late_risk(features)
     if model is not None:
         model.write().overwrite().save(lasting_path(spark, "late-risk-model", source_root))
@@ -478,6 +482,12 @@ def product_return_risk(spark: SparkSession, source_root: str) -> DataFrame:
     return products.return_risk(delivered_items(_wh(spark, source_root)))
 
 
+def review_complaint_terms(spark: SparkSession, source_root: str) -> DataFrame:
+    """Words that are commoner in unhappy than in other reviews of each category."""
+    reviews, items = (staged_table(spark, source_root, t) for t in ("raw_reviews", "raw_order_items"))
+    return complaints.complaint_terms(reviews, items, _wh(spark, source_root).dim_product)
+
+
 def revenue_change_drivers(spark: SparkSession, source_root: str) -> DataFrame:
     """What explains the revenue change from the second to the third quarter of 2018."""
     return changes.revenue_drivers(delivered_items(_wh(spark, source_root)), 2018, 3)
@@ -488,6 +498,11 @@ def delivery_delay_changes(spark: SparkSession, source_root: str) -> DataFrame:
     return changes.delay_changes(delivered_items(_wh(spark, source_root)))
 
 
+def category_demand_forecast(spark: SparkSession, source_root: str) -> DataFrame:
+    """Weekly items to expect of each category and customer state in the eight weeks from August 6, 2018."""
+    return demand.forecast_demand(sales_items(_wh(spark, source_root)), date(2018, 8, 6))
+
+
 # What people buy next
 
 def next_category_sequences(spark: SparkSession, source_root: str) -> DataFrame:

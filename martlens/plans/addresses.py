@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..functions.exprs import parse_ts, trim_lower, trim_upper
+from ..functions.text import without_accents
 from ..session import scratch_path
 from ..sources.sinks import write_table
 from .dimensions import cleaned_customers
@@ -50,16 +48,9 @@ def _first_of_runs(addresses: DataFrame, keys: list[Column | str]) -> DataFrame:
         .where(~F.col("_before").eqNullSafe(F.col("customer_zip_code"))).drop("_before")
 
 
-@F.arrow_udf(StringType())
-def _decomposed(names: pa.Array) -> pa.Array:
-    """Unicode compatibility decomposition, which Spark has no function for."""
-    return pc.utf8_normalize(names, form="NFKD")
-
-
 def city_identity(name: Column) -> Column:
     """What all spellings of a city share: no accents, lower case, single spaces."""
-    plain = F.lower(F.regexp_replace(_decomposed(name), r"\p{M}", ""))
-    return F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(without_accents(name), r"(?U)\s+", " "))
 
 
 def city_standardization(staged: dict[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from martlens import jobs
+from martlens.plans.customers import customer_orders
 
 from .rawdata import customer, item, order, payment, product, review, seller, write_raw
 
@@ -244,3 +247,14 @@ def test_measure_filters_and_grouping(spark, odd):
     trends = revenue.monthly_trends(wh, exact=True)
     total = measures.ytd_revenue(trends, by=()).collect()[0]["ytd_revenue"]
     assert abs(total - sum(r["ytd_revenue"] for r in measures.ytd_revenue(trends).collect())) < 1e-6
+
+
+def test_customers_are_not_joined_with_themselves(spark):
+    items = spark.createDataFrame(
+        [("ann", "o1", "toys", 5), ("ann", "o1", "books", 7), ("ann", "o2", "toys", 1), (None, "o3", None, 2)],
+        "person string, order_id string, category_name_en string, total_order_value int") \
+        .withColumn("purchase_timestamp", F.lit("2018-01-01").cast("timestamp_ntz"))
+    found = customer_orders(items, ["person"], categories=True)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = found.select("person", "orders", "value_sum", "items", "distinct_categories").collect()
+    assert {tuple(r) for r in rows} == {("ann", 2, 13, 3, 2), (None, 1, 2, 1, 0)}

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlens import jobs
+from martlens.plans.facts import lifecycle_measures
 from martlens.plans.loading import build_warehouse
-from martlens.plans.warehouse import open_published
+from martlens.plans.warehouse import TABLE_SCHEMAS, Warehouse, open_published, sales_items
 from martlens.sources.raw import RAW_TABLES, raw_schema, table_path
 
 from .compare import duckdb_result, mismatches, rows_of
@@ -136,3 +137,11 @@ def test_chains_and_views_run(spark, tiny):
     assert exported["fact_orders"] == jobs.fact_orders(spark, tiny).count()
     nightly = {r["output"]: r["row_count"] for r in jobs.nightly_full_reload(spark, tiny).collect()}
     assert nightly["stage_profile"] == 9 and nightly["executive_measures"] == 1
+
+
+def test_joins_shuffle_no_columns_that_follow_from_others(spark):
+    wh = Warehouse({name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()})
+    plan = sales_items(wh)._jdf.queryExecution().optimizedPlan().toString()
+    below_joins = plan[plan.index("Join "):]
+    for column in (*lifecycle_measures(), "total_order_value"):
+        assert not any(column + "#" in line for line in below_joins.splitlines() if "Project [" in line), column

@@ -25,15 +25,15 @@ def category_paths(items: DataFrame, min_people: int = 10) -> DataFrame:
     spark = items.sparkSession
     bought = items.where("purchase_timestamp is not null and category_name_en is not null").select(
         F.col("customer_unique_id").alias("person"), F.col("category_name_en").alias("category"),
-        F.col("purchase_timestamp").alias("at")).distinct()
-    first = bought.groupBy("person", "category").agg(F.min("at").alias("reached"))
-    followed = first.withColumnRenamed("category", "path")
-    counts = followed.groupBy("path").agg(F.count("*").alias("people")).where(F.col("people") >= min_people)
+        F.col("purchase_timestamp").alias("at"))
+    counts = bought.select("person", F.col("category").alias("path")).distinct() \
+        .groupBy("path").agg(F.count("*").alias("people")).where(F.col("people") >= min_people)
     frequent = write_table(counts, scratch_path(spark, "category-buyers"))
     # Only persons who buy at different times follow any path.
     again = bought.groupBy("person").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     purchases = write_table(
-        bought.join(frequent.select(F.col("path").alias("category")), "category").join(again.select("person"), "person"),
+        bought.join(frequent.select(F.col("path").alias("category")), "category").join(again.select("person"), "person")
+        .distinct(),
         scratch_path(spark, "repeat-purchases"))
     followed = purchases.groupBy("person", F.col("category").alias("path")).agg(F.min("at").alias("reached"))
     found, steps = [], 1

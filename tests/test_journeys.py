@@ -8,8 +8,11 @@ from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from martlens.plans import journeys
 from martlens.plans.journeys import category_paths, repeat_purchase_survival
+from martlens.sources.sinks import write_table
 
 ITEMS = "customer_unique_id string, order_id string, category_name_en string, purchase_timestamp timestamp_ntz"
 START = datetime(2018, 1, 1)
@@ -68,3 +71,19 @@ def test_simultaneous_orders_are_no_days_apart(spark):
     rows = [("a", "1", "x", START), ("a", "2", "x", START), ("b", "3", "x", START)]
     got = repeat_purchase_survival(spark.createDataFrame(rows, ITEMS), "2018-10-01 00:00:00").collect()
     assert [tuple(r) for r in got] == [(0, 2, 1, 50.0)]
+
+
+def test_buyers_are_counted_without_shuffling_every_purchase(spark, monkeypatch):
+    shuffles = []
+
+    def write(df, path):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write_table(df, path)
+
+    monkeypatch.setattr(journeys, "write_table", write)
+    items = spark.createDataFrame([("ann", "toys", "2018-01-01"), ("ann", "books", "2018-01-02")],
+                                  "customer_unique_id string, category_name_en string, day string") \
+        .withColumn("purchase_timestamp", F.col("day").cast("timestamp_ntz"))
+    assert [r["path"] for r in category_paths(items, min_people=1).collect()] == ["toys > books"]
+    # One for the distinct buyers of each category, one for their number.
+    assert shuffles[0] == 2

@@ -4,13 +4,17 @@ Every build keeps the staged tables it was made from. A newer export is compared
 them, and only what depends on a difference is computed again: dimension rows whose
 content changed, and the facts of orders that a difference touches. All other rows keep
 their keys.
+
+Touched orders are known by a 32-bit mark of their id. An order that shares its mark with
+a touched one is computed again for nothing, and in return the marks stay small enough to
+be sent to the facts, which then need no shuffle.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import union_all
@@ -92,11 +96,16 @@ def updated(spark: SparkSession, wh: whm.Warehouse, before: Staging, after: Stag
     changes = {"dim_date": changed_rows(wh.dim_date, tables["dim_date"])}
     for name, content in contents.items():
         key = KEYS[name]
-        changes[name] = fixed(changed_rows(wh[name].drop(key), content.drop(key)), "changed-rows")
+        old, new = wh[name].drop(key), content.drop(key)
+        # Most rows stay as they are: only those with the mark of a changed one are compared in full.
+        marks = fixed(_left_over(_contents(old, new, old.columns, old.columns)).sortWithinPartitions("mark"), "changed-marks")
+        suspects = [df.join(marks, _mark(*old.columns) == marks["mark"], "left_semi") for df in (old, new)]
+        changes[name] = fixed(changed_rows(*suspects), "changed-rows")
         tables[name] = write_table(_dimension(wh[name], changes[name], key), f"{path}/{name}")
 
-    touched = fixed(_touched_orders(before, after, changes), "touched-orders")
-    part = {name: fixed(after[name].join(touched, "order_id", "left_semi"), "touched-rows")
+    touched = fixed(_touched_orders(before, after, changes).sortWithinPartitions("mark"), "touched-orders")
+    is_touched = _mark("order_id") == touched["mark"]
+    part = {name: fixed(after[name].join(touched, is_touched, "left_semi"), "touched-rows")
             for name in ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")}
     renewed = {
         "fact_orders": facts.fact_orders(part["raw_order_items"], part["raw_orders"], part["raw_reviews"],
@@ -105,9 +114,9 @@ def updated(spark: SparkSession, wh: whm.Warehouse, before: Staging, after: Stag
                                              *[tables[d] for d in whm.FACT_DIMENSIONS["fact_payments"]]),
     }
     for name, new in renewed.items():
-        old = wh[name].join(touched, "order_id", "left_semi")
+        old = wh[name].join(touched, is_touched, "left_semi")
         changes[name] = changed_rows(_with_natural_ids(old, name, wh.tables), _with_natural_ids(new, name, tables))
-        kept = wh[name].join(touched, "order_id", "left_anti")
+        kept = wh[name].join(touched, is_touched, "left_anti")
         rows = kept.unionByName(_keyed_after(wh[name], new, KEYS[name]))
         tables[name] = write_table(whm.with_year(rows), f"{path}/{name}", [whm.PARTITION_COLUMN]).select(rows.columns)
     added = F.coalesce(F.sum(F.greatest(F.col("_after") - F.col("_before"), F.lit(0))), F.lit(0))
@@ -132,17 +141,41 @@ def _dimension(existing: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return existing.join(gone, same, "left_anti").unionByName(_keyed_after(existing, keyed, key))
 
 
+def _mark(*columns: str) -> Column:
+    """A 32-bit number for an id or a row, which few others share."""
+    return F.hash(*columns)
+
+
+def _contents(before: DataFrame, after: DataFrame, by: list[str], columns: list[str]) -> DataFrame:
+    """The mark of ``by`` and the content of ``columns`` as a number for every row, negative for those of ``after``."""
+    # The hash passes over NULLs, so it is told where they are.
+    content = F.shiftright(F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]), 16)
+    return union_all([df.select(_mark(*by).alias("mark"), value.alias("content")) for df, value in ((before, content), (after, -content))])
+
+
+def _left_over(contents: DataFrame) -> DataFrame:
+    """Marks whose contents differ: without changes they add up to zero. A sum too large for
+    its type is NULL and counts as a change."""
+    return contents.groupBy("mark").agg(F.try_sum("content").alias("sum")).where("sum is null or sum <> 0").select("mark")
+
+
 def _touched_orders(before: Staging, after: Staging, changes: dict[str, DataFrame]) -> DataFrame:
-    """Orders with a changed row, latest review, customer record, product or seller."""
-    own = [changed_rows(before[t], after[t]) for t in ("raw_orders", "raw_order_items", "raw_payments")]
-    own.append(changed_rows(facts.latest_review(before["raw_reviews"]), facts.latest_review(after["raw_reviews"])))
-    links = (("raw_orders", "dim_customer"), ("raw_order_items", "dim_product"), ("raw_order_items", "dim_seller"))
-    own += [after[table].join(changes[dim], NATURAL_IDS[dim], "left_semi") for table, dim in links]
-    return union_all([df.select("order_id") for df in own]).where("order_id is not null").distinct()
+    """Marks of the orders with a changed row, review, customer record, product or seller."""
+    columns = {name: after[name].columns for name in ("raw_orders", "raw_order_items", "raw_payments")}
+    columns["raw_reviews"] = ["order_id", "review_id", "review_score", "review_creation_date"]
+    touched = [_left_over(union_all([_contents(before[name].where("order_id is not null"), after[name].where("order_id is not null"),
+                                               ["order_id"], own) for name, own in columns.items()]))]
+    for table, dim in (("raw_orders", "dim_customer"), ("raw_order_items", "dim_product"), ("raw_order_items", "dim_seller")):
+        changed = changes[dim].select(_mark(NATURAL_IDS[dim]).alias("changed"))
+        touched.append(after[table].where("order_id is not null")
+                       .select(_mark("order_id").alias("mark"), _mark(NATURAL_IDS[dim]).alias("changed"))
+                       .join(changed, "changed", "left_semi").select("mark"))
+    return union_all(touched).distinct()
 
 
 def _with_natural_ids(fact: DataFrame, name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows without generated keys: those that refer to a dimension become its natural ids."""
+    """Fact rows without generated keys: those that refer to a dimension become hashes of its natural ids."""
     for dim in whm.FACT_DIMENSIONS[name]:
-        fact = fact.join(tables[dim].select(KEYS[dim], NATURAL_IDS[dim]), KEYS[dim]).drop(KEYS[dim])
+        ids = tables[dim].select(KEYS[dim], F.xxhash64(NATURAL_IDS[dim]).alias(NATURAL_IDS[dim]))
+        fact = fact.join(ids, KEYS[dim]).drop(KEYS[dim])
     return fact.drop(KEYS[name])

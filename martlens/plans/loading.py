@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import (Rule, check_rules, null_profile, orphan_counts, table_profile,
@@ -201,10 +201,21 @@ def warehouse_rule_violations(wh: whm.Warehouse) -> DataFrame:
     return check_rules(wh.tables, rules)
 
 
+def _hashes(key: str) -> dict[str, Column]:
+    """Two numbers, 96 bits in all, that stand for a long id where rows are only counted."""
+    return {f"{key}_1": F.xxhash64(key), f"{key}_2": F.hash(key)}
+
+
+def _with_hashes(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` that have all the ids, with hashes in place of them."""
+    return rows.dropna(subset=list(keys)).withColumns({c: h for key in keys for c, h in _hashes(key).items()}).drop(*keys)
+
+
 def _multiplied(rows: DataFrame, key: str, other: DataFrame) -> DataFrame:
     """``rows`` with its count ``n`` times the matching rows of ``other`` (none: the row goes)."""
-    matches = other.groupBy(key).agg(F.count(F.lit(1)).alias("_matches"))
-    return rows.join(matches, key).withColumn("n", F.col("n") * F.col("_matches")).drop("_matches")
+    own = list(_hashes(key))
+    matches = _with_hashes(other.select(key), key).groupBy(*own).agg(F.count(F.lit(1)).alias("_matches"))
+    return rows.join(matches, own).withColumn("n", F.col("n") * F.col("_matches")).drop("_matches", *own)
 
 
 def expected_rows(staging: Staging) -> DataFrame:
@@ -213,28 +224,32 @@ def expected_rows(staging: Staging) -> DataFrame:
     Counted from the join keys alone, without the build's own joins and key assignment.
     """
     s = {name: staging[name].withColumn("n", F.lit(1).cast("bigint")) for name in staging.tables}
-    orders = _multiplied(s["raw_orders"].select("order_id", "customer_id", "order_status", "n"),
-                         "customer_id", staging["raw_customers"])
-
-    def per_order(rows: DataFrame, of: DataFrame) -> DataFrame:
-        return rows.join(of.groupBy("order_id").agg(F.sum("n").alias("_orders")), "order_id") \
-            .select((F.col("n") * F.col("_orders")).alias("n"))
-
-    items = _multiplied(s["raw_order_items"].select("order_id", "product_id", "seller_id", "n"),
-                        "product_id", staging["raw_products"])
+    orders = _multiplied(_with_hashes(s["raw_orders"].select("order_id", "customer_id", "order_status", "n"),
+                                      "order_id", "customer_id"), "customer_id", staging["raw_customers"])
+    items = _multiplied(_with_hashes(s["raw_order_items"].select("order_id", "product_id", "seller_id", "n"),
+                                     "order_id", "product_id", "seller_id"), "product_id", staging["raw_products"])
     items = _multiplied(items, "seller_id", staging["raw_sellers"])
+    payments = _with_hashes(s["raw_payments"].where("payment_type is not null").select("order_id", "n"), "order_id")
+    # An order's rows of all three kinds are counted side by side, which needs no join.
+    order = list(_hashes("order_id"))
+    per_order = orders.select(*order, F.col("n").alias("orders"), F.when(F.col("order_status").isNotNull(), F.col("n")).alias("with_status")) \
+        .unionByName(items.select(*order, F.col("n").alias("items")), allowMissingColumns=True) \
+        .unionByName(payments.select(*order, F.col("n").alias("payments")), allowMissingColumns=True) \
+        .groupBy(*order).agg(*[F.sum(c).alias(c) for c in ("orders", "with_status", "items", "payments")])
+    facts = per_order.agg(F.sum(F.col("with_status") * F.col("items")).alias("fact_orders"),
+                          F.sum(F.col("orders") * F.col("payments")).alias("fact_payments"))
     distinct = {"dim_geography": ("raw_geolocation", "geolocation_zip_code_prefix"),
                 "dim_payment_type": ("raw_payments", "payment_type"),
                 "dim_order_status": ("raw_orders", "order_status")}
     rows = {
         "dim_customer": s["raw_customers"], "dim_product": s["raw_products"], "dim_seller": s["raw_sellers"],
-        "fact_orders": per_order(items, orders.where("order_status is not null")),
-        "fact_payments": per_order(s["raw_payments"].where("payment_type is not null").select("order_id", "n"), orders),
         **{name: s[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.lit(1).cast("bigint").alias("n"))
            for name, (table, column) in distinct.items()},
     }
-    return union_all([df.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("expected"))
-                      .select(F.lit(name).alias("table_name"), "expected") for name, df in rows.items()])
+    total = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("expected")
+    return union_all([df.agg(total).select(F.lit(name).alias("table_name"), "expected") for name, df in rows.items()]
+                     + [facts.unpivot([], ["fact_orders", "fact_payments"], "table_name", "n")
+                        .select("table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("expected"))])
 
 
 def check_build(wh: whm.Warehouse, staging: Staging, report: DataFrame) -> None:

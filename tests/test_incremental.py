@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from martlens.plans.incremental import KEYS, NATURAL_IDS, load_export
+from martlens.plans.incremental import KEYS, NATURAL_IDS, _touched_orders, load_export
 from martlens.plans.warehouse import FACT_DIMENSIONS, TABLES, open_published, warehouse_for
 from martlens.sources.raw import RAW_TABLES, read_raw
+from martlens.sources.staging import Staging
 
 
 def _content(wh, name):
@@ -41,3 +42,25 @@ def test_update_equals_a_build_from_scratch(spark, odd, workdir):
     assert second["dim_seller"]["rows_removed"] > 0 and second["dim_customer"]["rows_added"] == 0
     again = load_export(spark, odd, builds).collect()
     assert all(r["rows_added"] == r["rows_removed"] == 0 for r in again)
+
+
+def test_unchanged_orders_are_left_alone(spark):
+    def staged(orders, reviews):
+        rows = {"raw_orders": (orders, "order_id string, customer_id string, order_status string"),
+                "raw_order_items": ([("a", "p", "s")], "order_id string, product_id string, seller_id string"),
+                "raw_payments": ([("a", 1)], "order_id string, payment_sequential int"),
+                "raw_reviews": (reviews, "order_id string, review_id string, review_score int, review_creation_date string")}
+        return Staging({name: spark.createDataFrame(*own) for name, own in rows.items()})
+
+    # Made-up orders: "b" loses one of two copies, in "c" a text moves to another column, "d" gets a review.
+    before = staged([("a", "x", "y"), ("b", "x", "y"), ("b", "x", "y"), ("c", "x", None), ("d", "x", "y")], [])
+    after = staged([("d", "x", "y"), ("c", None, "x"), ("b", "x", "y"), ("a", "x", "y")], [("d", "r", 5, None)])
+    none = {dim: spark.createDataFrame([], f"{NATURAL_IDS[dim]} string") for dim in ("dim_customer", "dim_product", "dim_seller")}
+
+    touched = _touched_orders(before, after, none)
+    ids = spark.createDataFrame([(i,) for i in "abcd"], "order_id string")
+    found = ids.join(touched, F.hash("order_id") == touched["mark"], "left_semi")
+    assert sorted(r[0] for r in found.collect()) == ["b", "c", "d"]
+    # Whole rows and long ids stay where they are.
+    shuffled = [line for line in touched._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert shuffled and not any("order_id" in line for line in shuffled)

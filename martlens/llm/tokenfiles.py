@@ -33,6 +33,8 @@ _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LETTER = byte_class(string.ascii_letters.encode())
 _MARK = byte_class(string.punctuation.encode())
 _CACHED_PIECES = 400_000
+# Pieces encoded as one text.
+_ROW_PIECES = 1000
 
 
 class Encoder:
@@ -41,6 +43,7 @@ class Encoder:
     The tokenizer splits a text before any white space that follows a word and between
     a letter and a punctuation mark, so the parts between those places are encoded on
     their own, each different one once per slice of text, and the first ones are kept.
+    New pieces are encoded as one text and told apart by the bytes that each id stands for.
     Texts with rare white space or special tokens, where this does not hold, are
     encoded whole.
     """
@@ -55,16 +58,40 @@ class Encoder:
         self.end = array(self.code, [end_id]).tobytes()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_WIDE_SPACE, *special])
+        # A byte-level vocabulary writes every byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[int, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array(self.code, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encoded_pieces(self, text: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+        """The ids of each piece ``start``:``end``. Those from white space to a word's end keep
+        their ids in a row of their like, so they need one call for many."""
+        own = np.frombuffer(text, np.uint8)
+        in_row = WHITESPACE[own[start]] & ~WHITESPACE[own[end - 1]]
+        pieces = [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        joined, single = np.flatnonzero(in_row), np.flatnonzero(~in_row)
+        out: list[bytes] = [b""] * len(pieces)
+        for k, ids in zip(single.tolist(), self._encoded([pieces[k].decode() for k in single.tolist()])):
+            out[k] = ids
+        for first in range(0, len(joined), _ROW_PIECES):
+            row = joined[first:first + _ROW_PIECES]
+            ids = self._encoded([b"".join([pieces[k] for k in row.tolist()]).decode()])[0]
+            covered = np.cumsum(self.id_bytes[np.frombuffer(ids, self.kind)])
+            ends = (np.searchsorted(covered, np.cumsum(end[row] - start[row])) + 1) * self.kind.itemsize
+            for k, a, b in zip(row.tolist(), [0, *ends.tolist()], ends.tolist()):
+                out[k] = ids[a:b]
+        return out
+
     def encode(self, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[bytes]:
         """The ids of each text with the end id, as bytes of ``kind``."""
-        offsets, data = text_bytes(texts)
-        whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False).to_pylist()
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False)
+        offsets, data = text_bytes(pc.if_else(whole, pa.scalar("", texts.type), texts))
+        whole = whole.to_pylist()
         for first, last in slices(offsets, slice_bytes):
             own = data[offsets[first]:offsets[last]]
             bounds = offsets[first:last + 1] - offsets[first]
@@ -90,8 +117,7 @@ class Encoder:
         """The ids of all pieces in one array, and where each piece begins in it and its size."""
         ids = list(map(self.known.get, keys))
         new = [k for k, known in enumerate(ids) if known is None]
-        encoded = self._encoded([text[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
-        for k, own in zip(new, encoded):
+        for k, own in zip(new, self._encoded_pieces(text, start[new], end[new])):
             ids[k] = own
             if len(self.known) < _CACHED_PIECES:
                 self.known[keys[k]] = own

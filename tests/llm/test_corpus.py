@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from martlens.llm.chat import conversation_digests, escape, format_conversations
 from martlens.llm.packing import SEQUENCE_COSTS, pack_documents
 from martlens.llm.revisits import canonical_url, resolve_revisits
 from martlens.llm.search import top_inner_products
-from martlens.llm.tokenfiles import read_token_files, write_token_files
+from martlens.llm.tokenfiles import Encoder, read_token_files, write_token_files
 
 from . import plain
 
@@ -89,6 +90,21 @@ def test_token_files_round_trip(spark, workdir):
     assert read_token_files(write_token_files(df.limit(0), workdir, path)).count() == 0
 
 
+def test_many_words_are_encoded_at_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, rng = Encoder(path, 2), random.Random(4)
+    # Made-up words between all kinds of white space; some texts have rare spaces or a special token.
+    words = ["".join(rng.choices("abcdeéß日🙂'.,-0123", k=rng.randint(1, 9))) for _ in range(20_000)]
+    gaps = [" "] * 20 + ["  ", "\n", " \n\n ", "\t", ""]
+    texts = ["".join(w + rng.choice(gaps) for w in words[k:k + 100]) for k in range(0, len(words), 100)]
+    texts[3:6] = [texts[3] + "\u00a0", None, "\u3000" + texts[5] + "<|endoftext|> "]
+    whole = [e.ids + [2] for e in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    passed, encoded = [], encoder._encoded
+    encoder._encoded = lambda own: passed.extend(own) or encoded(own)
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(pa.array(texts))] == whole
+    assert len(passed) < len(words) / 2
+
+
 def test_packing_places_every_token_once_at_low_cost(spark):
     rng = random.Random(6)
     counts = [rng.choice([0, 5, 900, 1500, 3000, 8192, 20_000, rng.randint(1, 2000)]) for _ in range(3000)]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_double, pct, rnd
+from ..session import scratch_path
+from ..sources.sinks import write_table
 
 
 def _null_cells(columns: Sequence[str]):
@@ -32,42 +34,34 @@ def _hashes(cols):
     return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
 
 
-def _verified_duplicates(df: DataFrame, by_hash: DataFrame) -> DataFrame:
-    """Rows beyond the first per group of equal rows, among the rows whose hash
-    pair occurs more than once (the only rows that can be repeated)."""
-    candidates = by_hash.where(F.col("_c") > 1).select("_h1", "_h2")
-    # Candidate groups are usually few: adaptive execution sees their measured
-    # size after the hash aggregation and broadcasts them; when they are many,
-    # it keeps a shuffle join and splits a hot group.
-    hashed = df.select("*", *_hashes([F.col(c) for c in df.columns]))
-    suspects = hashed.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+def _repeated_rows(df: DataFrame) -> DataFrame:
+    """One row, duplicate_rows: the rows beyond the first of each group of equal rows.
+
+    Only rows whose hash pair occurs more than once can be repeated. These pairs are written
+    first: they are usually few, and Spark then knows their size and looks rows up in them
+    in place, instead of shuffling whole rows to meet them.
+    """
+    hashes = _hashes([F.col(c) for c in df.columns])
+    pairs = df.select(*hashes).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("_h1", "_h2")
+    candidates = write_table(pairs, scratch_path(df.sparkSession, "repeated-hashes"))
+    suspects = df.select("*", *hashes).join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
     groups = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
-                      .alias("duplicate_rows"))
+    return groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def table_profile(df: DataFrame, name: str, required_cols: Sequence[str] | None = None) -> DataFrame:
     """One row: rows, columns, repeated rows beyond the first, null cells as % of all
     cells (0 for an empty table), PASS/FAIL on required columns and the missing ones.
 
-    Rows and null cells are summed in the same hash aggregation that finds the
-    candidate repeated rows. Only two hashes per row are shuffled for it; the rows of
-    candidate groups (usually few) are then grouped by all their columns, so a hash
-    collision never counts as a repeat.
+    Two hashes per row are shuffled to find candidates of repeated rows; these (usually few)
+    are then grouped by all their columns, so a hash collision never counts as a repeat.
     """
     cols = df.columns
     required = list(required_cols or [])
     missing = [c for c in required if c not in cols]
-    by_hash = df.select(*_hashes([F.col(c) for c in cols]), _null_cells(cols).alias("_n")) \
-        .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"), F.sum("_n").alias("_n"))
-    totals = by_hash.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("row_count"),
-                         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("_nulls"))
-    merged = totals.select("row_count", "_nulls", F.lit(0).cast("bigint").alias("duplicate_rows")) \
-        .unionByName(_verified_duplicates(df, by_hash).select(
-            F.lit(0).cast("bigint").alias("row_count"), F.lit(0).cast("bigint").alias("_nulls"),
-            "duplicate_rows")) \
-        .agg(F.sum("row_count").alias("row_count"), F.sum("_nulls").alias("_nulls"),
-             F.sum("duplicate_rows").alias("duplicate_rows"))
+    totals = df.agg(F.count(F.lit(1)).alias("row_count"),
+                    F.coalesce(F.sum(_null_cells(cols)), F.lit(0)).cast("bigint").alias("_nulls"))
+    merged = totals.crossJoin(_repeated_rows(df))
     cells = F.col("row_count") * F.lit(len(cols))
     return merged.select(
         F.lit(name).alias("table_name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import as_double, count_true, mean_of, pct, ratio, rnd
+from ..functions.exprs import as_double, count_true, count_ids, mean_of, pct, ratio, rnd, with_packed_ids, with_unpacked_ids
 from ..operators.ranking import with_ntile
 from .warehouse import Warehouse, calendar_months, delivered_items
 
@@ -62,17 +62,17 @@ def _seller_scorecard(wh: Warehouse, min_orders: int,
     groups by (seller, value): a seller holding a large share of the items is
     spread over many tasks there, and the per-seller step is combined map-side.
     """
-    items = delivered_items(wh)
+    items = with_packed_ids(delivered_items(wh), "seller_id")
     g = items.groupBy("seller_id", "seller_city", "seller_state").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_unique_id").alias("unique_customers"),
+        count_ids("order_id").alias("total_orders"),
+        count_ids("customer_unique_id").alias("unique_customers"),
         F.sum("total_order_value").alias("_value"),
         F.count(F.lit(1)).alias("_items"),
         F.sum("review_score").alias("_rev"), F.count("review_score").alias("_rev_n"),
         count_true(F.col("is_late_delivery")).alias("late_deliveries"),
         F.sum("delivery_days_actual").alias("_days"), F.count("delivery_days_actual").alias("_days_n"),
         F.count_distinct("category_name_en").alias("categories_sold"))
-    g = g.where(F.col("total_orders") >= min_orders)
+    g = with_unpacked_ids(g, "seller_id").where(F.col("total_orders") >= min_orders)
     otd_ratio = F.lit(1) - ratio(F.col("late_deliveries"), F.col("total_orders"))
     g = g.select(
         "*",

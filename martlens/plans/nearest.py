@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.ranking import with_row_number
 from ..session import scratch_path
 from ..sources.sinks import write_table
 
@@ -51,16 +52,21 @@ def nearest_sellers(items: DataFrame, customers: DataFrame, sellers: DataFrame,
     Dense regions are thus settled among their own cells, and only rare categories are
     compared over long distances. Of the sellers of a category at one zip the ``k`` lowest
     ids can be among the closest, so the work grows with the places, not with the sellers.
+    Until the end, sellers are numbers in the order of their ids, and those of one place and
+    category travel together.
     """
     spark = items.sparkSession
+    numbers = with_row_number(sellers.select("seller_id").where("seller_id is not null").distinct(), [F.col("seller_id").asc()], "seller")
     offers = items.where("category_name_en is not null").select(F.col("category_name_en").alias("category"), "seller_id") \
-        .distinct().join(sellers.select("seller_id", F.col("seller_zip_code").alias("zip")).distinct(), "seller_id")
-    lowest = Window.partitionBy("category", "zip").orderBy("seller_id")
-    offers = write_table(located(offers.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= k).drop("n"),
-                                 geography), scratch_path(spark, "seller-offers"))
+        .distinct().join(sellers.select("seller_id", F.col("seller_zip_code").alias("zip")).distinct().join(numbers, "seller_id"), "seller_id")
+    lowest = Window.partitionBy("category", "zip").orderBy("seller")
+    offers = offers.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= k) \
+        .groupBy("category", "zip").agg(F.array_sort(F.collect_list("seller")).alias("sellers"))
+    offers = write_table(located(offers, geography), scratch_path(spark, "seller-offers"))
     # A store has some dozens of categories, however much it sells.
     categories = [r[0] for r in offers.select("category").distinct().collect()]
-    homes = located(customers.select(F.col("customer_zip_code").alias("zip")).distinct(), geography)
+    homes = write_table(located(customers.select(F.col("customer_zip_code").alias("zip")).distinct(), geography),
+                        scratch_path(spark, "customer-zips"))
     waiting = homes.withColumn("category", F.explode(F.lit(categories).cast("array<string>")))
     waiting = write_table(waiting, scratch_path(spark, "zip-categories"))
     around = [F.explode(F.lit([-1, 0, 1])).alias(f"shift_{a}") for a in AXES]
@@ -71,19 +77,25 @@ def nearest_sellers(items: DataFrame, customers: DataFrame, sellers: DataFrame,
         for shift in around:
             near = near.select("*", shift)
         # Every offer goes to its own cell and all around it, so a zip finds its candidates in one cell.
+        # Most cells around are empty: the ground is flat, and people live in few places.
         cells = near.withColumn("cell", _cell(side, {a: F.col(f"shift_{a}") for a in AXES})) \
-            .groupBy("category", "cell").agg(F.collect_list(F.struct("seller_id", *AXES)).alias("offers"))
-        ranked = F.slice(F.array_sort(F.transform(
-            "offers", lambda o: F.struct(_metres(o).alias("metres"), o["seller_id"].alias("seller_id")))), 1, k)
+            .join(homes.select(_cell(side).alias("cell")).distinct(), "cell", "left_semi") \
+            .groupBy("category", "cell").agg(F.collect_list(F.struct("sellers", *AXES)).alias("offers"))
+        # The k closest sellers are at the k closest places, equally close ones ordered by their lowest seller.
+        places = F.slice(F.array_sort(F.transform(
+            "offers", lambda o: F.struct(_metres(o).alias("metres"), o["sellers"].alias("sellers")))), 1, k)
+        ranked = F.slice(F.array_sort(F.flatten(F.transform(places, lambda p: F.transform(
+            p["sellers"], lambda s: F.struct(p["metres"].alias("metres"), s.alias("seller")))))), 1, k)
         compared = write_table(waiting.withColumn("cell", _cell(side)).join(cells, ["category", "cell"], "left")
                                .select("zip", "category", *AXES, ranked.alias("nearest")), scratch_path(spark, "nearest-sellers"))
         # Rounding must not hide a seller just beyond the cells.
         sure = F.coalesce(F.get("nearest", F.lit(k - 1))["metres"] < side * 1000 - 1, F.lit(False)) \
             if side != CELL_SIDES[-1] else F.lit(True)
-        found.append(compared.where(sure).select("zip", "category", F.posexplode("nearest").alias("place", "seller")))
+        found.append(compared.where(sure).select("zip", "category", F.posexplode("nearest").alias("place", "found")))
         waiting = compared.where(~sure).drop("nearest")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.select(F.col("zip").alias("customer_zip_code"), "category", (F.col("place") + 1).alias("rank_position"),
-                      "seller.seller_id", (F.col("seller.metres") / 1000).alias("distance_km"))
+    return out.select("*", "found.seller").join(numbers, "seller").select(
+        F.col("zip").alias("customer_zip_code"), "category", (F.col("place") + 1).alias("rank_position"),
+        "seller_id", (F.col("found.metres") / 1000).alias("distance_km"))

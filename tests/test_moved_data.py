@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from martlens import jobs
 from martlens.functions.exprs import packed_id, unpacked_id
 from martlens.operators.quality import table_profile
-from martlens.plans import customers, revenue
+from martlens.plans import customers, nearest, revenue
 from martlens.plans.warehouse import warehouse_for
 
 # Ids made up for the test: hexadecimal, nearly so, and any other text.
@@ -30,3 +31,17 @@ def test_summaries_are_computed_once_per_build(spark, tiny):
     wh = warehouse_for(spark, tiny)
     for facts_of in (revenue.monthly_facts, customers.customer_ltv):
         assert facts_of(wh) is facts_of(wh)
+
+
+def test_sellers_of_one_place_travel_together(spark, tiny, monkeypatch):
+    written = {}
+    write = nearest.write_table
+
+    def kept(df, path):
+        written[path.rsplit("/", 1)[1].rsplit("-", 1)[0]] = out = write(df, path)
+        return out
+
+    monkeypatch.setattr(nearest, "write_table", kept)
+    jobs.nearest_sellers(spark, tiny)
+    offers = written["seller-offers"]
+    assert offers.count() == offers.select("category", "zip").distinct().count() > 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from martlens import jobs
 from martlens.functions.exprs import packed_id, unpacked_id
 from martlens.operators.quality import table_profile
-from martlens.plans import customers, nearest, revenue
+from martlens.plans import customers, facts, nearest, revenue
 from martlens.plans.warehouse import warehouse_for
 
 # Ids made up for the test: hexadecimal, nearly so, and any other text.
@@ -33,6 +33,21 @@ def test_summaries_are_computed_once_per_build(spark, tiny):
         assert facts_of(wh) is facts_of(wh)
 
 
+def test_customers_and_facts_are_joined_by_packed_ids(spark, tiny, monkeypatch):
+    seen = []
+    scored = customers.customer_orders
+    monkeypatch.setattr(customers, "customer_orders", lambda items, *a, **b: seen.append(dict(items.dtypes)) or scored(items, *a, **b))
+    wh = warehouse_for(spark, tiny)
+    customers._rfm_scores(wh, customers.AS_OF)
+    assert seen[0]["customer_unique_id"] == seen[0]["order_id"] == "binary"
+    latest = facts.latest_review
+    monkeypatch.setattr(facts, "latest_review", lambda reviews: seen.append(dict(reviews.dtypes)) or latest(reviews))
+    s = wh.tables.staging
+    facts.fact_orders(s["raw_order_items"], s["raw_orders"], s["raw_reviews"], wh.dim_customer, wh.dim_product, wh.dim_seller,
+                      wh.dim_order_status)
+    assert seen[-1]["order_id"] == "binary"
+
+
 def test_sellers_of_one_place_travel_together(spark, tiny, monkeypatch):
     written = {}
     write = nearest.write_table
